@@ -24,57 +24,113 @@ def once(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["request_id"])
 
 
+# Body fields the write checks and defaults look at; each is extracted once per request.
+FIELDS = ("name", "description", "sku", "price", "is_active", "attributes", "status", "total_amount",
+          "currency", "shipping_addr", "notes", "user_id", "email", "role", "password_hash")
+
+
+def _f(key: str) -> str:
+    return f"_f_{key}"
+
+
+def _k(key: str) -> str:
+    return f"_k_{key}"
+
+
 def with_body(requests: DataFrame) -> DataFrame:
-    """Adds ``_b`` (the body as a variant, null when malformed) and ``_obj`` (body is an object)."""
-    b = F.try_parse_json("body")
-    return (requests.withColumn("_b", b)
-                    .withColumn("_obj", F.coalesce(F.schema_of_variant(F.col("_b")).startswith("OBJECT"),
-                                                   F.lit(False))))
+    """Adds ``_b`` (the body as a variant, null when malformed), ``_obj`` (body is an object)
+    and, per known field, its value (``_f_<key>``) and JSON type (``_k_<key>``)."""
+    out = requests.withColumns({
+        "_b": F.expr("try_parse_json(body)"),
+        "_obj": F.expr("coalesce(startswith(schema_of_variant(try_parse_json(body)), 'OBJECT'), false)")})
+    out = out.withColumns({_f(k): F.expr(f"CASE WHEN _obj THEN try_variant_get(_b, '{key_path(k)}', 'variant') END")
+                           for k in FIELDS})
+    return out.withColumns({_k(k): F.expr(f"schema_of_variant({_f(k)})") for k in FIELDS})
+
+
+# SQL text of the field accessors; checks are composed as SQL so that a whole
+# rule set becomes one expression (and one call into the JVM).
+
+def sql_present(k: str) -> str:
+    return f"({_f(k)} IS NOT NULL)"
+
+
+def sql_null(k: str) -> str:
+    return f"coalesce(is_variant_null({_f(k)}), false)"
+
+
+def sql_given(k: str) -> str:
+    return f"({_f(k)} IS NOT NULL AND NOT coalesce(is_variant_null({_f(k)}), false))"
+
+
+def sql_text(k: str) -> str:
+    return f"try_variant_get({_f(k)}, '$', 'string')"
+
+
+def sql_is_number(k: str) -> str:
+    return f"coalesce({_k(k)} RLIKE '{NUMERIC_KINDS}', false)"
+
+
+def sql_money(k: str) -> str:
+    return (f"CASE WHEN {sql_is_number(k)} THEN "
+            f"try_cast(round(try_variant_get({_f(k)}, '$', 'decimal(38,10)'), 2) AS DECIMAL(12,2)) END")
+
+
+def sql_boolean(k: str) -> str:
+    return f"CASE WHEN {_k(k)} = 'BOOLEAN' THEN try_variant_get({_f(k)}, '$', 'boolean') END"
+
+
+def sql_is_object(k: str) -> str:
+    return f"coalesce(startswith({_k(k)}, 'OBJECT'), false)"
 
 
 def field(key: str) -> Column:
     """The body's value at ``key`` as a variant: SQL null when absent, variant null when null."""
-    return F.try_variant_get(F.col("_b"), key_path(key), "variant")
+    return F.col(_f(key))
 
 
 def present(key: str) -> Column:
-    return F.coalesce(field(key).isNotNull() & F.col("_obj"), F.lit(False))
+    return F.expr(sql_present(key))
 
 
 def is_json_null(key: str) -> Column:
-    return F.coalesce(F.is_variant_null(field(key)), F.lit(False))
+    return F.expr(sql_null(key))
 
 
 def kind(key: str) -> Column:
-    return F.schema_of_variant(field(key))
+    return F.col(_k(key))
 
 
 def text(key: str) -> Column:
     """A string field as text; numbers and booleans as their text; null when absent or null."""
-    return F.try_variant_get(F.col("_b"), key_path(key), "string")
+    return F.expr(sql_text(key))
 
 
 def boolean(key: str) -> Column:
-    return F.when(kind(key) == "BOOLEAN", F.try_variant_get(F.col("_b"), key_path(key), "boolean"))
+    return F.expr(sql_boolean(key))
 
 
 def is_number(key: str) -> Column:
-    return F.coalesce(kind(key).rlike(NUMERIC_KINDS), F.lit(False))
+    return F.expr(sql_is_number(key))
 
 
 def money(key: str) -> Column:
     """A JSON number as decimal(12,2) rounded half up; null when not a number or too large."""
-    wide = F.try_variant_get(F.col("_b"), key_path(key), "decimal(38,10)")
-    return F.when(is_number(key), F.round(wide, 2).try_cast("decimal(12,2)"))
+    return F.expr(sql_money(key))
 
 
 def is_object_field(key: str) -> Column:
-    return F.coalesce(kind(key).startswith("OBJECT"), F.lit(False))
+    return F.expr(sql_is_object(key))
 
 
 def json_text(key: str) -> Column:
     """A nested JSON value as JSON text."""
-    return F.to_json(field(key))
+    return F.expr(f"to_json({_f(key)})")
+
+
+def strip_fields(df: DataFrame) -> DataFrame:
+    """Drops the parsed body columns."""
+    return df.drop("_b", "_obj", *[_f(k) for k in FIELDS], *[_k(k) for k in FIELDS])
 
 
 def writes(api_requests: DataFrame, actions=WRITE_ACTIONS) -> DataFrame:
