@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 ISO_TS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 AUDIT_CSV_COLUMNS = ["log_id", "created_at", "tenant_id", "user_id", "table_name", "schema",
@@ -40,14 +41,26 @@ def export_audit_csv(audit: DataFrame, path: str) -> DataFrame:
     return rows
 
 
+def json_records(df: DataFrame) -> DataFrame:
+    """Rows as export records: ids and JSON columns as text, money as decimal text and
+    timestamps as ISO-8601 text with microseconds; ``tenant`` names the tenant's folder."""
+    cols = []
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        if isinstance(f.dataType, T.TimestampType):
+            c = F.date_format(c, ISO_TS)
+        elif isinstance(f.dataType, T.DecimalType):
+            c = c.cast("string")
+        cols.append(c.alias(f.name))
+    return df.select(*cols, F.col("tenant_id").alias("tenant"))
+
+
 def write_json_by_tenant(df: DataFrame, path: str) -> None:
-    """JSON lines with explicit nulls and ISO timestamps, one folder per tenant
-    (``tenant_id=<id>``) so each tenant's records can be read alone.
+    """JSON lines with explicit nulls, one folder per tenant (``tenant=<id>``) so that each
+    tenant's records can be read alone; every record keeps its own ``tenant_id``.
 
-    Rows are clustered by tenant before the write so each task writes few
-    tenant folders; a tenant larger than a task's share is split by the
-    adaptive shuffle instead of landing in one task.
+    The write is rebalanced on the tenant: adaptive execution splits a tenant that
+    is a third of the rows over several tasks and merges small tenants.
     """
-    clustered = df.repartition("tenant_id")
-    (clustered.write.mode("errorifexists").partitionBy("tenant_id")
-              .option("ignoreNullFields", False).option("timestampFormat", ISO_TS).json(path))
+    (df.hint("rebalance", "tenant").write.mode("errorifexists").partitionBy("tenant")
+       .option("ignoreNullFields", False).json(path))
