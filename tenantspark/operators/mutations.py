@@ -330,21 +330,48 @@ def judge_transactions(api_requests: DataFrame, stored: Stored) -> DataFrame:
 
 # ---------------------------------------------------------------- applying accepted requests
 
-def _patched(stored: DataFrame, patches: DataFrame, key: str, cols: dict[str, Column],
+TEXT_FIELDS = ("name", "description", "sku", "status", "currency", "notes", "user_id", "email", "role",
+               "password_hash")
+MONEY_FIELDS = ("price", "total_amount")
+BOOL_FIELDS = ("is_active",)
+JSON_FIELDS = ("attributes", "shipping_addr")
+
+
+def flatten(accepted: DataFrame) -> DataFrame:
+    """Accepted requests as plain typed columns: ``v_<field>`` (value), ``has_<field>`` (key
+    present) and ``set_<field>`` (present and not null), checkpointed so that the table
+    rebuilds start from a flat, already computed table."""
+    cols = [F.col(c) for c in ("request_id", "kind", "seq", "target_tenant_id", "caller_user_id", "row_key")]
+    for k in rq.FIELDS:
+        if k in MONEY_FIELDS:
+            v = rq.sql_money(k)
+        elif k in BOOL_FIELDS:
+            v = rq.sql_boolean(k)
+        elif k in JSON_FIELDS:
+            v = f"to_json(_f_{k})"
+        else:
+            v = rq.sql_text(k)
+        cols += [F.expr(v).alias(f"v_{k}"), F.expr(rq.sql_present(k)).alias(f"has_{k}"),
+                 F.expr(rq.sql_given(k)).alias(f"set_{k}")]
+    return accepted.select(*cols).checkpoint(eager=True)
+
+
+def _patched(stored: DataFrame, patches: DataFrame, key: str, cols: tuple[str, ...],
              now: Column, null_keeps: bool) -> tuple[DataFrame, DataFrame]:
     """Apply patches (latest by seq wins per column) to ``stored``; returns (new table, changes).
 
     Patches are folded per row with an aggregation, so a row patched by many
-    requests is combined on every task before the shuffle.
+    requests is combined on every task before the shuffle. With ``null_keeps`` a
+    null in a patch leaves the column as it is; otherwise it sets null.
     """
     aggs = []
-    for c, value in cols.items():
-        sets = F.expr(rq.sql_given(c) if null_keeps else rq.sql_present(c))
+    for c in cols:
+        sets = F.col(f"set_{c}") if null_keeps else F.col(f"has_{c}")
         aggs.append(F.max(sets.cast("int")).alias(f"_has_{c}"))
-        aggs.append(F.max_by(value, F.when(sets, F.col("seq"))).alias(f"_val_{c}"))
+        aggs.append(F.max_by(F.col(f"v_{c}"), F.when(sets, F.col("seq"))).alias(f"_val_{c}"))
     folded = patches.groupBy(F.col("row_key").alias(key)).agg(*aggs)
     joined = stored.join(folded, key, "left")
-    is_patched = F.col(f"_has_{next(iter(cols))}").isNotNull()
+    is_patched = F.col(f"_has_{cols[0]}").isNotNull()
     new_cols = []
     for f in stored.schema.fields:
         if f.name in cols:
@@ -382,41 +409,39 @@ def apply(accepted: DataFrame, stored: Stored, now: dt.datetime | str | None = N
     from tenantspark.operators.audit import capture_changes
 
     at = ts_lit(now)
-    acc = accepted if "_b" in accepted.columns else rq.with_body(accepted)
+    acc = flatten(accepted if "_b" in accepted.columns else rq.with_body(accepted))
     of = lambda kind: acc.where(F.col("kind") == kind)
+    v = lambda k: F.col(f"v_{k}")
+    has = lambda k: F.col(f"has_{k}")
+    money0 = F.lit(0).cast("decimal(12,2)")
 
     # products
     ins = of("insert_product").select(
         stable_id("products", "request_id").alias("product_id"), F.col("target_tenant_id").alias("tenant_id"),
-        rq.text("name").alias("name"), rq.text("description").alias("description"),
-        F.when(rq.present("price"), rq.money("price")).otherwise(F.lit(0).cast("decimal(12,2)")).alias("price"),
-        F.when(rq.present("sku"), rq.text("sku")).otherwise(F.lit("")).alias("sku"),
-        F.when(rq.present("is_active"), rq.boolean("is_active")).otherwise(F.lit(True)).alias("is_active"),
-        F.when(rq.present("attributes"), rq.json_text("attributes")).otherwise(F.lit("{}")).alias("attributes"),
+        v("name").alias("name"), v("description").alias("description"),
+        F.when(has("price"), v("price")).otherwise(money0).alias("price"),
+        F.when(has("sku"), v("sku")).otherwise(F.lit("")).alias("sku"),
+        F.when(has("is_active"), v("is_active")).otherwise(F.lit(True)).alias("is_active"),
+        F.when(has("attributes"), v("attributes")).otherwise(F.lit("{}")).alias("attributes"),
         at.alias("created_at"), at.alias("updated_at"))
-    kept = stored.products.join(of("delete_product").select(F.col("row_key").alias("product_id")),
-                                "product_id", "left_anti")
-    patched, p_changes = _patched(kept, of("update_product"), "product_id", {
-        "name": rq.text("name"), "sku": rq.text("sku"), "price": rq.money("price"),
-        "is_active": rq.boolean("is_active")}, at, null_keeps=False)
+    p_gone = of("delete_product").select(F.col("row_key").alias("product_id"))
+    kept = stored.products.join(p_gone, "product_id", "left_anti")
+    patched, p_changes = _patched(kept, of("update_product"), "product_id", PRODUCT_PATCH, at, null_keeps=False)
     products = patched.unionByName(ins)
-    p_deleted = stored.products.join(of("delete_product").select(F.col("row_key").alias("product_id")),
-                                     "product_id", "left_semi")
+    p_deleted = stored.products.join(p_gone, "product_id", "left_semi")
 
     # orders, with their items removed in cascade
     o_ins = of("insert_order").select(
         stable_id("orders", "request_id").alias("order_id"), F.col("target_tenant_id").alias("tenant_id"),
-        F.coalesce(rq.text("user_id"), F.col("caller_user_id")).alias("user_id"),
-        F.coalesce(rq.text("status"), F.lit("pending")).alias("status"),
-        F.when(rq.present("total_amount"), rq.money("total_amount")).otherwise(F.lit(0).cast("decimal(12,2)")).alias("total_amount"),
-        F.coalesce(rq.text("currency"), F.lit("USD")).alias("currency"),
-        F.when(rq.present("shipping_addr"), rq.json_text("shipping_addr")).otherwise(F.lit("{}")).alias("shipping_addr"),
-        rq.text("notes").alias("notes"), at.alias("created_at"), at.alias("updated_at"))
+        F.coalesce(v("user_id"), F.col("caller_user_id")).alias("user_id"),
+        F.coalesce(v("status"), F.lit("pending")).alias("status"),
+        F.when(has("total_amount"), v("total_amount")).otherwise(money0).alias("total_amount"),
+        F.coalesce(v("currency"), F.lit("USD")).alias("currency"),
+        F.when(has("shipping_addr"), v("shipping_addr")).otherwise(F.lit("{}")).alias("shipping_addr"),
+        v("notes").alias("notes"), at.alias("created_at"), at.alias("updated_at"))
     gone = of("delete_order").select(F.col("row_key").alias("order_id"))
     o_kept = stored.orders.join(gone, "order_id", "left_anti")
-    o_patched, o_changes = _patched(o_kept, of("update_order"), "order_id", {
-        "status": rq.text("status"), "total_amount": rq.money("total_amount"),
-        "currency": rq.text("currency"), "notes": rq.text("notes")}, at, null_keeps=False)
+    o_patched, o_changes = _patched(o_kept, of("update_order"), "order_id", ORDER_PATCH, at, null_keeps=False)
     orders = o_patched.unionByName(o_ins)
     o_deleted = stored.orders.join(gone, "order_id", "left_semi")
     items = stored.items.join(gone, "order_id", "left_anti")
@@ -425,15 +450,13 @@ def apply(accepted: DataFrame, stored: Stored, now: dt.datetime | str | None = N
     # users (not audited)
     u_ins = of("create_user").select(
         stable_id("users", "request_id").alias("user_id"), F.col("target_tenant_id").alias("tenant_id"),
-        rq.text("email").alias("email"), F.coalesce(rq.text("password_hash"), F.lit("")).alias("password_hash"),
-        F.coalesce(rq.text("role"), F.lit("tenant_user")).alias("role"),
-        F.coalesce(rq.boolean("is_active"), F.lit(True)).alias("is_active"),
+        v("email").alias("email"), F.coalesce(v("password_hash"), F.lit("")).alias("password_hash"),
+        F.coalesce(v("role"), F.lit("tenant_user")).alias("role"),
+        F.coalesce(v("is_active"), F.lit(True)).alias("is_active"),
         F.lit(None).cast("timestamp").alias("last_login_at"), at.alias("created_at"), at.alias("updated_at"),
         F.lit("{}").alias("metadata"))
     u_kept = stored.users.join(of("delete_user").select(F.col("row_key").alias("user_id")), "user_id", "left_anti")
-    u_patched, _ = _patched(u_kept, of("update_user"), "user_id", {
-        "role": rq.text("role"), "is_active": rq.boolean("is_active"),
-        "password_hash": rq.text("password_hash")}, at, null_keeps=True)
+    u_patched, _ = _patched(u_kept, of("update_user"), "user_id", USER_PATCH, at, null_keeps=True)
     users = u_patched.unionByName(u_ins.select(*_cols("tenant_users")))
 
     # audit entries: who acted comes from the request; the log schema from the tenant's layout
@@ -441,38 +464,24 @@ def apply(accepted: DataFrame, stored: Stored, now: dt.datetime | str | None = N
                                 F.when(F.col("model") == "schema_per_tenant", F.col("schema_name"))
                                  .when(F.col("model") == "db_per_tenant", F.col("db_name"))
                                  .otherwise(F.lit("public")).alias("schema_name"))
-
-    def entries(changes: DataFrame, table: str, op: str, by_request: DataFrame | None) -> DataFrame:
-        ch = changes.withColumn("operation", F.lit(op))
-        ch = ch.withColumn("_tid", F.coalesce(F.col("new_tenant_id"), F.col("old_tenant_id"))).join(reg, "_tid", "left")
-        if by_request is not None:
-            ch = ch.join(by_request, "_rowkey", "left")
-        else:
-            ch = ch.withColumn("user_id", F.lit(None).cast("string"))
+    actors = (acc.select(F.when(F.col("kind").startswith("insert_product"), stable_id("products", "request_id"))
+                          .when(F.col("kind") == "insert_order", stable_id("orders", "request_id"))
+                          .otherwise(F.col("row_key")).alias("_rowkey"),
+                         F.col("caller_user_id").alias("user_id"), "seq")
+                 .groupBy("_rowkey").agg(F.max_by("user_id", "seq").alias("user_id")))
+
+    def entries(changes: DataFrame, table: str, op: str, key: str) -> DataFrame:
+        ch = (changes.withColumns({"operation": F.lit(op), "_rowkey": F.col(key),
+                                   "_tid": F.coalesce(F.col("new_tenant_id"), F.col("old_tenant_id"))})
+                     .join(reg, "_tid", "left").join(actors, "_rowkey", "left"))
         return capture_changes(ch, table, at)
 
-    def actor_by_key(kind: str) -> DataFrame:
-        w = of(kind).select(F.col("row_key").alias("_rowkey"), F.col("caller_user_id").alias("user_id"),
-                            F.col("seq"))
-        return w.groupBy("_rowkey").agg(F.max_by("user_id", "seq").alias("user_id"))
-
-    def inserted_by(kind: str, namespace: str) -> DataFrame:
-        return of(kind).select(stable_id(namespace, "request_id").alias("_rowkey"),
-                               F.col("caller_user_id").alias("user_id"))
-
-    audit = (entries(_with_new_prefix(ins).withColumn("_rowkey", F.col("new_product_id")), "products", "INSERT",
-                     inserted_by("insert_product", "products"))
-             .unionByName(entries(p_changes.withColumn("_rowkey", F.col("new_product_id")), "products", "UPDATE",
-                                  actor_by_key("update_product")))
-             .unionByName(entries(_with_old_prefix(p_deleted).withColumn("_rowkey", F.col("old_product_id")),
-                                  "products", "DELETE", actor_by_key("delete_product")))
-             .unionByName(entries(_with_new_prefix(o_ins).withColumn("_rowkey", F.col("new_order_id")),
-                                  "shop_orders", "INSERT", inserted_by("insert_order", "orders")))
-             .unionByName(entries(o_changes.withColumn("_rowkey", F.col("new_order_id")), "shop_orders", "UPDATE",
-                                  actor_by_key("update_order")))
-             .unionByName(entries(_with_old_prefix(o_deleted).withColumn("_rowkey", F.col("old_order_id")),
-                                  "shop_orders", "DELETE", actor_by_key("delete_order")))
-             .unionByName(entries(_with_old_prefix(i_deleted).withColumn("_rowkey", F.col("old_order_id")),
-                                  "order_items", "DELETE", actor_by_key("delete_order"))))
+    audit = (entries(_with_new_prefix(ins), "products", "INSERT", "new_product_id")
+             .unionByName(entries(p_changes, "products", "UPDATE", "new_product_id"))
+             .unionByName(entries(_with_old_prefix(p_deleted), "products", "DELETE", "old_product_id"))
+             .unionByName(entries(_with_new_prefix(o_ins), "shop_orders", "INSERT", "new_order_id"))
+             .unionByName(entries(o_changes, "shop_orders", "UPDATE", "new_order_id"))
+             .unionByName(entries(_with_old_prefix(o_deleted), "shop_orders", "DELETE", "old_order_id"))
+             .unionByName(entries(_with_old_prefix(i_deleted), "order_items", "DELETE", "old_order_id")))
     return Applied(products.select(*_cols("products")), orders.select(*_cols("shop_orders")),
                    items.select(*_cols("order_items")), users.select(*_cols("tenant_users")), audit)
