@@ -27,40 +27,47 @@ DB_USER = "app_api"
 AUDIT_COLUMNS = [f.name for f in SCHEMAS["audit_log"].fields]
 
 
-def image(table: str, prefix: str = "") -> Column:
-    """JSON image of a row of ``table`` whose columns carry ``prefix``; null when the key is null."""
+ISO_SQL = '"yyyy-MM-dd\'T\'HH:mm:ss.SSSSSSxxx"'
+
+
+def image_sql(table: str, prefix: str = "") -> str:
+    """SQL for the JSON image of a row of ``table`` whose columns carry ``prefix``;
+    null when the row's key is null."""
     fields = []
     for f in SCHEMAS[table].fields:
-        c = F.col(prefix + f.name)
+        c = f"`{prefix}{f.name}`"
         if f.name in JSON_COLUMNS:
-            c = F.try_parse_json(c)
+            c = f"try_parse_json({c})"
         elif isinstance(f.dataType, T.TimestampType):
-            c = iso_text(c)
-        fields.append(c.alias(f.name))
-    key = F.col(prefix + SCHEMAS[table].fields[0].name)
-    return F.when(key.isNotNull(), F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}))
+            c = f"date_format({c}, {ISO_SQL})"
+        fields.append(f"'{f.name}', {c}")
+    key = f"`{prefix}{SCHEMAS[table].fields[0].name}`"
+    return (f"CASE WHEN {key} IS NOT NULL THEN to_json(named_struct({', '.join(fields)}), "
+            f"map('ignoreNullFields', 'false')) END")
+
+
+def image(table: str, prefix: str = "") -> Column:
+    """JSON image of a row of ``table`` whose columns carry ``prefix``; null when the key is null."""
+    return F.expr(image_sql(table, prefix))
 
 
 def capture_changes(changes: DataFrame, table: str, now: Column) -> DataFrame:
     """Audit entries (without log ids) for applied changes of one table.
 
     ``changes`` has ``operation``, the acting ``user_id``, the tenant's
-    ``schema_name`` for the log (``public`` for the shared layout), and the old
-    and new rows as columns prefixed ``old_`` and ``new_``.
+    ``schema_name`` for the log (``public`` for the shared layout), the change
+    time ``_at`` and the old and new rows as columns prefixed ``old_`` and ``new_``.
     """
     if table not in AUDITED:
         raise ValueError(f"{table} is not audited")
     pk = SCHEMAS[table].fields[0].name
-    op = F.col("operation")
-    old_img = F.when(op != "INSERT", image(table, "old_"))
-    new_img = F.when(op != "DELETE", image(table, "new_"))
-    tenant = F.coalesce(F.col("new_tenant_id"), F.col("old_tenant_id"))
-    return changes.select(
-        F.lit(None).cast("long").alias("log_id"), tenant.alias("tenant_id"), F.col("user_id"),
-        F.lit(AUDITED[table]).alias("table_name"), F.coalesce(F.col("schema_name"), F.lit("public")).alias("schema_name"),
-        op.alias("operation"), F.coalesce(F.col("new_" + pk), F.col("old_" + pk)).alias("row_id"),
-        old_img.alias("old_value"), new_img.alias("new_value"), F.lit(DB_USER).alias("db_user"),
-        F.lit(None).cast("string").alias("ip_address"), now.alias("created_at"))
+    return changes.withColumn("_at", now).selectExpr(
+        "CAST(NULL AS BIGINT) AS log_id", "coalesce(new_tenant_id, old_tenant_id) AS tenant_id", "user_id",
+        f"'{AUDITED[table]}' AS table_name", "coalesce(schema_name, 'public') AS schema_name", "operation",
+        f"coalesce(new_{pk}, old_{pk}) AS row_id",
+        f"CASE WHEN operation <> 'INSERT' THEN {image_sql(table, 'old_')} END AS old_value",
+        f"CASE WHEN operation <> 'DELETE' THEN {image_sql(table, 'new_')} END AS new_value",
+        f"'{DB_USER}' AS db_user", "CAST(NULL AS STRING) AS ip_address", "_at AS created_at")
 
 
 def attribute_changes(audit: DataFrame) -> DataFrame:

@@ -58,8 +58,17 @@ class Applied(NamedTuple):
     audit: DataFrame
 
 
+def stable_id_sql(namespace: str, key_sql: str) -> str:
+    """SQL for a UUID-shaped id derived from a namespace and a key: the same on every run."""
+    h = f"md5(concat('{namespace}:', {key_sql}))"
+    return (f"concat_ws('-', substring({h}, 1, 8), substring({h}, 9, 4), substring({h}, 13, 4), "
+            f"substring({h}, 17, 4), substring({h}, 21, 12))")
+
+
 def stable_id(namespace: str, key: Column | str) -> Column:
     """A UUID-shaped id derived from a namespace and a key: the same on every run."""
+    if isinstance(key, str):
+        return F.expr(stable_id_sql(namespace, f"`{key}`"))
     h = F.md5(F.concat(F.lit(namespace + ":"), F.col(key) if isinstance(key, str) else key))
     return F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
                        F.substring(h, 17, 4), F.substring(h, 21, 12))
@@ -341,7 +350,7 @@ def flatten(accepted: DataFrame) -> DataFrame:
     """Accepted requests as plain typed columns: ``v_<field>`` (value), ``has_<field>`` (key
     present) and ``set_<field>`` (present and not null), checkpointed so that the table
     rebuilds start from a flat, already computed table."""
-    cols = [F.col(c) for c in ("request_id", "kind", "seq", "target_tenant_id", "caller_user_id", "row_key")]
+    exprs = ["request_id", "kind", "seq", "target_tenant_id", "caller_user_id", "row_key"]
     for k in rq.FIELDS:
         if k in MONEY_FIELDS:
             v = rq.sql_money(k)
@@ -351,9 +360,8 @@ def flatten(accepted: DataFrame) -> DataFrame:
             v = f"to_json(_f_{k})"
         else:
             v = rq.sql_text(k)
-        cols += [F.expr(v).alias(f"v_{k}"), F.expr(rq.sql_present(k)).alias(f"has_{k}"),
-                 F.expr(rq.sql_given(k)).alias(f"set_{k}")]
-    return accepted.select(*cols).checkpoint(eager=True)
+        exprs += [f"{v} AS v_{k}", f"{rq.sql_present(k)} AS has_{k}", f"{rq.sql_given(k)} AS set_{k}"]
+    return accepted.selectExpr(*exprs).checkpoint(eager=True)
 
 
 def _patched(stored: DataFrame, patches: DataFrame, key: str, cols: tuple[str, ...],
@@ -383,21 +391,21 @@ def _patched(stored: DataFrame, patches: DataFrame, key: str, cols: tuple[str, .
             new_cols.append(F.col(f.name))
     new_table = joined.select(*new_cols, is_patched.alias("_patched"))
     old = stored.join(folded.select(key), key, "left_semi")
-    changes = (new_table.where("_patched").drop("_patched")
-               .select(*[F.col(c).alias("new_" + c) for c in stored.columns])
-               .join(old.select(*[F.col(c).alias("old_" + c) for c in stored.columns]),
+    changes = (new_table.where("_patched")
+               .selectExpr(*[f"`{c}` AS new_{c}" for c in stored.columns])
+               .join(old.selectExpr(*[f"`{c}` AS old_{c}" for c in stored.columns]),
                      F.col("new_" + key) == F.col("old_" + key)))
     return new_table.drop("_patched"), changes
 
 
 def _with_new_prefix(df: DataFrame) -> DataFrame:
-    return df.select(*[F.col(c).alias("new_" + c) for c in df.columns],
-                     *[F.lit(None).cast(df.schema[c].dataType).alias("old_" + c) for c in df.columns])
+    return df.selectExpr(*[f"`{c}` AS new_{c}" for c in df.columns],
+                         *[f"CAST(NULL AS {df.schema[c].dataType.simpleString()}) AS old_{c}" for c in df.columns])
 
 
 def _with_old_prefix(df: DataFrame) -> DataFrame:
-    return df.select(*[F.lit(None).cast(df.schema[c].dataType).alias("new_" + c) for c in df.columns],
-                     *[F.col(c).alias("old_" + c) for c in df.columns])
+    return df.selectExpr(*[f"CAST(NULL AS {df.schema[c].dataType.simpleString()}) AS new_{c}" for c in df.columns],
+                         *[f"`{c}` AS old_{c}" for c in df.columns])
 
 
 def _cols(table: str) -> list[str]:
@@ -411,19 +419,16 @@ def apply(accepted: DataFrame, stored: Stored, now: dt.datetime | str | None = N
     at = ts_lit(now)
     acc = flatten(accepted if "_b" in accepted.columns else rq.with_body(accepted))
     of = lambda kind: acc.where(F.col("kind") == kind)
-    v = lambda k: F.col(f"v_{k}")
-    has = lambda k: F.col(f"has_{k}")
-    money0 = F.lit(0).cast("decimal(12,2)")
 
     # products
-    ins = of("insert_product").select(
-        stable_id("products", "request_id").alias("product_id"), F.col("target_tenant_id").alias("tenant_id"),
-        v("name").alias("name"), v("description").alias("description"),
-        F.when(has("price"), v("price")).otherwise(money0).alias("price"),
-        F.when(has("sku"), v("sku")).otherwise(F.lit("")).alias("sku"),
-        F.when(has("is_active"), v("is_active")).otherwise(F.lit(True)).alias("is_active"),
-        F.when(has("attributes"), v("attributes")).otherwise(F.lit("{}")).alias("attributes"),
-        at.alias("created_at"), at.alias("updated_at"))
+    ins = of("insert_product").withColumn("_at", at).selectExpr(
+        f"{stable_id_sql('products', 'request_id')} AS product_id", "target_tenant_id AS tenant_id",
+        "v_name AS name", "v_description AS description",
+        "CASE WHEN has_price THEN v_price ELSE CAST(0 AS DECIMAL(12,2)) END AS price",
+        "CASE WHEN has_sku THEN v_sku ELSE '' END AS sku",
+        "CASE WHEN has_is_active THEN v_is_active ELSE true END AS is_active",
+        "CASE WHEN has_attributes THEN v_attributes ELSE '{}' END AS attributes",
+        "_at AS created_at", "_at AS updated_at")
     p_gone = of("delete_product").select(F.col("row_key").alias("product_id"))
     kept = stored.products.join(p_gone, "product_id", "left_anti")
     patched, p_changes = _patched(kept, of("update_product"), "product_id", PRODUCT_PATCH, at, null_keeps=False)
@@ -431,14 +436,13 @@ def apply(accepted: DataFrame, stored: Stored, now: dt.datetime | str | None = N
     p_deleted = stored.products.join(p_gone, "product_id", "left_semi")
 
     # orders, with their items removed in cascade
-    o_ins = of("insert_order").select(
-        stable_id("orders", "request_id").alias("order_id"), F.col("target_tenant_id").alias("tenant_id"),
-        F.coalesce(v("user_id"), F.col("caller_user_id")).alias("user_id"),
-        F.coalesce(v("status"), F.lit("pending")).alias("status"),
-        F.when(has("total_amount"), v("total_amount")).otherwise(money0).alias("total_amount"),
-        F.coalesce(v("currency"), F.lit("USD")).alias("currency"),
-        F.when(has("shipping_addr"), v("shipping_addr")).otherwise(F.lit("{}")).alias("shipping_addr"),
-        v("notes").alias("notes"), at.alias("created_at"), at.alias("updated_at"))
+    o_ins = of("insert_order").withColumn("_at", at).selectExpr(
+        f"{stable_id_sql('orders', 'request_id')} AS order_id", "target_tenant_id AS tenant_id",
+        "coalesce(v_user_id, caller_user_id) AS user_id", "coalesce(v_status, 'pending') AS status",
+        "CASE WHEN has_total_amount THEN v_total_amount ELSE CAST(0 AS DECIMAL(12,2)) END AS total_amount",
+        "coalesce(v_currency, 'USD') AS currency",
+        "CASE WHEN has_shipping_addr THEN v_shipping_addr ELSE '{}' END AS shipping_addr",
+        "v_notes AS notes", "_at AS created_at", "_at AS updated_at")
     gone = of("delete_order").select(F.col("row_key").alias("order_id"))
     o_kept = stored.orders.join(gone, "order_id", "left_anti")
     o_patched, o_changes = _patched(o_kept, of("update_order"), "order_id", ORDER_PATCH, at, null_keeps=False)
@@ -448,13 +452,11 @@ def apply(accepted: DataFrame, stored: Stored, now: dt.datetime | str | None = N
     i_deleted = stored.items.join(gone, "order_id", "left_semi")
 
     # users (not audited)
-    u_ins = of("create_user").select(
-        stable_id("users", "request_id").alias("user_id"), F.col("target_tenant_id").alias("tenant_id"),
-        v("email").alias("email"), F.coalesce(v("password_hash"), F.lit("")).alias("password_hash"),
-        F.coalesce(v("role"), F.lit("tenant_user")).alias("role"),
-        F.coalesce(v("is_active"), F.lit(True)).alias("is_active"),
-        F.lit(None).cast("timestamp").alias("last_login_at"), at.alias("created_at"), at.alias("updated_at"),
-        F.lit("{}").alias("metadata"))
+    u_ins = of("create_user").withColumn("_at", at).selectExpr(
+        f"{stable_id_sql('users', 'request_id')} AS user_id", "target_tenant_id AS tenant_id", "v_email AS email",
+        "coalesce(v_password_hash, '') AS password_hash", "coalesce(v_role, 'tenant_user') AS role",
+        "coalesce(v_is_active, true) AS is_active", "CAST(NULL AS TIMESTAMP) AS last_login_at",
+        "_at AS created_at", "_at AS updated_at", "'{}' AS metadata")
     u_kept = stored.users.join(of("delete_user").select(F.col("row_key").alias("user_id")), "user_id", "left_anti")
     u_patched, _ = _patched(u_kept, of("update_user"), "user_id", USER_PATCH, at, null_keeps=True)
     users = u_patched.unionByName(u_ins.select(*_cols("tenant_users")))
@@ -464,11 +466,11 @@ def apply(accepted: DataFrame, stored: Stored, now: dt.datetime | str | None = N
                                 F.when(F.col("model") == "schema_per_tenant", F.col("schema_name"))
                                  .when(F.col("model") == "db_per_tenant", F.col("db_name"))
                                  .otherwise(F.lit("public")).alias("schema_name"))
-    actors = (acc.select(F.when(F.col("kind").startswith("insert_product"), stable_id("products", "request_id"))
-                          .when(F.col("kind") == "insert_order", stable_id("orders", "request_id"))
-                          .otherwise(F.col("row_key")).alias("_rowkey"),
-                         F.col("caller_user_id").alias("user_id"), "seq")
-                 .groupBy("_rowkey").agg(F.max_by("user_id", "seq").alias("user_id")))
+    actors = (acc.selectExpr(
+        f"CASE WHEN kind = 'insert_product' THEN {stable_id_sql('products', 'request_id')} "
+        f"WHEN kind = 'insert_order' THEN {stable_id_sql('orders', 'request_id')} ELSE row_key END AS _rowkey",
+        "caller_user_id AS user_id", "seq")
+        .groupBy("_rowkey").agg(F.max_by("user_id", "seq").alias("user_id")))
 
     def entries(changes: DataFrame, table: str, op: str, key: str) -> DataFrame:
         ch = (changes.withColumns({"operation": F.lit(op), "_rowkey": F.col(key),

@@ -40,12 +40,12 @@ def _k(key: str) -> str:
 def with_body(requests: DataFrame) -> DataFrame:
     """Adds ``_b`` (the body as a variant, null when malformed), ``_obj`` (body is an object)
     and, per known field, its value (``_f_<key>``) and JSON type (``_k_<key>``)."""
-    out = requests.withColumns({
-        "_b": F.expr("try_parse_json(body)"),
-        "_obj": F.expr("coalesce(startswith(schema_of_variant(try_parse_json(body)), 'OBJECT'), false)")})
-    out = out.withColumns({_f(k): F.expr(f"CASE WHEN _obj THEN try_variant_get(_b, '{key_path(k)}', 'variant') END")
-                           for k in FIELDS})
-    return out.withColumns({_k(k): F.expr(f"schema_of_variant({_f(k)})") for k in FIELDS})
+    out = requests.selectExpr(
+        "*", "try_parse_json(body) AS _b",
+        "coalesce(startswith(schema_of_variant(try_parse_json(body)), 'OBJECT'), false) AS _obj")
+    out = out.selectExpr("*", *[f"CASE WHEN _obj THEN try_variant_get(_b, '{key_path(k)}', 'variant') END AS {_f(k)}"
+                                for k in FIELDS])
+    return out.selectExpr("*", *[f"schema_of_variant({_f(k)}) AS {_k(k)}" for k in FIELDS])
 
 
 # SQL text of the field accessors; checks are composed as SQL so that a whole

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantspark.functions.money import line_total
-from tenantspark.session import fresh_dir, prepare
+from tenantspark.session import fresh_dir, prepare, run_all
 from tenantspark.sources import layouts
 from tenantspark.sources.tables import (
     BUSINESS_TABLES, INVOICE_STATUSES, MAX_LENGTHS, ORDER_STATUSES, PRIMARY_KEYS, REQUIRED,
@@ -83,12 +83,13 @@ def lay_out_table(spark: SparkSession, rows: DataFrame, table: str, tenants: Dat
     layouts.write_layouts(good, table, out)
 
 
+
 def load_layouts(spark: SparkSession, tables: dict[str, DataFrame], tenants: DataFrame,
                  out: str) -> DataFrame:
     """Lay out the given business tables under ``out`` and report per tenant and table
     how many input rows were written and how many rejected."""
-    for table, df in tables.items():
-        lay_out_table(spark, df, table, tenants, tables, out)
+    run_all(*[(lambda t=t, df=df: lay_out_table(spark, df, t, tenants, tables, out))
+              for t, df in tables.items()])
     reports = []
     reg = tenants.select("tenant_id", F.col("model").alias("layout"))
     for table in tables:

@@ -16,7 +16,7 @@ from tenantspark.functions.common import ts_lit
 from tenantspark.operators import mutations as mu
 from tenantspark.operators import requests as rq
 from tenantspark.operators.audit import AUDIT_COLUMNS, append_audit
-from tenantspark.session import fresh_dir, prepare
+from tenantspark.session import fresh_dir, prepare, run_all
 from tenantspark.sources.tables import read_table
 
 
@@ -36,13 +36,15 @@ def write_audit(spark: SparkSession, existing: DataFrame, entries: DataFrame, te
     central log, database-per-tenant tenants to their own database's log."""
     local = tenants.where(F.col("model") == "db_per_tenant").select("tenant_id", "db_name")
     order = ["created_at", "table_name", "operation", "row_id"]
+    entries = entries.checkpoint(eager=True)
     central = entries.join(local, "tenant_id", "left_anti")
-    append_audit(existing, central, order).select(*AUDIT_COLUMNS).write.mode("append").parquet(
-        f"{out}/audit_log")
     routed = entries.join(local, "tenant_id", "inner")
     empty_local = spark.createDataFrame([], "db_name string, log_id long")
-    (append_audit(empty_local, routed, order, ["db_name"]).select(*LOCAL_AUDIT_COLUMNS, "db_name")
-        .write.mode("append").partitionBy("db_name").parquet(f"{out}/databases/audit_log"))
+    run_all(
+        lambda: append_audit(existing, central, order).select(*AUDIT_COLUMNS).write.mode("append").parquet(
+            f"{out}/audit_log"),
+        lambda: (append_audit(empty_local, routed, order, ["db_name"]).select(*LOCAL_AUDIT_COLUMNS, "db_name")
+                 .write.mode("append").partitionBy("db_name").parquet(f"{out}/databases/audit_log")))
 
 
 def _stage(spark: SparkSession, judged: DataFrame, out: str) -> DataFrame:
@@ -63,10 +65,9 @@ def run_kind(spark: SparkSession, root: str, kind: str, tables: tuple[str, ...],
     applied = mu.apply(staged.where(F.col("reason").isNull()), stored, now)
     frames = {"products": applied.products, "shop_orders": applied.orders,
               "order_items": applied.items, "tenant_users": applied.users}
-    for t in tables:
-        frames[t].write.mode("errorifexists").parquet(f"{out}/{t}")
     audit = read_table(spark, root, "audit_log").select("log_id")
-    write_audit(spark, audit, applied.audit, stored.tenants, out)
+    run_all(*[(lambda t=t: frames[t].write.mode("errorifexists").parquet(f"{out}/{t}")) for t in tables],
+            lambda: write_audit(spark, audit, applied.audit, stored.tenants, out))
     return mu.outcomes(staged)
 
 
@@ -122,11 +123,11 @@ def apply_write_requests(spark: SparkSession, root: str, out: str | None = None,
     judged = mu.judge_transactions(read_table(spark, root, "api_requests"), stored)
     staged = _stage(spark, judged, out)
     applied = mu.apply(staged.where(F.col("reason").isNull()), stored, now)
-    for name, frame in (("products", applied.products), ("shop_orders", applied.orders),
-                        ("order_items", applied.items), ("tenant_users", applied.users)):
-        frame.write.mode("errorifexists").parquet(f"{out}/{name}")
-    write_audit(spark, read_table(spark, root, "audit_log").select("log_id"), applied.audit,
-                stored.tenants, out)
+    audit = read_table(spark, root, "audit_log").select("log_id")
+    run_all(*[(lambda n=n, f=f: f.write.mode("errorifexists").parquet(f"{out}/{n}"))
+              for n, f in (("products", applied.products), ("shop_orders", applied.orders),
+                           ("order_items", applied.items), ("tenant_users", applied.users))],
+            lambda: write_audit(spark, audit, applied.audit, stored.tenants, out))
     return staged.select("request_id", "txn_id",
                          F.when(F.col("reason").isNull(), "applied").otherwise("rejected").alias("outcome"),
                          "reason")

@@ -68,3 +68,17 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def run_all(*jobs):
+    """Run independent Spark actions (such as writes of different tables) concurrently.
+
+    Spark schedules jobs submitted from several threads side by side, so
+    independent writes overlap instead of queueing; the first error is raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    if len(jobs) <= 1:
+        return [job() for job in jobs]
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        futures = [pool.submit(job) for job in jobs]
+        return [f.result() for f in futures]
