@@ -275,3 +275,19 @@ x AS (
   FROM d)
 SELECT request_id, reason IS NULL AS allowed, reason FROM x
 """
+
+
+def read_refusals(spark: SparkSession, root: str) -> DataFrame:
+    """For every data read request, why its tenant read would be refused (null when served)."""
+    from tenantspark.operators.tenant_reads import read_refusals as refusals
+    return refusals(_t(spark, root, "api_requests"), _t(spark, root, "tenants"))
+
+
+READ_REFUSALS_SQL = """
+SELECT DISTINCT r.request_id, r.target_tenant_id, r.table_name,
+       CASE WHEN NOT coalesce(r.table_name IN ('products', 'orders', 'order_items', 'invoices'), false) THEN 'unknown_table'
+            WHEN t.tenant_id IS NULL THEN 'unknown_tenant'
+            WHEN t.status <> 'active' THEN 'tenant_inactive' END AS refusal
+FROM api_requests r LEFT JOIN tenants t ON t.tenant_id = r.target_tenant_id
+WHERE r.action = 'read_data'
+"""

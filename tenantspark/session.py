@@ -56,9 +56,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
     root = tempfile.mkdtemp(prefix="tenantspark-")
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
-    return spark.sparkContext.getCheckpointDir() or root
+    return (spark.sparkContext.getCheckpointDir() or root).rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
