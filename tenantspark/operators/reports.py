@@ -240,3 +240,35 @@ def recent_order_leaderboard(orders: DataFrame, k: int = 12) -> DataFrame:
     return newest.select("tenant_id", "order_id", "recency_rank",
                          F.row_number().over(by_amount).cast("int").alias("amount_rank"),
                          "total_amount", pct.alias("pct"))
+
+
+def order_totals_mismatch(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Orders whose stored total differs from the sum of their items' line totals.
+
+    Totals are never recomputed on write, so they drift; items are summed per
+    (tenant, order) first, then joined to the orders. Orders without items count
+    an items total of 0.00.
+    """
+    sums = items.groupBy("tenant_id", "order_id").agg(
+        money_sum("line_total").alias("items_total"), F.count(F.lit(1)).alias("item_count"))
+    out = orders.select("tenant_id", "order_id", "total_amount").join(sums, ["tenant_id", "order_id"], "left")
+    out = out.select("order_id", "tenant_id", "total_amount",
+                     F.coalesce("items_total", zero_money()).alias("items_total"),
+                     F.coalesce("item_count", F.lit(0).cast("bigint")).alias("item_count"))
+    diff = (F.col("total_amount") - F.col("items_total")).cast("decimal(23,2)")
+    return out.withColumn("difference", diff).where(F.col("difference") != 0)
+
+
+def tenant_user_limits(tenants: DataFrame, users: DataFrame) -> DataFrame:
+    """Users and active users per tenant against the tenant's stored user limit.
+
+    Limits are stored on the tenant but not enforced when users are created, so
+    this report finds tenants over their limit.
+    """
+    counts = users.groupBy("tenant_id").agg(F.count(F.lit(1)).alias("users"),
+                                            F.count_if(F.col("is_active")).alias("active_users"))
+    out = tenants.select("tenant_id", "tier", "max_users").join(counts, "tenant_id", "left")
+    zero = F.lit(0).cast("bigint")
+    return out.select("tenant_id", "tier", "max_users", F.coalesce("users", zero).alias("users"),
+                      F.coalesce("active_users", zero).alias("active_users"),
+                      (F.coalesce("users", zero) > F.col("max_users")).alias("over_limit"))

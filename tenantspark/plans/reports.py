@@ -260,3 +260,32 @@ SELECT tenant_id, order_id, CAST(recency_rank AS INTEGER) AS recency_rank,
             ELSE CAST(round(total_amount * 100 / max(total_amount) OVER (PARTITION BY tenant_id), 1) AS DOUBLE) END AS pct
 FROM k
 """
+
+
+def order_totals_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose stored total differs from the sum of their items' line totals."""
+    return ops.order_totals_mismatch(_t(spark, root, "shop_orders"), _t(spark, root, "order_items"))
+
+
+ORDER_TOTALS_MISMATCH_SQL = """
+WITH s AS (SELECT tenant_id, order_id, sum(line_total) AS items_total, count(*) AS item_count
+           FROM order_items GROUP BY tenant_id, order_id)
+SELECT o.order_id, o.tenant_id, o.total_amount, CAST(coalesce(s.items_total, 0) AS DECIMAL(22,2)) AS items_total,
+       coalesce(s.item_count, 0) AS item_count,
+       CAST(o.total_amount - coalesce(s.items_total, 0) AS DECIMAL(23,2)) AS difference
+FROM shop_orders o LEFT JOIN s ON s.tenant_id = o.tenant_id AND s.order_id = o.order_id
+WHERE o.total_amount - coalesce(s.items_total, 0) <> 0
+"""
+
+
+def tenant_user_limits(spark: SparkSession, root: str) -> DataFrame:
+    """Users per tenant against its user limit, flagging tenants over the limit."""
+    return ops.tenant_user_limits(_t(spark, root, "tenants"), _t(spark, root, "tenant_users"))
+
+
+TENANT_USER_LIMITS_SQL = """
+SELECT t.tenant_id, t.tier, t.max_users, coalesce(u.users, 0) AS users, coalesce(u.active_users, 0) AS active_users,
+       coalesce(u.users, 0) > t.max_users AS over_limit
+FROM tenants t LEFT JOIN (SELECT tenant_id, count(*) AS users, count(*) FILTER (WHERE is_active) AS active_users
+                          FROM tenant_users GROUP BY tenant_id) u USING (tenant_id)
+"""

@@ -22,6 +22,8 @@ CASES = [
     ("tenant_leaderboard", True),
     ("share_of_total", False),
     ("recent_order_leaderboard", False),
+    ("order_totals_mismatch", False),
+    ("tenant_user_limits", False),
 ]
 
 
