@@ -51,12 +51,22 @@ def image(table: str, prefix: str = "") -> Column:
     return F.expr(image_sql(table, prefix))
 
 
-def capture_changes(changes: DataFrame, table: str, now: Column) -> DataFrame:
+def legacy_row_id_sql(table: str) -> str:
+    """The row id an older trigger recorded: the order id for items, invoices and orders,
+    the product id for products except on UPDATE, where it was null."""
+    if table in ("order_items", "invoices", "shop_orders"):
+        return "coalesce(new_order_id, old_order_id)"
+    return "CASE WHEN operation = 'UPDATE' THEN CAST(NULL AS STRING) ELSE coalesce(new_product_id, old_product_id) END"
+
+
+def capture_changes(changes: DataFrame, table: str, now: Column, legacy_row_id: bool = False) -> DataFrame:
     """Audit entries (without log ids) for applied changes of one table.
 
     ``changes`` has ``operation``, the acting ``user_id``, the tenant's
     ``schema_name`` for the log (``public`` for the shared layout), the change
     time ``_at`` and the old and new rows as columns prefixed ``old_`` and ``new_``.
+    ``row_id`` is the row's primary key; ``legacy_row_id`` records instead what an
+    older trigger recorded, for comparison with logs written by it.
     """
     if table not in AUDITED:
         raise ValueError(f"{table} is not audited")
@@ -64,7 +74,7 @@ def capture_changes(changes: DataFrame, table: str, now: Column) -> DataFrame:
     return changes.withColumn("_at", now).selectExpr(
         "CAST(NULL AS BIGINT) AS log_id", "coalesce(new_tenant_id, old_tenant_id) AS tenant_id", "user_id",
         f"'{AUDITED[table]}' AS table_name", "coalesce(schema_name, 'public') AS schema_name", "operation",
-        f"coalesce(new_{pk}, old_{pk}) AS row_id",
+        (legacy_row_id_sql(table) if legacy_row_id else f"coalesce(new_{pk}, old_{pk})") + " AS row_id",
         f"CASE WHEN operation <> 'INSERT' THEN {image_sql(table, 'old_')} END AS old_value",
         f"CASE WHEN operation <> 'DELETE' THEN {image_sql(table, 'new_')} END AS new_value",
         f"'{DB_USER}' AS db_user", "CAST(NULL AS STRING) AS ip_address", "_at AS created_at")

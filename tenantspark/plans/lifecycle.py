@@ -122,7 +122,7 @@ def sync_local_users(spark: SparkSession, root: str, out: str | None = None) ->
     add.write.mode("errorifexists").parquet(f"{out}/added")
     added = spark.read.parquet(f"{out}/added")
     (local.unionByName(added).hint("rebalance", "db_name").write.mode("errorifexists")
-          .partitionBy("db_name").parquet(f"{out}/databases/users"))
+          .partitionBy("db_name").parquet(f"{out}/databases/local_users"))
     return added
 
 

@@ -81,3 +81,17 @@ def test_routing_gives_local_logs_rising_ids(spark, sf_mid):
         assert r.lo == 1 and r.hi == r.n
     assert out.select("source_log_id").distinct().count() == read_table(spark, sf_mid, "audit_log").select(
         "log_id").distinct().count()
+
+
+def test_legacy_row_ids(spark):
+    from pyspark.sql import functions as F
+    from tenantspark.operators.audit import capture_changes
+    rows = [("UPDATE", "p1", "p1", "t", "t"), ("INSERT", "p2", None, "t", None)]
+    ch = spark.createDataFrame(rows, "operation string, new_product_id string, old_product_id string, "
+                                     "new_tenant_id string, old_tenant_id string")
+    for c in ("name", "description", "price", "sku", "is_active", "attributes", "created_at", "updated_at"):
+        ch = ch.withColumn("new_" + c, F.lit(None).cast("string")).withColumn("old_" + c, F.lit(None).cast("string"))
+    ch = ch.withColumn("user_id", F.lit("u")).withColumn("schema_name", F.lit("public"))
+    legacy = {r.operation: r.row_id for r in capture_changes(ch, "products", F.current_timestamp(), True).collect()}
+    plain = {r.operation: r.row_id for r in capture_changes(ch, "products", F.current_timestamp()).collect()}
+    assert legacy == {"UPDATE": None, "INSERT": "p2"} and plain == {"UPDATE": "p1", "INSERT": "p2"}

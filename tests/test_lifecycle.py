@@ -18,7 +18,7 @@ def test_matches_sql(spark, sf_mid, name):
 
 def test_sync_is_idempotent(spark, sf_mid, tmp_out):
     added = lifecycle.sync_local_users(spark, sf_mid, out=tmp_out + "/a")
-    local = spark.read.parquet(tmp_out + "/a/databases/users")
+    local = spark.read.parquet(tmp_out + "/a/databases/local_users")
     again = ops.local_users_to_add(read_table(spark, sf_mid, "tenant_users"), read_table(spark, sf_mid, "tenants"), local)
     assert added.count() > 0 and again.count() == 0
 
@@ -77,3 +77,14 @@ def test_deactivating_twice_is_rejected(spark, sf_small):
                                                                   "t9": "rejected"}
     again, _ = ops.deactivate_tenants(reqs, registry, F.current_timestamp())
     assert {r.tenant_id: r.outcome for r in again.collect()} == {"t1": "rejected", "t2": "rejected", "t9": "rejected"}
+
+
+def test_synced_users_read_back_through_the_database_layout(spark, sf_mid, tmp_out):
+    from tenantspark.sources import layouts
+    lifecycle.sync_local_users(spark, sf_mid, out=tmp_out + "/b")
+    tenants = read_table(spark, sf_mid, "tenants")
+    row = tenants.where("model = 'db_per_tenant'").orderBy("tenant_id").first()
+    got = layouts.scan_named(spark, tmp_out + "/b", "local_users", "db_per_tenant", row.db_name, row.tenant_id)
+    users = read_table(spark, sf_mid, "tenant_users").where(F.col("tenant_id") == row.tenant_id)
+    assert sorted(r.user_id for r in got.collect()) >= sorted(r.user_id for r in users.collect())
+    assert set(got.columns) >= {"user_id", "db_name", "tenant_id"}
