@@ -22,9 +22,10 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def rank_intervals(values: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Each distinct (group, value) with the rank interval ``[_start, _end)`` it covers
-    in the group's ascending order (ranks are 0-based, repeated values share an interval)."""
+def _distribution(values: DataFrame, keys: Sequence[str], value: str) -> tuple[DataFrame, DataFrame]:
+    """(intervals, sizes): each distinct (group, value) with the rank interval ``[_start, _end)``
+    it covers in the group's ascending order (0-based; repeats share an interval), and the
+    size ``n`` of each group, taken from the per-partition totals rather than a second pass."""
     keys = list(keys)
     counted = values.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(
         F.count(F.lit(1)).alias("_c"))
@@ -38,22 +39,31 @@ def rank_intervals(values: DataFrame, keys: Sequence[str], value: str) -> DataFr
         Window.partitionBy(*keys).orderBy("_pid")
               .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).drop("_pt")
     out = local.join(offsets, ["_pid", *keys])
-    return out.select(*keys, value, "_c",
-                      (F.col("_off") + F.col("_cum") - F.col("_c")).alias("_start"),
-                      (F.col("_off") + F.col("_cum")).alias("_end"))
+    intervals = out.select(*keys, value, "_c",
+                           (F.col("_off") + F.col("_cum") - F.col("_c")).alias("_start"),
+                           (F.col("_off") + F.col("_cum")).alias("_end"))
+    sizes = totals.groupBy(*keys).agg(F.sum("_pt").alias("n"))
+    return intervals, sizes
+
+
+def rank_intervals(values: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each distinct (group, value) with the rank interval ``[_start, _end)`` it covers
+    in the group's ascending order (ranks are 0-based, repeated values share an interval)."""
+    return _distribution(values, keys, value)[0]
+
+
+def _at_ranks(iv: DataFrame, keys: list[str], value: str, ranks: DataFrame) -> DataFrame:
+    iv = iv.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.col(value).alias("value"),
+                   "_start", "_end")
+    cond = [F.col(f"_k{i}").eqNullSafe(F.col(k)) for i, k in enumerate(keys)] + [
+        F.col("rank") >= F.col("_start"), F.col("rank") < F.col("_end")]
+    return ranks.join(iv, cond, "inner").select(*keys, "slot", "value")
 
 
 def values_at_ranks(values: DataFrame, keys: Sequence[str], value: str,
                     ranks: DataFrame) -> DataFrame:
     """For each row (keys, slot, rank) of ``ranks``, the group's value at that 0-based rank."""
-    keys = list(keys)
-    iv = rank_intervals(values, keys, value).select(
-        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.col(value).alias("value"),
-        "_start", "_end")
-    cond = [F.col(f"_k{i}").eqNullSafe(F.col(k)) for i, k in enumerate(keys)] + [
-        F.col("rank") >= F.col("_start"), F.col("rank") < F.col("_end")]
-    joined = ranks.join(iv, cond, "inner")
-    return joined.select(*keys, "slot", "value")
+    return _at_ranks(rank_intervals(values, keys, value), list(keys), value, ranks)
 
 
 def group_sizes(values: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -73,8 +83,8 @@ def pick_ranks(values: DataFrame, keys: Sequence[str], value: str,
                rank_of: Mapping[str, Column]) -> DataFrame:
     """Group size ``n`` plus one column per named rank with the value at that rank."""
     keys = list(keys)
-    sizes = group_sizes(values, keys, value)
-    got = values_at_ranks(values, keys, value, ranks_table(sizes, keys, rank_of))
+    intervals, sizes = _distribution(values, keys, value)
+    got = _at_ranks(intervals, keys, value, ranks_table(sizes, keys, rank_of))
     wide = got.groupBy(*keys).agg(*[F.max(F.when(F.col("slot") == i, F.col("value"))).alias(nm)
                                     for i, nm in enumerate(rank_of)])
     return sizes.join(wide, keys, "left")
