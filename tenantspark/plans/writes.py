@@ -31,19 +31,21 @@ LOCAL_AUDIT_COLUMNS = [c for c in AUDIT_COLUMNS if c not in ("tenant_id", "schem
 
 
 def write_audit(spark: SparkSession, existing: DataFrame, entries: DataFrame, tenants: DataFrame,
-                out: str) -> None:
+                out: str, existing_local: DataFrame | None = None) -> None:
     """Append audit entries with rising log ids: shared and schema-per-tenant tenants to the
-    central log, database-per-tenant tenants to their own database's log."""
+    central log (after the largest id of ``existing``), database-per-tenant tenants to their
+    own database's log (after the largest id per ``db_name`` in ``existing_local``, or from 1)."""
     local = tenants.where(F.col("model") == "db_per_tenant").select("tenant_id", "db_name")
     order = ["created_at", "table_name", "operation", "row_id"]
     entries = entries.checkpoint(eager=True)
     central = entries.join(local, "tenant_id", "left_anti")
     routed = entries.join(local, "tenant_id", "inner")
-    empty_local = spark.createDataFrame([], "db_name string, log_id long")
+    local_ids = (existing_local.select("db_name", "log_id") if existing_local is not None
+                 else spark.createDataFrame([], "db_name string, log_id long"))
     run_all(
         lambda: append_audit(existing, central, order).select(*AUDIT_COLUMNS).write.mode("append").parquet(
             f"{out}/audit_log"),
-        lambda: (append_audit(empty_local, routed, order, ["db_name"]).select(*LOCAL_AUDIT_COLUMNS, "db_name")
+        lambda: (append_audit(local_ids, routed, order, ["db_name"]).select(*LOCAL_AUDIT_COLUMNS, "db_name")
                  .write.mode("append").partitionBy("db_name").parquet(f"{out}/databases/audit_log")))
 
 

@@ -179,3 +179,19 @@ def test_upsert_changes_listed_columns_and_rejects_repeats(spark):
     new, rejected = upsert(target, batch, ["tier"], ["max_users"])
     assert sorted(map(tuple, new.collect())) == [("free", 7, "desc"), ("pro", 50, None)]
     assert rejected.count() == 2
+
+
+def test_local_audit_ids_continue_the_existing_local_log(spark, tmp_out):
+    from tenantspark.plans.writes import write_audit
+    tenants = frame(spark, "tenants", [
+        ("tc", "C", "c", "enterprise", "db_per_tenant", "active", None, "tenant_db_c", 9, None, T0, T0, None, "{}"),
+        ("ta", "A", "a", "pro", "shared_schema", "active", None, None, 50, None, T0, T0, None, "{}")])
+    entry = lambda t, r: (None, t, "u", "products", "public", "INSERT", r, None, "{}", "app_api", None, T0)
+    entries = spark.createDataFrame([entry("tc", "r1"), entry("tc", "r2"), entry("ta", "r3")], SCHEMAS["audit_log"])
+    existing = spark.createDataFrame([(7,)], "log_id long")
+    local = spark.createDataFrame([("tenant_db_c", 4)], "db_name string, log_id long")
+    write_audit(spark, existing, entries, tenants, tmp_out, local)
+    central = spark.read.parquet(tmp_out + "/audit_log").collect()
+    routed = spark.read.parquet(tmp_out + "/databases/audit_log").collect()
+    assert [(r.row_id, r.log_id) for r in central] == [("r3", 8)]
+    assert sorted((r.row_id, r.log_id, r.db_name) for r in routed) == [("r1", 5, "tenant_db_c"), ("r2", 6, "tenant_db_c")]
