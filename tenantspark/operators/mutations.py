@@ -191,19 +191,39 @@ def static_reason() -> Column:
 
 # ---------------------------------------------------------------- checks against stored rows
 
-def _entity_keys(stored: Stored) -> DataFrame:
-    return (stored.products.select(F.lit("products").alias("_entity"), "tenant_id", F.col("product_id").alias("_key"))
-            .unionByName(stored.orders.select(F.lit("orders").alias("_entity"), "tenant_id",
-                                              F.col("order_id").alias("_key")))
-            .unionByName(stored.users.select(F.lit("users").alias("_entity"), "tenant_id",
-                                             F.col("user_id").alias("_key"))))
-
-
-def _referenced_keys(stored: Stored) -> DataFrame:
-    """Keys that child rows refer to (matched on the key alone, as the foreign keys are)."""
-    return (stored.items.select(F.lit("products").alias("_entity"), F.col("product_id").alias("_key"))
-            .unionByName(stored.invoices.select(F.lit("orders").alias("_entity"), F.col("order_id").alias("_key")))
-            .unionByName(stored.orders.select(F.lit("users").alias("_entity"), F.col("user_id").alias("_key")))
+def _only(stored: DataFrame, wanted: DataFrame, on: list[str]) -> DataFrame:
+    """Rows of a stored table whose key occurs in the batch.
+
+    The batch's distinct keys are the small side of a semi-join, so the stored
+    table is filtered where it is read instead of being shuffled whole.
+    """
+    return stored.join(wanted, on, "left_semi")
+
+
+def _entity_keys(stored: Stored, judged: DataFrame) -> DataFrame:
+    """(entity, tenant, key) of stored rows that update and delete requests name."""
+    asked = judged.where(F.col("_entity").isNotNull() & F.col("row_key").isNotNull())
+    def keys_of(table: DataFrame, entity: str, key: str) -> DataFrame:
+        wanted = (asked.where(F.col("_entity") == entity)
+                       .select(F.col("target_tenant_id").alias("tenant_id"), F.col("row_key").alias(key)).distinct())
+        return _only(table.select("tenant_id", key), wanted, ["tenant_id", key]).select(
+            F.lit(entity).alias("_entity"), "tenant_id", F.col(key).alias("_key"))
+    return (keys_of(stored.products, "products", "product_id")
+            .unionByName(keys_of(stored.orders, "orders", "order_id"))
+            .unionByName(keys_of(stored.users, "users", "user_id")))
+
+
+def _referenced_keys(stored: Stored, judged: DataFrame) -> DataFrame:
+    """Keys named by delete requests that child rows refer to (matched on the key alone, as
+    the foreign keys are)."""
+    asked = judged.where(F.col("kind").startswith("delete_") & F.col("row_key").isNotNull())
+    def refs(children: DataFrame, col: str, entity: str) -> DataFrame:
+        wanted = asked.where(F.col("_entity") == entity).select(F.col("row_key").alias(col)).distinct()
+        return _only(children.select(col), wanted, [col]).select(F.lit(entity).alias("_entity"),
+                                                                  F.col(col).alias("_key"))
+    return (refs(stored.items, "product_id", "products")
+            .unionByName(refs(stored.invoices, "order_id", "orders"))
+            .unionByName(refs(stored.orders, "user_id", "users"))
             .distinct().withColumn("_referenced", F.lit(True)))
 
 
@@ -222,18 +242,21 @@ def intrinsic(reqs: DataFrame, stored: Stored) -> DataFrame:
     judged = judged.withColumn("_values", value_reason()).withColumn("reason", static_reason()).drop("_values")
     judged = judged.withColumn("_entity", F.create_map(*[x for kv in KIND_ENTITY.items() for x in map(F.lit, kv)])[F.col("kind")])
 
-    keys = _entity_keys(stored).distinct().withColumn("_exists", F.lit(True))
+    keys = _entity_keys(stored, judged).distinct().withColumn("_exists", F.lit(True))
     judged = judged.join(
         keys.select(F.col("_entity"), F.col("tenant_id").alias("target_tenant_id"), F.col("_key").alias("row_key"),
                     "_exists"),
         ["_entity", "target_tenant_id", "row_key"], "left")
-    judged = judged.join(_referenced_keys(stored).withColumnRenamed("_key", "row_key"),
+    judged = judged.join(_referenced_keys(stored, judged).withColumnRenamed("_key", "row_key"),
                          ["_entity", "row_key"], "left")
     order_user = F.when(F.col("kind") == "insert_order",
                         F.coalesce(rq.text("user_id"), F.col("caller_user_id")))
     judged = judged.withColumn("_order_user", order_user)
-    users = stored.users.select(F.col("tenant_id").alias("target_tenant_id"),
-                                F.col("user_id").alias("_order_user")).distinct().withColumn("_user_ok", F.lit(True))
+    wanted_users = judged.where(F.col("_order_user").isNotNull()).select(
+        F.col("target_tenant_id").alias("tenant_id"), F.col("_order_user").alias("user_id")).distinct()
+    users = (_only(stored.users.select("tenant_id", "user_id"), wanted_users, ["tenant_id", "user_id"])
+             .select(F.col("tenant_id").alias("target_tenant_id"), F.col("user_id").alias("_order_user"))
+             .distinct().withColumn("_user_ok", F.lit(True)))
     judged = judged.join(users, ["target_tenant_id", "_order_user"], "left")
 
     k = F.col("kind")
@@ -245,13 +268,18 @@ def intrinsic(reqs: DataFrame, stored: Stored) -> DataFrame:
 
     # Unique keys: a stored row with the key (other than the row itself), or an
     # earlier passing request of the batch with the key, makes the request fail.
-    stored_u = (stored.products.select(F.lit("sku").alias("_uk"), "tenant_id", F.col("sku").alias("_uv"),
-                                       F.col("product_id").alias("_owner"))
-                .unionByName(stored.users.select(F.lit("email").alias("_uk"), "tenant_id",
-                                                 F.col("email").alias("_uv"), F.col("user_id").alias("_owner")))
+    judged = judged.withColumn("_uk", F.col("_u.u")).withColumn("_uv", F.col("_u.v"))
+    claimed = judged.where(F.col("_uk").isNotNull())
+
+    def holders(table: DataFrame, kind: str, col: str, owner: str) -> DataFrame:
+        wanted = (claimed.where(F.col("_uk") == kind)
+                         .select(F.col("target_tenant_id").alias("tenant_id"), F.col("_uv").alias(col)).distinct())
+        return _only(table.select("tenant_id", col, owner), wanted, ["tenant_id", col]).select(
+            F.lit(kind).alias("_uk"), "tenant_id", F.col(col).alias("_uv"), F.col(owner).alias("_owner"))
+    stored_u = (holders(stored.products, "sku", "sku", "product_id")
+                .unionByName(holders(stored.users, "email", "email", "user_id"))
                 .groupBy("_uk", "tenant_id", "_uv").agg(F.count(F.lit(1)).alias("_holders"),
                                                           F.min("_owner").alias("_owner")))
-    judged = judged.withColumn("_uk", F.col("_u.u")).withColumn("_uv", F.col("_u.v"))
     judged = judged.join(stored_u.withColumnRenamed("tenant_id", "target_tenant_id"),
                          ["_uk", "target_tenant_id", "_uv"], "left")
     taken = F.col("_holders").isNotNull() & ((F.col("_holders") > 1) | ~F.col("_owner").eqNullSafe(F.col("row_key")))
