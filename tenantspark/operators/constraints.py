@@ -144,7 +144,10 @@ def unique_conflicts(batch: DataFrame, stored: DataFrame, keys: list[str],
     sorted inside one task.
     """
     first = batch.groupBy(*keys).agg(F.min(F.struct(F.col(order), F.col("request_id"))).alias("_first"))
-    taken = stored.select(*keys).distinct().withColumn("_stored", F.lit(True))
+    # Only stored keys the batch claims matter: the batch's distinct keys filter the
+    # stored table where it is read, so the stored table is never shuffled whole.
+    claimed = batch.select(*keys).distinct()
+    taken = stored.select(*keys).join(claimed, keys, "left_semi").distinct().withColumn("_stored", F.lit(True))
     out = batch.join(first, keys, "left").join(taken, keys, "left")
     later = F.struct(F.col(order), F.col("request_id")) > F.col("_first")
     conflict = (F.when(F.coalesce(F.col("_stored"), F.lit(False)), F.lit("stored"))
