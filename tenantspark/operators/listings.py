@@ -68,13 +68,20 @@ def _audit_filter(audit: DataFrame, tenant_id, table_name, operation, since, unt
 
 def _audit_page(audit: DataFrame | None, cols: list[str], limit: int, offset: int, cap: int,
                 template: DataFrame) -> DataFrame:
+    """Rows offset+1..offset+limit of the distinct log entries, newest first.
+
+    The page's keys are found on the two narrow ordering columns first (distinct,
+    then a take-ordered), and only those at most ``cap`` entries are fetched
+    whole with a semi-join, so the row images are never shuffled for a page.
+    """
     if audit is None:
         return template.select(*cols).limit(0)
     limit = max(0, min(int(limit), cap))
-    page = (distinct_log(audit, *cols)
-            .orderBy(F.desc("created_at"), F.desc("log_id"))
-            .offset(max(0, int(offset))).limit(limit))
-    return page.select(*cols)
+    order = [F.desc("created_at"), F.desc("log_id")]
+    keys = (audit.select("created_at", "log_id").distinct().orderBy(*order)
+                 .offset(max(0, int(offset))).limit(limit))
+    page = audit.join(keys, ["log_id", "created_at"], "left_semi")
+    return distinct_log(page, *cols).orderBy(*order).select(*cols)
 
 
 SEARCH_AUDIT_COLUMNS = ["log_id", "tenant_id", "user_id", "table_name", "operation", "row_id",
