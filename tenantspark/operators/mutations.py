@@ -237,38 +237,29 @@ def _unique_key() -> Column:
 
 def intrinsic(reqs: DataFrame, stored: Stored) -> DataFrame:
     """Adds ``reason`` from every check that needs only the request and the stored rows,
-    and the unique key (``_uk``, ``_uv``) the request would take."""
+    and the unique key (``_uk``, ``_uv``) the request would take.
+
+    The per-request columns are computed once and checkpointed; the keys the batch
+    names are then taken from that table to filter each stored table before the
+    lookups join back.
+    """
     judged = authorize(reqs.drop("reason", "allowed"), stored.tenants)
     judged = judged.withColumn("_values", value_reason()).withColumn("reason", static_reason()).drop("_values")
-    judged = judged.withColumn("_entity", F.create_map(*[x for kv in KIND_ENTITY.items() for x in map(F.lit, kv)])[F.col("kind")])
-
-    keys = _entity_keys(stored, judged).distinct().withColumn("_exists", F.lit(True))
-    judged = judged.join(
-        keys.select(F.col("_entity"), F.col("tenant_id").alias("target_tenant_id"), F.col("_key").alias("row_key"),
-                    "_exists"),
-        ["_entity", "target_tenant_id", "row_key"], "left")
-    judged = judged.join(_referenced_keys(stored, judged).withColumnRenamed("_key", "row_key"),
-                         ["_entity", "row_key"], "left")
     order_user = F.when(F.col("kind") == "insert_order",
                         F.coalesce(rq.text("user_id"), F.col("caller_user_id")))
-    judged = judged.withColumn("_order_user", order_user)
+    judged = (judged.withColumn("_entity", F.create_map(*[x for kv in KIND_ENTITY.items() for x in map(F.lit, kv)])[F.col("kind")])
+                    .withColumn("_order_user", order_user)
+                    .withColumn("_u", _unique_key()))
+    judged = (judged.withColumn("_uk", F.col("_u.u")).withColumn("_uv", F.col("_u.v")).drop("_u")
+                    .checkpoint(eager=True))
+
+    keys = _entity_keys(stored, judged).distinct().withColumn("_exists", F.lit(True))
+    refs = _referenced_keys(stored, judged).withColumnRenamed("_key", "row_key")
     wanted_users = judged.where(F.col("_order_user").isNotNull()).select(
         F.col("target_tenant_id").alias("tenant_id"), F.col("_order_user").alias("user_id")).distinct()
     users = (_only(stored.users.select("tenant_id", "user_id"), wanted_users, ["tenant_id", "user_id"])
              .select(F.col("tenant_id").alias("target_tenant_id"), F.col("user_id").alias("_order_user"))
              .distinct().withColumn("_user_ok", F.lit(True)))
-    judged = judged.join(users, ["target_tenant_id", "_order_user"], "left")
-
-    k = F.col("kind")
-    reason = (F.when(F.col("reason").isNotNull(), F.col("reason"))
-               .when(F.col("_entity").isNotNull() & F.col("_exists").isNull(), F.lit("not_found"))
-               .when((k == "insert_order") & F.col("_user_ok").isNull(), F.lit("fk"))
-               .when(k.startswith("delete_") & F.coalesce(F.col("_referenced"), F.lit(False)), F.lit("referenced")))
-    judged = judged.withColumn("reason", reason).withColumn("_u", _unique_key())
-
-    # Unique keys: a stored row with the key (other than the row itself), or an
-    # earlier passing request of the batch with the key, makes the request fail.
-    judged = judged.withColumn("_uk", F.col("_u.u")).withColumn("_uv", F.col("_u.v"))
     claimed = judged.where(F.col("_uk").isNotNull())
 
     def holders(table: DataFrame, kind: str, col: str, owner: str) -> DataFrame:
@@ -280,12 +271,25 @@ def intrinsic(reqs: DataFrame, stored: Stored) -> DataFrame:
                 .unionByName(holders(stored.users, "email", "email", "user_id"))
                 .groupBy("_uk", "tenant_id", "_uv").agg(F.count(F.lit(1)).alias("_holders"),
                                                           F.min("_owner").alias("_owner")))
-    judged = judged.join(stored_u.withColumnRenamed("tenant_id", "target_tenant_id"),
-                         ["_uk", "target_tenant_id", "_uv"], "left")
+
+    judged = (judged.join(keys.select(F.col("_entity"), F.col("tenant_id").alias("target_tenant_id"),
+                                      F.col("_key").alias("row_key"), "_exists"),
+                          ["_entity", "target_tenant_id", "row_key"], "left")
+                    .join(refs, ["_entity", "row_key"], "left")
+                    .join(users, ["target_tenant_id", "_order_user"], "left")
+                    .join(stored_u.withColumnRenamed("tenant_id", "target_tenant_id"),
+                          ["_uk", "target_tenant_id", "_uv"], "left"))
+    k = F.col("kind")
+    # Unique keys: a stored row with the key other than the row itself fails the request
+    # here; an earlier passing request of the batch with the key is handled afterwards.
     taken = F.col("_holders").isNotNull() & ((F.col("_holders") > 1) | ~F.col("_owner").eqNullSafe(F.col("row_key")))
-    judged = judged.withColumn("reason", F.when(F.col("reason").isNull() & taken, F.lit("unique"))
-                               .otherwise(F.col("reason")))
-    return judged.drop("_exists", "_referenced", "_user_ok", "_u", "_holders", "_owner", "_order_user")
+    reason = (F.when(F.col("reason").isNotNull(), F.col("reason"))
+               .when(F.col("_entity").isNotNull() & F.col("_exists").isNull(), F.lit("not_found"))
+               .when((k == "insert_order") & F.col("_user_ok").isNull(), F.lit("fk"))
+               .when(taken, F.lit("unique"))
+               .when(k.startswith("delete_") & F.coalesce(F.col("_referenced"), F.lit(False)), F.lit("referenced")))
+    return judged.withColumn("reason", reason).drop("_exists", "_referenced", "_user_ok", "_holders", "_owner",
+                                                    "_order_user")
 
 
 UNIQUE_KEY = ["_uk", "target_tenant_id", "_uv"]
