@@ -1,7 +1,7 @@
 """Constraints as data-quality operators: every violation as a row, never a failed job.
 
 A database stops at the first bad row; these operators list every violation
-in one pass per table, so a whole batch can be judged and quarantined at once.
+in one pass per table, so a whole batch can be assessed and quarantined at once.
 Table names are the platform's own (``orders`` for the shop orders table).
 """
 

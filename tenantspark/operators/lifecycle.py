@@ -1,7 +1,7 @@
 """Tenant lifecycle as batch operators: validate and provision signups, deactivate,
 purge, and copy users into database-per-tenant tenants' local user tables.
 
-Signups are judged as if provisioned one after another in arrival order
+Signups are assessed as if provisioned one after another in arrival order
 (received_at, then request_id): a request that passes the field, slug, tier and
 model checks takes its name and slug unless the registry or an earlier accepted
 request holds them. Holders are found with aggregations, in rounds that only
@@ -49,11 +49,11 @@ def static_signup_reason(reqs: DataFrame, tenants: DataFrame, tiers: DataFrame)
 def validate_signups(requests: DataFrame, tenants: DataFrame, tiers: DataFrame) -> DataFrame:
     """Each distinct signup request with its first failing reason (null when it would be provisioned)."""
     reqs = requests.dropDuplicates(["request_id"])
-    judged = static_signup_reason(reqs, tenants, tiers).checkpoint(eager=True)
+    assessed = static_signup_reason(reqs, tenants, tiers).checkpoint(eager=True)
     spark = requests.sparkSession
     lost = spark.createDataFrame([], "request_id string, _lost string")
     while True:
-        live = judged.where(F.col("reason").isNull()).join(lost, "request_id", "left_anti")
+        live = assessed.where(F.col("reason").isNull()).join(lost, "request_id", "left_anti")
         first_name = live.groupBy("name").agg(F.min(_arrival()).alias("_fn"))
         first_slug = live.groupBy("slug").agg(F.min(_arrival()).alias("_fs"))
         marked = live.join(first_name, "name").join(first_slug, "slug")
@@ -69,15 +69,15 @@ def validate_signups(requests: DataFrame, tenants: DataFrame, tiers: DataFrame)
         if losers.isEmpty():
             break
         lost = lost.unionByName(losers).checkpoint(eager=True)
-    out = judged.join(lost, "request_id", "left")
+    out = assessed.join(lost, "request_id", "left")
     return out.withColumn("reason", F.coalesce("reason", "_lost")).drop("_lost")
 
 
-def provision(judged: DataFrame, tiers: DataFrame, now: Column) -> tuple[DataFrame, DataFrame, DataFrame]:
+def provision(assessed: DataFrame, tiers: DataFrame, now: Column) -> tuple[DataFrame, DataFrame, DataFrame]:
     """From validated signups: (per-request result, new registry rows, new admin users)."""
     limits = tiers.select("tier", "max_users", "max_storage_gb")
     ok = F.col("reason").isNull()
-    r = judged.join(limits, "tier", "left")
+    r = assessed.join(limits, "tier", "left")
     tid = stable_id("tenants", "request_id")
     result = r.select(
         "request_id", F.when(ok, "accepted").otherwise("rejected").alias("outcome"), "reason",

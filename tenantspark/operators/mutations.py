@@ -1,6 +1,6 @@
 """Writes from API requests as batch operators: checks, defaults, new table versions, audit.
 
-A batch of requests is judged in one pass: authorization, body shape, value
+A batch of requests is assessed in one pass: authorization, body shape, value
 checks, row existence, foreign keys, unique keys and delete blockers all become
 columns of the request frame, and the first failing check is the request's
 ``reason``. Tables are then rebuilt from the accepted requests with joins and
@@ -40,7 +40,7 @@ KIND_ENTITY = {"update_product": "products", "delete_product": "products",
 
 
 class Stored(NamedTuple):
-    """The stored tables a batch is judged against and applied to."""
+    """The stored tables a batch is assessed against and applied to."""
     tenants: DataFrame
     users: DataFrame
     products: DataFrame
@@ -200,9 +200,9 @@ def _only(stored: DataFrame, wanted: DataFrame, on: list[str]) -> DataFrame:
     return stored.join(wanted, on, "left_semi")
 
 
-def _entity_keys(stored: Stored, judged: DataFrame) -> DataFrame:
+def _entity_keys(stored: Stored, assessed: DataFrame) -> DataFrame:
     """(entity, tenant, key) of stored rows that update and delete requests name."""
-    asked = judged.where(F.col("_entity").isNotNull() & F.col("row_key").isNotNull())
+    asked = assessed.where(F.col("_entity").isNotNull() & F.col("row_key").isNotNull())
     def keys_of(table: DataFrame, entity: str, key: str) -> DataFrame:
         wanted = (asked.where(F.col("_entity") == entity)
                        .select(F.col("target_tenant_id").alias("tenant_id"), F.col("row_key").alias(key)).distinct())
@@ -213,10 +213,10 @@ def _entity_keys(stored: Stored, judged: DataFrame) -> DataFrame:
             .unionByName(keys_of(stored.users, "users", "user_id")))
 
 
-def _referenced_keys(stored: Stored, judged: DataFrame) -> DataFrame:
+def _referenced_keys(stored: Stored, assessed: DataFrame) -> DataFrame:
     """Keys named by delete requests that child rows refer to (matched on the key alone, as
     the foreign keys are)."""
-    asked = judged.where(F.col("kind").startswith("delete_") & F.col("row_key").isNotNull())
+    asked = assessed.where(F.col("kind").startswith("delete_") & F.col("row_key").isNotNull())
     def refs(children: DataFrame, col: str, entity: str) -> DataFrame:
         wanted = asked.where(F.col("_entity") == entity).select(F.col("row_key").alias(col)).distinct()
         return _only(children.select(col), wanted, [col]).select(F.lit(entity).alias("_entity"),
@@ -243,24 +243,24 @@ def intrinsic(reqs: DataFrame, stored: Stored) -> DataFrame:
     names are then taken from that table to filter each stored table before the
     lookups join back.
     """
-    judged = authorize(reqs.drop("reason", "allowed"), stored.tenants)
-    judged = judged.withColumn("_values", value_reason()).withColumn("reason", static_reason()).drop("_values")
+    assessed = authorize(reqs.drop("reason", "allowed"), stored.tenants)
+    assessed = assessed.withColumn("_values", value_reason()).withColumn("reason", static_reason()).drop("_values")
     order_user = F.when(F.col("kind") == "insert_order",
                         F.coalesce(rq.text("user_id"), F.col("caller_user_id")))
-    judged = (judged.withColumn("_entity", F.create_map(*[x for kv in KIND_ENTITY.items() for x in map(F.lit, kv)])[F.col("kind")])
+    assessed = (assessed.withColumn("_entity", F.create_map(*[x for kv in KIND_ENTITY.items() for x in map(F.lit, kv)])[F.col("kind")])
                     .withColumn("_order_user", order_user)
                     .withColumn("_u", _unique_key()))
-    judged = (judged.withColumn("_uk", F.col("_u.u")).withColumn("_uv", F.col("_u.v")).drop("_u")
+    assessed = (assessed.withColumn("_uk", F.col("_u.u")).withColumn("_uv", F.col("_u.v")).drop("_u")
                     .checkpoint(eager=True))
 
-    keys = _entity_keys(stored, judged).distinct().withColumn("_exists", F.lit(True))
-    refs = _referenced_keys(stored, judged).withColumnRenamed("_key", "row_key")
-    wanted_users = judged.where(F.col("_order_user").isNotNull()).select(
+    keys = _entity_keys(stored, assessed).distinct().withColumn("_exists", F.lit(True))
+    refs = _referenced_keys(stored, assessed).withColumnRenamed("_key", "row_key")
+    wanted_users = assessed.where(F.col("_order_user").isNotNull()).select(
         F.col("target_tenant_id").alias("tenant_id"), F.col("_order_user").alias("user_id")).distinct()
     users = (_only(stored.users.select("tenant_id", "user_id"), wanted_users, ["tenant_id", "user_id"])
              .select(F.col("tenant_id").alias("target_tenant_id"), F.col("user_id").alias("_order_user"))
              .distinct().withColumn("_user_ok", F.lit(True)))
-    claimed = judged.where(F.col("_uk").isNotNull())
+    claimed = assessed.where(F.col("_uk").isNotNull())
 
     def holders(table: DataFrame, kind: str, col: str, owner: str) -> DataFrame:
         wanted = (claimed.where(F.col("_uk") == kind)
@@ -272,7 +272,7 @@ def intrinsic(reqs: DataFrame, stored: Stored) -> DataFrame:
                 .groupBy("_uk", "tenant_id", "_uv").agg(F.count(F.lit(1)).alias("_holders"),
                                                           F.min("_owner").alias("_owner")))
 
-    judged = (judged.join(keys.select(F.col("_entity"), F.col("tenant_id").alias("target_tenant_id"),
+    assessed = (assessed.join(keys.select(F.col("_entity"), F.col("tenant_id").alias("target_tenant_id"),
                                       F.col("_key").alias("row_key"), "_exists"),
                           ["_entity", "target_tenant_id", "row_key"], "left")
                     .join(refs, ["_entity", "row_key"], "left")
@@ -288,7 +288,7 @@ def intrinsic(reqs: DataFrame, stored: Stored) -> DataFrame:
                .when((k == "insert_order") & F.col("_user_ok").isNull(), F.lit("fk"))
                .when(taken, F.lit("unique"))
                .when(k.startswith("delete_") & F.coalesce(F.col("_referenced"), F.lit(False)), F.lit("referenced")))
-    return judged.withColumn("reason", reason).drop("_exists", "_referenced", "_user_ok", "_holders", "_owner",
+    return assessed.withColumn("reason", reason).drop("_exists", "_referenced", "_user_ok", "_holders", "_owner",
                                                     "_order_user")
 
 
@@ -306,10 +306,10 @@ def _first_holders(cands: DataFrame) -> DataFrame:
         F.min(_order()).alias("_firstreq"), F.min_by(F.col("_txn"), _order()).alias("_wtxn"))
 
 
-def batch_unique(judged: DataFrame) -> DataFrame:
+def batch_unique(assessed: DataFrame) -> DataFrame:
     """A passing request whose unique key an earlier passing request already takes fails 'unique'."""
-    cands = judged.where(F.col("reason").isNull() & F.col("_uk").isNotNull())
-    out = judged.join(_first_holders(cands).drop("_wtxn"), UNIQUE_KEY, "left")
+    cands = assessed.where(F.col("reason").isNull() & F.col("_uk").isNotNull())
+    out = assessed.join(_first_holders(cands).drop("_wtxn"), UNIQUE_KEY, "left")
     later = F.col("_firstreq").isNotNull() & (_order() > F.col("_firstreq"))
     return (out.withColumn("reason", F.when(F.col("reason").isNull() & later, F.lit("unique"))
                            .otherwise(F.col("reason"))).drop("_firstreq", "_uk", "_uv"))
@@ -320,20 +320,20 @@ def evaluate(reqs: DataFrame, stored: Stored) -> DataFrame:
     return batch_unique(intrinsic(reqs, stored))
 
 
-def judge(api_requests: DataFrame, stored: Stored, kinds: tuple[str, ...] | None = None) -> DataFrame:
-    """Each request judged on its own: request_id, kind, reason and the parsed body."""
+def assess(api_requests: DataFrame, stored: Stored, kinds: tuple[str, ...] | None = None) -> DataFrame:
+    """Each request assessed on its own: request_id, kind, reason and the parsed body."""
     reqs = classify(rq.writes(api_requests))
     if kinds is not None:
         reqs = reqs.where(F.col("kind").isin(*kinds))
     return evaluate(reqs, stored)
 
 
-def outcomes(judged: DataFrame) -> DataFrame:
-    return judged.select("request_id", F.when(F.col("reason").isNull(), "applied").otherwise("rejected")
+def outcomes(assessed: DataFrame) -> DataFrame:
+    return assessed.select("request_id", F.when(F.col("reason").isNull(), "applied").otherwise("rejected")
                          .alias("outcome"), "reason")
 
 
-def judge_transactions(api_requests: DataFrame, stored: Stored) -> DataFrame:
+def assess_transactions(api_requests: DataFrame, stored: Stored) -> DataFrame:
     """All-or-nothing transactions: a failed request rejects its whole transaction.
 
     Checks that need only the request and the stored rows reject their
@@ -346,12 +346,12 @@ def judge_transactions(api_requests: DataFrame, stored: Stored) -> DataFrame:
     the result equals applying them one after another.
     """
     spark = api_requests.sparkSession
-    judged = intrinsic(classify(rq.writes(api_requests)), stored).checkpoint(eager=True)
-    failed = judged.where(F.col("reason").isNotNull())
+    assessed = intrinsic(classify(rq.writes(api_requests)), stored).checkpoint(eager=True)
+    failed = assessed.where(F.col("reason").isNotNull())
     rejected = failed.select("_txn").distinct().checkpoint(eager=True)
     lost = spark.createDataFrame([], "request_id string, _txn string")
     while True:
-        live = judged.join(rejected, "_txn", "left_anti").where(F.col("_uk").isNotNull())
+        live = assessed.join(rejected, "_txn", "left_anti").where(F.col("_uk").isNotNull())
         holders = _first_holders(live)
         losers = (live.join(holders, UNIQUE_KEY).where(_order() > F.col("_firstreq"))
                       .select("request_id", "_txn", "_wtxn").checkpoint(eager=True))
@@ -362,7 +362,7 @@ def judge_transactions(api_requests: DataFrame, stored: Stored) -> DataFrame:
             losers.where(F.col("_wtxn") == F.col("_txn")))
         lost = lost.unionByName(certain.select("request_id", "_txn")).distinct().checkpoint(eager=True)
         rejected = rejected.unionByName(certain.select("_txn")).distinct().checkpoint(eager=True)
-    out = (judged.drop("_uk", "_uv")
+    out = (assessed.drop("_uk", "_uv")
                  .join(rejected.withColumn("_rejected", F.lit(True)), "_txn", "left")
                  .join(lost.select("request_id", F.lit("unique").alias("_lost")), "request_id", "left"))
     reason = F.when(F.col("_rejected"), F.coalesce(F.col("reason"), F.col("_lost"), F.lit("transaction")))

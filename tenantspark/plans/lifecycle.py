@@ -23,22 +23,22 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def validate_signups(spark: SparkSession, root: str) -> DataFrame:
     """Check signup requests and give each its first failing reason, creating nothing."""
-    judged = ops.validate_signups(_t(spark, root, "signup_requests"), _t(spark, root, "tenants"),
+    assessed = ops.validate_signups(_t(spark, root, "signup_requests"), _t(spark, root, "tenants"),
                                   _t(spark, root, "tier_config"))
-    return judged.select("request_id", F.col("reason").isNull().alias("valid"), "reason")
+    return assessed.select("request_id", F.col("reason").isNull().alias("valid"), "reason")
 
 
 def provision_signups(spark: SparkSession, root: str, out: str | None = None, now=None) -> DataFrame:
     """Validate signups and create the accepted tenants with limits, storage names and one admin."""
     out = out or fresh_dir(spark, "provision")
     tenants, tiers = _t(spark, root, "tenants"), _t(spark, root, "tier_config")
-    judged = ops.validate_signups(_t(spark, root, "signup_requests"), tenants, tiers)
-    judged.write.mode("errorifexists").parquet(f"{out}/verdicts")
-    judged = spark.read.parquet(f"{out}/verdicts")
-    result, new_tenants, admins = ops.provision(judged, tiers, ts_lit(now))
+    assessed = ops.validate_signups(_t(spark, root, "signup_requests"), tenants, tiers)
+    assessed.write.mode("errorifexists").parquet(f"{out}/assessments")
+    assessed = spark.read.parquet(f"{out}/assessments")
+    result, new_tenants, admins = ops.provision(assessed, tiers, ts_lit(now))
     tenants.unionByName(new_tenants).write.mode("errorifexists").parquet(f"{out}/tenants")
     _t(spark, root, "tenant_users").unionByName(admins).write.mode("errorifexists").parquet(f"{out}/tenant_users")
-    judged.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(f"{out}/rejected_signups")
+    assessed.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(f"{out}/rejected_signups")
     return result
 
 

@@ -1,7 +1,7 @@
 """Write jobs: apply batches of API write requests to new versions of the tables.
 
-Every job judges its requests in one distributed pass, stages the outcomes as a
-written table (so the verdicts are computed once and survive lost executors),
+Every job assesses its requests in one distributed pass, stages the outcomes as a
+written table (so the assessments are computed once and survive lost executors),
 writes rejected requests with their reasons to a quarantine table, and writes
 new versions of the affected tables plus the audit entries of every changed
 business row. Nothing is written over the input; each run gets a new folder.
@@ -49,10 +49,10 @@ def write_audit(spark: SparkSession, existing: DataFrame, entries: DataFrame, te
                  .write.mode("append").partitionBy("db_name").parquet(f"{out}/databases/audit_log")))
 
 
-def _stage(spark: SparkSession, judged: DataFrame, out: str) -> DataFrame:
-    """Write the verdicts once and read them back; rejected ones also go to quarantine."""
-    rq.strip_fields(judged).write.mode("errorifexists").parquet(f"{out}/verdicts")
-    staged = rq.with_body(spark.read.parquet(f"{out}/verdicts"))
+def _stage(spark: SparkSession, assessed: DataFrame, out: str) -> DataFrame:
+    """Write the assessments once and read them back; rejected ones also go to quarantine."""
+    rq.strip_fields(assessed).write.mode("errorifexists").parquet(f"{out}/assessments")
+    staged = rq.with_body(spark.read.parquet(f"{out}/assessments"))
     (rq.strip_fields(staged.where(F.col("reason").isNotNull()))
        .write.mode("errorifexists").parquet(f"{out}/rejected_requests"))
     return staged
@@ -60,10 +60,10 @@ def _stage(spark: SparkSession, judged: DataFrame, out: str) -> DataFrame:
 
 def run_kind(spark: SparkSession, root: str, kind: str, tables: tuple[str, ...], out: str | None = None,
              now=None) -> DataFrame:
-    """Judge and apply the requests of one kind, each standing alone."""
+    """Assess and apply the requests of one kind, each standing alone."""
     out = out or fresh_dir(spark, kind)
     stored = stored_tables(spark, root)
-    staged = _stage(spark, mu.judge(read_table(spark, root, "api_requests"), stored, (kind,)), out)
+    staged = _stage(spark, mu.assess(read_table(spark, root, "api_requests"), stored, (kind,)), out)
     applied = mu.apply(staged.where(F.col("reason").isNull()), stored, now)
     frames = {"products": applied.products, "shop_orders": applied.orders,
               "order_items": applied.items, "tenant_users": applied.users}
@@ -122,8 +122,8 @@ def apply_write_requests(spark: SparkSession, root: str, out: str | None = None,
     """Apply all write requests as all-or-nothing transactions and report each request's outcome."""
     out = out or fresh_dir(spark, "apply-writes")
     stored = stored_tables(spark, root)
-    judged = mu.judge_transactions(read_table(spark, root, "api_requests"), stored)
-    staged = _stage(spark, judged, out)
+    assessed = mu.assess_transactions(read_table(spark, root, "api_requests"), stored)
+    staged = _stage(spark, assessed, out)
     applied = mu.apply(staged.where(F.col("reason").isNull()), stored, now)
     audit = read_table(spark, root, "audit_log").select("log_id")
     run_all(*[(lambda n=n, f=f: f.write.mode("errorifexists").parquet(f"{out}/{n}"))
@@ -168,5 +168,5 @@ def capture_changes(spark: SparkSession, root: str, now=None) -> DataFrame:
     stored = stored_tables(spark, root)
     kinds = ("insert_product", "update_product", "delete_product", "insert_order", "update_order",
              "delete_order")
-    judged = mu.judge(read_table(spark, root, "api_requests"), stored, kinds)
-    return mu.apply(judged.where(F.col("reason").isNull()), stored, now).audit
+    assessed = mu.assess(read_table(spark, root, "api_requests"), stored, kinds)
+    return mu.apply(assessed.where(F.col("reason").isNull()), stored, now).audit

@@ -56,8 +56,8 @@ def test_signup_scenarios(spark, sf_small):
                    "proc": "model_not_allowed", "name": "name_taken", "slug": "slug_taken",
                    "again": "slug_taken", "miss": "missing_field", "ent": None, "lose1": None,
                    "lose2": "name_taken", "lose3": None}
-    judged = ops.validate_signups(reqs, tenants, tiers)
-    result, new_tenants, admins = ops.provision(judged, tiers, F.current_timestamp())
+    assessed = ops.validate_signups(reqs, tenants, tiers)
+    result, new_tenants, admins = ops.provision(assessed, tiers, F.current_timestamp())
     ent = result.where("request_id = 'ent'").first()
     assert ent.db_name == "tenant_db_db_x" and ent.schema_name is None and ent.max_users == 9999
     ok = result.where("request_id = 'ok'").first()

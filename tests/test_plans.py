@@ -26,8 +26,8 @@ def test_no_python_in_plan(spark, sf_small, module, name):
 def test_each_applied_change_has_one_audit_entry(spark, sf_mid):
     stored = writes.stored_tables(spark, sf_mid)
     kinds = ("insert_product", "update_product", "delete_product", "insert_order", "update_order", "delete_order")
-    judged = mu.judge(spark.read.parquet(f"{sf_mid}/api_requests.parquet"), stored, kinds).checkpoint()
-    ok = judged.where(F.col("reason").isNull())
+    assessed = mu.assess(spark.read.parquet(f"{sf_mid}/api_requests.parquet"), stored, kinds).checkpoint()
+    ok = assessed.where(F.col("reason").isNull())
     audit = mu.apply(ok, stored).audit
     by = {(r.table_name, r.operation): r["count"] for r in audit.groupBy("table_name", "operation").count().collect()}
     count = lambda kind: ok.where(F.col("kind") == kind).select("row_key", "request_id").count()
@@ -42,6 +42,6 @@ def test_each_applied_change_has_one_audit_entry(spark, sf_mid):
     deleted = ok.where(F.col("kind") == "delete_order").select(F.col("row_key").alias("order_id")).distinct()
     items = stored.items.join(deleted, "order_id", "left_semi").count()
     assert by.get(("order_items", "DELETE"), 0) == items
-    rejected_keys = judged.where(F.col("reason").isNotNull() & (F.col("kind") == "delete_product")).select("row_key")
+    rejected_keys = assessed.where(F.col("reason").isNotNull() & (F.col("kind") == "delete_product")).select("row_key")
     assert audit.join(rejected_keys.withColumnRenamed("row_key", "row_id"), "row_id", "left_semi").where(
         "operation = 'DELETE' AND table_name = 'products'").count() == 0

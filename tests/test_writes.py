@@ -50,8 +50,8 @@ def req(rid, action, body=None, table="products", role="tenant_admin", caller="u
 
 
 def reasons(spark, stored, rows, kinds=None):
-    judged = mu.judge(spark.createDataFrame(rows, REQ), stored, kinds)
-    return {r.request_id: r.reason for r in judged.collect()}
+    assessed = mu.assess(spark.createDataFrame(rows, REQ), stored, kinds)
+    return {r.request_id: r.reason for r in assessed.collect()}
 
 
 def test_product_insert_reasons(spark, stored):
@@ -111,8 +111,8 @@ def test_failed_request_rejects_its_whole_transaction(spark, stored):
         req("alone", "insert_data", '{"name": "Fine", "sku": "F-1"}', txn=2, seq=3),
         req("order", "insert_data", '{"total_amount": 3.5}', table="orders", txn=3, seq=4),
     ]
-    judged = mu.judge_transactions(spark.createDataFrame(rows, REQ), stored)
-    got = {r.request_id: r.reason for r in judged.collect()}
+    assessed = mu.assess_transactions(spark.createDataFrame(rows, REQ), stored)
+    got = {r.request_id: r.reason for r in assessed.collect()}
     assert got == {"good": "transaction", "dup": "unique", "alone": None, "order": None}
 
 
@@ -122,7 +122,7 @@ def test_rejected_transaction_frees_its_unique_key(spark, stored):
         req("bad", "insert_data", '{"name": "B", "price": -1}', txn=1, seq=2),
         req("second", "insert_data", '{"name": "C", "sku": "K"}', txn=2, seq=3),
     ]
-    got = {r.request_id: r.reason for r in mu.judge_transactions(spark.createDataFrame(rows, REQ), stored).collect()}
+    got = {r.request_id: r.reason for r in mu.assess_transactions(spark.createDataFrame(rows, REQ), stored).collect()}
     assert got == {"first": "transaction", "bad": "rule", "second": None}
 
 
@@ -134,8 +134,8 @@ def test_apply_rebuilds_tables_and_audits_each_changed_row(spark, stored):
         req("del", "delete_data", table="orders", row_key="o1", seq=4),
         req("note", "update_data", '{"notes": null, "status": "shipped"}', table="orders", row_key="o2", seq=5),
     ]
-    judged = mu.judge(spark.createDataFrame(rows, REQ), stored)
-    applied = mu.apply(judged.where("reason IS NULL"), stored, NOW)
+    assessed = mu.assess(spark.createDataFrame(rows, REQ), stored)
+    applied = mu.apply(assessed.where("reason IS NULL"), stored, NOW)
     prods = {r.product_id: r for r in applied.products.collect()}
     assert len(prods) == 3
     assert prods["p1"].name == "Mouse 2" and str(prods["p1"].price) == "12.00"
