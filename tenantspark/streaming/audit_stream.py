@@ -84,9 +84,20 @@ def _write_counts(batch: DataFrame, batch_id: int, target: str) -> None:
 
 
 def audit_activity(spark: SparkSession, feed: str, target: str, checkpoint: str,
-                   files_per_batch: int | None = 1, lateness: str = "1 hour") -> None:
-    """Run the hourly counts over everything in the feed now, then stop (resumable)."""
-    counts = hourly_counts(read_feed(spark, feed, files_per_batch), lateness)
+                   files_per_batch: int | None = 1, lateness: str = "1 hour",
+                   state_partitions: int | None = None) -> None:
+    """Run the hourly counts over everything in the feed now, then stop (resumable).
+
+    The state of the watermarked operators is split into ``state_partitions``
+    parts (default: the cluster's parallelism). The stream runs in its own
+    session sharing the cluster, so the caller's settings stay untouched; the
+    number is fixed in the checkpoint when the query first starts.
+    """
+    stream_session = spark.newSession()
+    stream_session.conf.set("spark.sql.session.timeZone", "UTC")
+    stream_session.conf.set("spark.sql.shuffle.partitions",
+                            str(state_partitions or spark.sparkContext.defaultParallelism))
+    counts = hourly_counts(read_feed(stream_session, feed, files_per_batch), lateness)
     query = (counts.writeStream.outputMode("update")
              .foreachBatch(lambda df, bid: _write_counts(df.drop("batch_id"), bid, target))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
