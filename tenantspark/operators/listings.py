@@ -49,7 +49,9 @@ def list_users(users: DataFrame, tenant_id: str) -> DataFrame:
                  .orderBy(F.desc("created_at"), F.asc("user_id")))
 
 
-def _audit_filter(audit: DataFrame, tenant_id, table_name, operation, since, until) -> DataFrame | None:
+def filter_audit(audit: DataFrame, tenant_id, table_name, operation, since, until) -> DataFrame | None:
+    """Audit rows matching the given filters (each optional; times inclusive); None when
+    ``operation`` is not INSERT, UPDATE or DELETE, which refuses the search."""
     if tenant_id is not None:
         audit = audit.where(F.col("tenant_id") == F.lit(tenant_id))
     if table_name:
@@ -93,7 +95,7 @@ def search_audit(audit: DataFrame, tenant_id: str | None = None, table_name: str
                  operation: str | None = None, since=None, until=None, limit: int = 100,
                  offset: int = 0) -> DataFrame:
     """One page of the cross-tenant audit log, newest first; bad operations give no rows."""
-    kept = _audit_filter(audit, tenant_id, table_name, operation, since, until)
+    kept = filter_audit(audit, tenant_id, table_name, operation, since, until)
     return _audit_page(kept, SEARCH_AUDIT_COLUMNS, limit, offset, SEARCH_LIMIT_CAP, audit)
 
 
@@ -103,7 +105,7 @@ def tenant_audit(audit: DataFrame, tenant_id: str, table_name: str | None = None
     """One page of one tenant's audit log; other tenants' rows never appear."""
     if tenant_id is None:
         return audit.select(*TENANT_AUDIT_COLUMNS).limit(0)
-    kept = _audit_filter(audit, tenant_id, table_name, operation, since, until)
+    kept = filter_audit(audit, tenant_id, table_name, operation, since, until)
     return _audit_page(kept, TENANT_AUDIT_COLUMNS, limit, offset, TENANT_SEARCH_LIMIT_CAP, audit)
 
 
