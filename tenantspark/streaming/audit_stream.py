@@ -44,8 +44,14 @@ def _append_new(batch: DataFrame, batch_id: int, target: str) -> None:
     months = [r[0] for r in fresh.select("month").distinct().collect()]
     if not months:
         return
+    low, high = fresh.agg(F.min("log_id"), F.max("log_id")).first()
     try:
-        seen = (spark.read.parquet(target).where(F.col("month").isin(months)).select("log_id"))
+        # Only stored ids that this batch also holds matter: prune to the batch's months
+        # and log id range (ids rise with arrival, so Parquet statistics skip nearly every
+        # row group), then keep the ids the batch names.
+        seen = (spark.read.parquet(target)
+                     .where(F.col("month").isin(months) & F.col("log_id").between(low, high))
+                     .select("log_id").join(fresh.select("log_id"), "log_id", "left_semi"))
         fresh = fresh.join(seen, "log_id", "left_anti")
     except Exception as e:  # the first batch finds no table yet
         if "PATH_NOT_FOUND" not in str(e) and "Path does not exist" not in str(e):
