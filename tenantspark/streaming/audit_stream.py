@@ -6,9 +6,10 @@ log id order and delivered at least once. Both jobs keep their progress in a
 checkpoint folder, so a stopped job resumes where it left off.
 
 Capture is exactly-once by construction: each micro-batch drops repeated log
-ids inside itself and, with an anti-join, every log id already in the months it
-touches (partition pruning keeps that read to those months). A micro-batch
-that is run again after a failure therefore adds nothing twice.
+ids inside itself and, with an anti-join, every log id already stored. The
+stored side is read only for the batch's months (partition pruning) and log id
+range (Parquet statistics, since ids rise with arrival). A micro-batch that is
+run again after a failure therefore adds nothing twice.
 
 Activity counts use a one-hour watermark on ``created_at``: events more than an
 hour behind the newest event seen may be dropped, which bounds the state to the
