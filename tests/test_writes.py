@@ -195,3 +195,12 @@ def test_local_audit_ids_continue_the_existing_local_log(spark, tmp_out):
     routed = spark.read.parquet(tmp_out + "/databases/audit_log").collect()
     assert [(r.row_id, r.log_id) for r in central] == [("r3", 8)]
     assert sorted((r.row_id, r.log_id, r.db_name) for r in routed) == [("r1", 5, "tenant_db_c"), ("r2", 6, "tenant_db_c")]
+
+
+def test_upsert_twice_gives_the_same_table(spark):
+    target = spark.createDataFrame([("free", 5, "desc"), ("pro", 50, "p")], "tier string, max_users int, description string")
+    batch = spark.createDataFrame([("free", 7), ("team", 20)], "tier string, max_users int")
+    once, _ = upsert(target, batch, ["tier"], ["max_users"])
+    twice, _ = upsert(once, batch, ["tier"], ["max_users"])
+    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect())) == [
+        ("free", 7, "desc"), ("pro", 50, "p"), ("team", 20, None)]
