@@ -74,14 +74,13 @@ def lay_out_table(spark: SparkSession, rows: DataFrame, table: str, tenants: Dat
     staged_path = f"{out}/staging/{table}"
     validate_rows(rows, table, tenants, parents).write.mode("errorifexists").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
-    bad = staged.where(F.size("_violations") > 0)
-    (bad.select(F.lit(STORED_TO_API.get(table, table)).alias("table_name"),
-                F.col(PRIMARY_KEYS[table]).alias("row_key"), "tenant_id", "_violations",
-                F.to_json(F.struct(*[c for c in rows.columns])).alias("row"))
-        .write.mode("errorifexists").parquet(f"{out}/quarantine/{table}"))
+    bad = staged.where(F.size("_violations") > 0).select(
+        F.lit(STORED_TO_API.get(table, table)).alias("table_name"), F.col(PRIMARY_KEYS[table]).alias("row_key"),
+        "tenant_id", "_violations", F.to_json(F.struct(*[c for c in rows.columns])).alias("row"))
     good = staged.where(F.size("_violations") == 0)
-    layouts.write_layouts(good, table, out)
-
+    # Quarantine and layouts both read the staged table, so they are written side by side.
+    run_all(lambda: bad.write.mode("errorifexists").parquet(f"{out}/quarantine/{table}"),
+            lambda: layouts.write_layouts(good, table, out))
 
 
 def load_layouts(spark: SparkSession, tables: dict[str, DataFrame], tenants: DataFrame,
