@@ -50,12 +50,15 @@ def write_audit(spark: SparkSession, existing: DataFrame, entries: DataFrame, te
 
 
 def _stage(spark: SparkSession, assessed: DataFrame, out: str) -> DataFrame:
-    """Write the assessments once and read them back; rejected ones also go to quarantine."""
+    """Write the assessments once and read them back (with parsed bodies)."""
     rq.strip_fields(assessed).write.mode("errorifexists").parquet(f"{out}/assessments")
-    staged = rq.with_body(spark.read.parquet(f"{out}/assessments"))
-    (rq.strip_fields(staged.where(F.col("reason").isNotNull()))
-       .write.mode("errorifexists").parquet(f"{out}/rejected_requests"))
-    return staged
+    return rq.with_body(spark.read.parquet(f"{out}/assessments"))
+
+
+def _quarantine(staged: DataFrame, out: str):
+    """A writer of the rejected requests with their reasons, to run beside the table writes."""
+    rejected = rq.strip_fields(staged.where(F.col("reason").isNotNull()))
+    return lambda: rejected.write.mode("errorifexists").parquet(f"{out}/rejected_requests")
 
 
 def run_kind(spark: SparkSession, root: str, kind: str, tables: tuple[str, ...], out: str | None = None,
@@ -69,7 +72,7 @@ def run_kind(spark: SparkSession, root: str, kind: str, tables: tuple[str, ...],
               "order_items": applied.items, "tenant_users": applied.users}
     audit = read_table(spark, root, "audit_log").select("log_id")
     run_all(*[(lambda t=t: frames[t].write.mode("errorifexists").parquet(f"{out}/{t}")) for t in tables],
-            lambda: write_audit(spark, audit, applied.audit, stored.tenants, out))
+            lambda: write_audit(spark, audit, applied.audit, stored.tenants, out), _quarantine(staged, out))
     return mu.outcomes(staged)
 
 
@@ -129,7 +132,7 @@ def apply_write_requests(spark: SparkSession, root: str, out: str | None = None,
     run_all(*[(lambda n=n, f=f: f.write.mode("errorifexists").parquet(f"{out}/{n}"))
               for n, f in (("products", applied.products), ("shop_orders", applied.orders),
                            ("order_items", applied.items), ("tenant_users", applied.users))],
-            lambda: write_audit(spark, audit, applied.audit, stored.tenants, out))
+            lambda: write_audit(spark, audit, applied.audit, stored.tenants, out), _quarantine(staged, out))
     return staged.select("request_id", "txn_id",
                          F.when(F.col("reason").isNull(), "applied").otherwise("rejected").alias("outcome"),
                          "reason")

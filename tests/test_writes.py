@@ -204,3 +204,14 @@ def test_upsert_twice_gives_the_same_table(spark):
     twice, _ = upsert(once, batch, ["tier"], ["max_users"])
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect())) == [
         ("free", 7, "desc"), ("pro", 50, "p"), ("team", 20, None)]
+
+
+def test_apply_job_writes_versions_and_quarantine(spark, sf_small, tmp_out):
+    from tenantspark.plans import writes
+    out = tmp_out + "/apply"
+    outcomes = writes.apply_write_requests(spark, sf_small, out=out)
+    rejected = outcomes.where("outcome = 'rejected'").count()
+    assert spark.read.parquet(out + "/rejected_requests").count() == rejected
+    for table in ("products", "shop_orders", "order_items", "tenant_users", "audit_log"):
+        spark.read.parquet(f"{out}/{table}").count()
+    assert outcomes.select("request_id").distinct().count() == outcomes.count()
