@@ -75,3 +75,16 @@ def test_invoice_lines_match_python(spark, sf_small):
             want[(r.invoice_id, i)] = (e.get("sku"), e.get("qty"),
                                        Decimal(str(price)).quantize(Decimal("0.01")) if price is not None else None)
     assert got == want
+
+
+def test_storage_names_flag_cross_layout_collisions(spark):
+    from tenantspark.operators.columns import storage_names
+    from tenantspark.sources.tables import SCHEMAS
+    t0 = dt.datetime(2026, 1, 1)
+    row = lambda tid, slug, model: (tid, tid, slug, "enterprise", model, "active", None, None, 9, None, t0, t0, None, "{}")
+    tenants = spark.createDataFrame([row("b", "db-x", "schema_per_tenant"), row("c", "x", "db_per_tenant"),
+                                     row("a", "x-1", "shared_schema"), row("d", "y-z", "schema_per_tenant")],
+                                    SCHEMAS["tenants"])
+    got = {r.tenant_id: (r.schema_name, r.db_name, r.collides) for r in storage_names(tenants).collect()}
+    assert got == {"b": ("tenant_db_x", None, True), "c": (None, "tenant_db_x", True),
+                   "a": (None, None, False), "d": ("tenant_y_z", None, False)}
