@@ -88,3 +88,13 @@ def test_storage_names_flag_cross_layout_collisions(spark):
     got = {r.tenant_id: (r.schema_name, r.db_name, r.collides) for r in storage_names(tenants).collect()}
     assert got == {"b": ("tenant_db_x", None, True), "c": (None, "tenant_db_x", True),
                    "a": (None, None, False), "d": ("tenant_y_z", None, False)}
+
+
+def test_slugify_non_ascii_and_cut(spark):
+    from pyspark.sql import functions as F
+    from tenantspark.functions.text import is_valid_slug, slugify
+    names = ["Café Zürich GmbH", "  --Acme--  ", "a" * 47 + " b", "ÅÄÖ", "Smørrebrød & Co"]
+    df = spark.createDataFrame([(n,) for n in names], "name string")
+    got = [(r.s, r.v) for r in df.select(slugify("name").alias("s")).select("s", is_valid_slug("s").alias("v")).collect()]
+    assert got == [("caf-z-rich-gmbh", True), ("acme", True), ("a" * 47 + "-", False), ("", False),
+                   ("sm-rrebr-d-co", True)]
