@@ -40,3 +40,19 @@ def test_hourly_activity_has_72_rows(spark, sf_small):
 
 def test_platform_kpis_is_one_row(spark, sf_small):
     assert reports.platform_kpis(spark, sf_small).count() == 1
+
+
+def test_hourly_buckets_hang_from_now(spark):
+    import datetime as dt
+    from tenantspark.operators import reports as ops
+    from tenantspark.sources.tables import SCHEMAS
+    now = dt.datetime(2027, 1, 1, 0, 30, tzinfo=dt.timezone.utc)
+    ev = lambda i, ts, op="INSERT": (i, "t", None, "products", "public", op, "r", None, "{}", "app_api", None, ts)
+    rows = [ev(1, now), ev(2, now - dt.timedelta(minutes=59)), ev(3, now - dt.timedelta(hours=1)),
+            ev(4, now - dt.timedelta(hours=23, minutes=59)), ev(5, now - dt.timedelta(hours=24)),
+            ev(6, now + dt.timedelta(minutes=1)), ev(1, now)]  # log id 1 delivered twice
+    audit = spark.createDataFrame(rows, SCHEMAS["audit_log"])
+    got = {(r.bucket, r.operation): r.n for r in ops.audit_hourly_activity(audit, now).collect()}
+    assert len(got) == 72
+    assert got[(23, "INSERT")] == 2 and got[(22, "INSERT")] == 1 and got[(0, "INSERT")] == 1
+    assert sum(got.values()) == 4
