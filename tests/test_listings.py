@@ -21,3 +21,22 @@ CASES = [(listings, n) for n in (
 def test_matches_sql(spark, sf_mid, module, name):
     df = getattr(module, name)(spark, sf_mid)
     assert_same(df, sf_mid, getattr(module, name.upper() + "_SQL"), ordered=name in ORDERED)
+
+
+def test_account_eligibility_first_failure(spark):
+    import datetime as dt
+    from tenantspark.operators.joins import account_eligibility
+    from tenantspark.sources.tables import SCHEMAS
+    t0 = dt.datetime(2026, 1, 1)
+    tenant = lambda tid, status: (tid, tid, tid, "pro", "shared_schema", status, None, None, 5, None, t0, t0, None, "{}")
+    tenants = spark.createDataFrame([tenant("t1", "active"), tenant("t2", "suspended")], SCHEMAS["tenants"])
+    user = lambda uid, tid, email, active: (uid, tid, email, "h", "tenant_user", active, None, t0, t0, "{}")
+    users = spark.createDataFrame([user("u1", "t1", "a@x.io", True), user("u2", "t2", "a@x.io", True),
+                                   user("u3", "t1", "off@x.io", False), user("u4", "t1", "Case@x.io", True)],
+                                  SCHEMAS["tenant_users"])
+    # made-up login attempts
+    logins = spark.createDataFrame([("r1", "a@x.io"), ("r2", "off@x.io"), ("r3", "case@x.io"), ("r4", " a@x.io"),
+                                    ("r5", None)], "request_id string, email string")
+    got = {(r.request_id, r.user_id): r.result for r in account_eligibility(logins, users, tenants).collect()}
+    assert got == {("r1", "u1"): "eligible", ("r1", "u2"): "tenant_inactive", ("r2", "u3"): "disabled",
+                   ("r3", None): "unknown_email", ("r4", None): "unknown_email", ("r5", None): "unknown_email"}
