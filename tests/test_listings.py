@@ -40,3 +40,27 @@ def test_account_eligibility_first_failure(spark):
     got = {(r.request_id, r.user_id): r.result for r in account_eligibility(logins, users, tenants).collect()}
     assert got == {("r1", "u1"): "eligible", ("r1", "u2"): "tenant_inactive", ("r2", "u3"): "disabled",
                    ("r3", None): "unknown_email", ("r4", None): "unknown_email", ("r5", None): "unknown_email"}
+
+
+def test_authorization_matrix(spark):
+    import datetime as dt
+    from tenantspark.operators.joins import authorize_requests
+    from tenantspark.sources.tables import SCHEMAS
+    t0 = dt.datetime(2026, 1, 1)
+    tenant = lambda tid, status: (tid, tid, tid, "pro", "shared_schema", status, None, None, 5, None, t0, t0, None, "{}")
+    tenants = spark.createDataFrame([tenant("t1", "active"), tenant("t2", "suspended")], SCHEMAS["tenants"])
+    req = lambda rid, action, role, own, target: (rid, None, action, "u", own, role, target, None, None, None, None,
+                                                  None, None)
+    rows = [req("a", "read_data", "superadmin", "sys", "t2"), req("b", "read_data", "tenant_readonly", "t1", "t1"),
+            req("c", "read_users", "tenant_user", "t1", "t2"), req("d", "insert_data", "tenant_user", "t1", "t1"),
+            req("e", "insert_data", "tenant_readonly", "t1", "t1"), req("f", "insert_data", "superadmin", "t1", "t1"),
+            req("g", "update_data", "tenant_admin", "t2", "t2"), req("h", "create_user", "tenant_user", "t1", "t1"),
+            req("i", "create_user", "tenant_admin", "t1", "t1"), req("j", "list_tenants", "tenant_admin", "t1", None),
+            req("k", "platform_audit", "superadmin", None, None), req("l", "login", None, None, None),
+            req("m", "read_data", None, "t1", "t1"), req("n", "delete_user", "tenant_admin", "t1", "t2")]
+    got = {r.request_id: (r.allowed, r.reason)
+           for r in authorize_requests(spark.createDataFrame(rows, SCHEMAS["api_requests"]), tenants).collect()}
+    assert got == {"a": (True, None), "b": (True, None), "c": (False, "tenant"), "d": (True, None),
+                   "e": (False, "role"), "f": (False, "role"), "g": (False, "tenant_inactive"),
+                   "h": (False, "role"), "i": (True, None), "j": (False, "role"), "k": (True, None),
+                   "l": (True, None), "m": (False, "role"), "n": (False, "tenant")}
