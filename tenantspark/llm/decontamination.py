@@ -15,28 +15,33 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantspark.llm.tables import small, stored
+from tenantspark.llm.tables import small, stored, texts_of
 from tenantspark.llm.words import WordHasher
 
 #: Every ASCII character but letters and digits ends a word.
 SEPARATORS = bytes(c for c in range(128) if not chr(c).isalnum())
 #: Items searched in one pass over the corpus; more items take more passes.
 ITEMS_TOGETHER = 2000
-DIMENSIONS = 192
+DIMENSIONS = 256
 OVERSAMPLING = 8
 #: Documents whose passages, with the items, fit the latent space.
 FITTED_DOCUMENTS = 2000
 PASSAGE_WORDS = 64
 #: Least cosine of a candidate, and least share of an item's words in common order.
-COSINE = 0.35
+COSINE = 0.4
 COVERED = 0.7
 #: The share that is enough where the item's answer stands in the passage too.
 COVERED_WITH_ANSWER = 0.5
-#: A passage with less than this share of an item's TF-IDF length cannot hold it.
-LEAST_LENGTH = 0.5
+#: Least length of a passage along an item, as a share of the item's own.
+PROJECTED = 0.6
+#: Words whose vectors are held at a time.
+WORDS_TOGETHER = 16_384
+#: Words in fewer than this share of documents are rare; passages without enough of an item's cannot cover it.
+RARE_SHARE = 0.02
 
 
 def word_hashes(texts: pa.Array, hasher: WordHasher) -> Iterator[np.ndarray]:
@@ -135,6 +140,11 @@ class Item:
     masks: dict[int, int]
     answer: np.ndarray
 
+    def rare_needed(self, rare: np.ndarray) -> int:
+        """Rare words that a passage has at least if it covers enough of the item."""
+        missed = (1 - (COVERED_WITH_ANSWER if len(self.answer) else COVERED)) * len(self.ids)
+        return max(0, int(rare[self.ids].sum()) - int(missed + 1e-9))
+
 
 def _masks(ids: np.ndarray) -> dict[int, int]:
     out: dict[int, int] = {}
@@ -143,43 +153,85 @@ def _masks(ids: np.ndarray) -> dict[int, int]:
     return out
 
 
-def _search(space, items: list[Item]):
-    """Rows (doc_id, item_id, cosine, covered, first_word) for passages that hold an item."""
-    scales: dict[int, list[Item]] = {}
+@dataclass
+class Level:
+    """Items of about one length; passages of one and a half times that length are held against them."""
+    words: int
+    items: list[Item]
+    vectors: np.ndarray
+    projections: np.ndarray
+    lengths: np.ndarray
+    rare: int
+
+
+def _levels(items: list[Item], latent: np.ndarray, rare: np.ndarray) -> list[Level]:
+    groups: dict[tuple[int, int], list[Item]] = {}
     for item in items:
-        scales.setdefault(1 << (len(item.ids) - 1).bit_length(), []).append(item)
+        size = 1 << (len(item.ids) - 1).bit_length()
+        groups.setdefault((size, item.rare_needed(rare).bit_length()), []).append(item)
+    levels = []
+    for (words, _), group in groups.items():
+        vectors = np.array([latent[i.ids].sum(axis=0) for i in group])
+        lengths = np.linalg.norm(vectors, axis=1)
+        vectors /= np.maximum(lengths, 1e-9)[:, None]
+        levels.append(Level(words, group, vectors, latent @ vectors.T, lengths, min(i.rare_needed(rare) for i in group)))
+    return levels
+
+
+def _sums(values: np.ndarray, ids: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Per passage the sum of its words' rows of ``values``, a bounded number of words at a time."""
+    found = [np.zeros((0, values.shape[1]), dtype=values.dtype)]
+    together = max(1, WORDS_TOGETHER // int((end - begin).max(initial=1)))
+    for first in range(0, len(begin), together):
+        words = end[first:first + together] - begin[first:first + together]
+        offsets = np.cumsum(words) - words
+        places = np.arange(words.sum()) + np.repeat(begin[first:first + together] - offsets, words)
+        found.append(np.add.reduceat(values[ids[places]], offsets, axis=0))
+    return np.concatenate(found)
+
+
+def _hits(ids: np.ndarray, bounds: np.ndarray, rare: np.ndarray, latent: np.ndarray,
+          level: Level) -> Iterator[tuple[int, int, float, float, int]]:
+    """Text, item, cosine, covered share and first word for passages that hold an item of the level.
+
+    Text ``i`` has the words ``ids[bounds[i]:bounds[i + 1]]``; ``rare`` counts the rare words before each.
+    """
+    step = max(level.words // 2, 1)
+    words = np.diff(bounds)
+    passages = np.where(words > 0, 1 - (-np.maximum(words - level.words, 0) // step), 0)
+    text = np.repeat(np.arange(len(words)), passages)
+    starts = bounds[text] + step * (np.arange(len(text)) - np.repeat(np.cumsum(passages) - passages, passages))
+    ends = np.minimum(starts + level.words + step, bounds[text + 1])
+    enough = rare[ends] - rare[starts] >= level.rare
+    starts, ends = starts[enough], ends[enough]
+    along = _sums(level.projections, ids, starts, ends)
+    near, items = np.nonzero(along >= PROJECTED * level.lengths)
+    passages, which = np.unique(near, return_inverse=True)
+    lengths = np.linalg.norm(_sums(latent, ids, starts[passages], ends[passages]), axis=1)
+    cosines = along[near, items] / np.maximum(lengths, 1e-9)[which]
+    for at, of, cosine in zip(*(x[cosines >= COSINE].tolist() for x in (near, items, cosines)), strict=True):
+        item, part = level.items[of], ids[starts[at]:ends[at]]
+        covered = common_subsequence(item.masks, part.tolist(), len(item.ids)) / len(item.ids)
+        if covered >= COVERED or (covered >= COVERED_WITH_ANSWER and len(item.answer)
+                                  and np.isin(item.answer, part).all()):
+            row = int(np.searchsorted(bounds, starts[at], side="right")) - 1
+            yield row, item.item_id, cosine, covered, int(starts[at] - bounds[row])
+
+
+def _search(space: Broadcast, items: list[Item]):
+    """Rows (doc_id, item_id, cosine, covered, first_word) for passages that hold an item."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, own = WordHasher(SEPARATORS), space.value
         latent = np.vstack((own.places * own.weights[:-1, None], np.zeros((1, own.places.shape[1])))).astype(np.float32)
-        squares = own.weights**2
-        levels = []
-        for words, group in scales.items():
-            vectors = np.array([latent[i.ids].sum(axis=0) for i in group])
-            vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-            least = LEAST_LENGTH * min(squares[i.ids].sum() for i in group)
-            levels.append((words, max(words // 4, 1), group, vectors, least))
+        rare = own.weights > -np.log(RARE_SHARE)
+        levels = _levels(items, latent, rare)
         for batch in batches:
-            found = []
-            for row, hashes in enumerate(word_hashes(batch.column("text"), hasher)):
-                ids = own.ids(hashes)
-                sums = np.concatenate(([0.0], np.cumsum(squares[ids])))
-                for words, step, group, vectors, least in levels:
-                    if sums[-1] < least:
-                        continue
-                    starts = np.arange(0, max(len(ids) - words, 0) + step, step)
-                    ends = np.minimum(starts + words + step, len(ids))
-                    heavy = np.flatnonzero(sums[ends] - sums[np.minimum(starts, len(ids))] >= least)
-                    for window in heavy:
-                        part = ids[starts[window]:ends[window]]
-                        vector = latent[part].sum(axis=0)
-                        cosines = vectors @ vector / max(float(np.linalg.norm(vector)), 1e-9)
-                        for at in np.flatnonzero(cosines >= COSINE):
-                            item = group[at]
-                            covered = common_subsequence(item.masks, part.tolist(), len(item.ids)) / len(item.ids)
-                            if covered >= COVERED or (covered >= COVERED_WITH_ANSWER and len(item.answer)
-                                                      and np.isin(item.answer, part).all()):
-                                found.append((row, item.item_id, float(cosines[at]), covered, int(starts[window])))
+            texts = [own.ids(hashes) for hashes in word_hashes(batch.column("text"), hasher)]
+            bounds = np.concatenate(([0], np.cumsum([len(t) for t in texts], dtype=np.int64)))
+            ids = np.concatenate(texts) if texts else np.zeros(0, dtype=np.int64)
+            counted = np.concatenate(([0], np.cumsum(rare[ids])))
+            found = [hit for level in levels for hit in _hits(ids, bounds, counted, latent, level)]
             if found:
                 rows, item_ids, cosines, covered, first = zip(*found, strict=True)
                 yield pa.RecordBatch.from_arrays(
@@ -198,7 +250,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     or an item_id are searched each and reported once. Other columns are not read.
     """
     spark = documents.sparkSession
-    texts = documents.select("doc_id", "text")
+    texts = texts_of(documents, "doc_id", "text")
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None).cast("string")
     items = benchmark.where("item_id is not null and text is not null").select("item_id", "text", answer.alias("answer"))
     blocks = 1 + items.count() // ITEMS_TOGETHER

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantspark.llm.components import connected
-from tenantspark.llm.tables import small, stored
+from tenantspark.llm.tables import small, stored, texts_of
 from tenantspark.llm.words import WordHasher, mix, shingle_hashes
 
 #: Shingles counted together when frequent ones are looked for.
@@ -227,7 +227,7 @@ def similar_documents(documents: DataFrame, words: int = 4, percent: int = 85) -
     Texts link when 100 * intersection >= percent * union. Other columns are not read.
     """
     spark = documents.sparkSession
-    texts = documents.select("doc_id", "text")
+    texts = texts_of(documents, "doc_id", "text")
     described = stored(texts.mapInArrow(
         _describe(words), "doc_id long, node long, n long, shingle long, documents long"), "shingle-sets")
     rows = described.where("node is not null").select("doc_id", "node", "n")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tenantspark.llm.tables import stored
+from tenantspark.llm.tables import stored, texts_of
 
 DIMENSIONS = 1024
 #: Labelled texts that a language's profile is learned from, picked by a hash of their id.
@@ -65,7 +65,7 @@ def learn_profiles(labelled: DataFrame, most_texts: int = TRAINING_TEXTS) -> dic
 
     Rows with a null text or lang are not used.
     """
-    usable = labelled.where("text is not null and lang is not null")
+    usable = texts_of(labelled, "doc_id", "text", "lang").where("text is not null and lang is not null")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"))
     chosen = (usable.select("doc_id", "lang").withColumn("_rank", F.row_number().over(order))
               .where(F.col("_rank") <= most_texts).select(F.col("doc_id").alias("_id")))

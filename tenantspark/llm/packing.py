@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantspark.llm.tables import number_within, stored
+from tenantspark.llm.tables import number_within, stored, texts_of
 from tenantspark.llm.tokens import encoder, read_definition
 
 SEQUENCE_TOKENS = 2048
@@ -189,7 +189,7 @@ def cut_pieces(documents: DataFrame, tokenizer_file: str | None = None, capacity
                  pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), pa.array(sums, pa.int64())],
                 names=["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return documents.select("doc_id", "text").mapInArrow(
+    return texts_of(documents, "doc_id", "text").mapInArrow(
         cut, f"doc_id {id_type.simpleString()}, piece int, start long, length long, ids_crc32 long")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -10,6 +10,8 @@ from tenantspark.session import fresh_dir
 
 #: Rows that one numbering bucket holds on average.
 BUCKET_ROWS = 100_000
+#: Rows of a text column that a Python task gets at a time.
+TEXT_ROWS = 500
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -23,6 +25,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def texts_of(documents: DataFrame, *columns: str | Column) -> DataFrame:
+    """The given columns, handed to Python tasks ``TEXT_ROWS`` rows at a time, as texts may be long."""
+    documents.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXT_ROWS))
+    return documents.select(*columns)
+
+
 def small(df: DataFrame, most_rows: int) -> DataFrame:
     """``df`` marked for broadcast if it has at most ``most_rows`` rows; beyond that it is shuffled."""
     return F.broadcast(df) if df.count() <= most_rows else df

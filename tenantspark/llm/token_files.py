@@ -21,7 +21,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantspark.llm.tables import stored
+from tenantspark.llm.tables import stored, texts_of
 from tenantspark.llm.tokens import encoder, read_definition
 from tenantspark.session import fresh_dir
 
@@ -133,7 +133,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str | N
             yield pa.RecordBatch.from_pydict({"path": [f"{folder}/{name}"], "first_id": [doc_ids[0]],
                                               "last_id": [doc_ids[-1]], "n_tokens": [sum(map(len, ids))]})
 
-    ranged = (documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    ranged = (texts_of(documents, F.col("doc_id").cast("long").alias("doc_id"), F.col("text"))
               .repartitionByRange(int(files), "doc_id").sortWithinPartitions("doc_id"))
     written = stored(ranged.mapInArrow(write, "path string, first_id long, last_id long, n_tokens long"), "token-files")
     manifest = written.orderBy("first_id", "last_id").toPandas()  # one row per file
