@@ -29,7 +29,7 @@ ITEMS_TOGETHER = 2000
 DIMENSIONS = 256
 OVERSAMPLING = 8
 #: Documents whose passages, with the items, fit the latent space.
-FITTED_DOCUMENTS = 2000
+FITTED_DOCUMENTS = 500
 PASSAGE_WORDS = 64
 #: Least cosine of a candidate, and least share of an item's words in common order.
 COSINE = 0.4

@@ -66,7 +66,7 @@ def read_block(data: bytes, at: int) -> np.ndarray:
     least = int.from_bytes(data[at:at + 4], "little")
     width, count = data[at + 4], int.from_bytes(data[at + 5:at + 7], "little")
     at += 7
-    planes = np.frombuffer(data, np.uint8, width * BLOCK // 8, at).reshape(width, -1)
+    planes = np.frombuffer(data, np.uint8, width * BLOCK // 8, at).reshape(width, BLOCK // 8)
     offsets = np.zeros(BLOCK, dtype="<u4")
     for bit in range(width):
         offsets |= np.unpackbits(planes[bit]).astype("<u4") << np.uint32(bit)
