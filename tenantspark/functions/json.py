@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import re
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +32,9 @@ def key_path(key: str) -> str:
 
 def json_field(doc: Column | str, key: str) -> Column:
     """``doc ->> key``: a top-level value as text (strings unquoted), null when absent or malformed."""
-    return F.get_json_object(_col(doc), key_path(key))
+    # Inside brackets, text after the document makes it malformed too.
+    whole = F.try_parse_json(F.concat(F.lit("["), _col(doc), F.lit("]"))).isNotNull()
+    return F.when(whole, F.get_json_object(_col(doc), key_path(key)))
 
 
 def _element_test(pattern):
@@ -63,7 +66,10 @@ def _contains(v: Column, pattern) -> Column:
     if isinstance(pattern, bool):
         return (kind == "BOOLEAN") & (F.try_variant_get(v, "$", "boolean") == F.lit(pattern))
     if isinstance(pattern, (int, float)):
-        return kind.rlike(_NUMERIC) & (F.try_variant_get(v, "$", "double") == F.lit(float(pattern)))
+        same = F.try_variant_get(v, "$", "double") == F.lit(float(pattern))
+        if isinstance(pattern, int) and abs(pattern) < 10**29:  # doubles do not tell large integers apart
+            same = same & (F.try_variant_get(v, "$", "decimal(38,9)") == F.lit(Decimal(pattern)))
+        return kind.rlike(_NUMERIC) & same
     return (kind == "STRING") & (F.try_variant_get(v, "$", "string") == F.lit(str(pattern)))
 
 

@@ -342,8 +342,9 @@ def assess_transactions(api_requests: DataFrame, stored: Stored) -> DataFrame:
     rejected only once the holder's transaction is certain to apply (it has no
     failing request of its own), because a rejected holder frees the key. Each
     round is one distributed job and rejects at least the earliest losing
-    transaction, so the rounds end; transactions are contiguous runs of seq, so
-    the result equals applying them one after another.
+    transaction, so the rounds end. Where transactions are contiguous runs of seq,
+    the result equals applying them one after another; where they interleave and
+    wait for each other's keys, the transaction of the earliest losing request is rejected.
     """
     spark = api_requests.sparkSession
     assessed = intrinsic(classify(rq.writes(api_requests)), stored).checkpoint(eager=True)
@@ -354,12 +355,14 @@ def assess_transactions(api_requests: DataFrame, stored: Stored) -> DataFrame:
         live = assessed.join(rejected, "_txn", "left_anti").where(F.col("_uk").isNotNull())
         holders = _first_holders(live)
         losers = (live.join(holders, UNIQUE_KEY).where(_order() > F.col("_firstreq"))
-                      .select("request_id", "_txn", "_wtxn").checkpoint(eager=True))
+                      .select("request_id", "_txn", "_wtxn", _order().alias("_at")).checkpoint(eager=True))
         if losers.isEmpty():
             break
         losing_txns = losers.select(F.col("_txn").alias("_wtxn")).distinct()
         certain = losers.join(losing_txns, "_wtxn", "left_anti").unionByName(
             losers.where(F.col("_wtxn") == F.col("_txn")))
+        if certain.isEmpty():  # transactions that each hold a key another wants: the earliest loser gives way
+            certain = losers.orderBy("_at", "request_id").limit(1)
         lost = lost.unionByName(certain.select("request_id", "_txn")).distinct().checkpoint(eager=True)
         rejected = rejected.unionByName(certain.select("_txn")).distinct().checkpoint(eager=True)
     out = (assessed.drop("_uk", "_uv")

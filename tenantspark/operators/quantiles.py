@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tenantspark.session import checkpoint_root
+
 
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -27,10 +29,12 @@ def _distribution(values: DataFrame, keys: Sequence[str], value: str) -> tuple[D
     it covers in the group's ascending order (0-based; repeats share an interval), and the
     size ``n`` of each group, taken from the per-partition totals rather than a second pass."""
     keys = list(keys)
+    checkpoint_root(values.sparkSession)
+    # Checkpointed: the totals and the intervals must see the same partitions.
     counted = values.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(
         F.count(F.lit(1)).alias("_c"))
     ranged = (counted.repartitionByRange(_partitions(values), *[F.col(k) for k in keys], F.col(value))
-                     .withColumn("_pid", F.spark_partition_id()))
+                     .withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True))
     local = ranged.withColumn("_cum", F.sum("_c").over(
         Window.partitionBy("_pid", *keys).orderBy(value)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow)))

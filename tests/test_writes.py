@@ -126,6 +126,15 @@ def test_rejected_transaction_frees_its_unique_key(spark, stored):
     assert got == {"first": "transaction", "bad": "rule", "second": None}
 
 
+def test_interleaved_transactions_that_wait_for_each_other_end(spark, stored):
+    def insert(rid, sku, txn, seq):
+        return req(rid, "insert_data", '{"name": "X", "price": 1, "sku": "%s"}' % sku, txn=txn, seq=seq)
+
+    rows = [insert("r1", "A", 1, 1), insert("r2", "B", 2, 2), insert("r3", "A", 2, 3), insert("r4", "B", 1, 4)]
+    got = {r.request_id: r.reason for r in mu.assess_transactions(spark.createDataFrame(rows, REQ), stored).collect()}
+    assert got == {"r1": None, "r2": "transaction", "r3": "unique", "r4": None}
+
+
 def test_apply_rebuilds_tables_and_audits_each_changed_row(spark, stored):
     rows = [
         req("ins", "insert_data", '{"name": "Lamp", "price": 12.5}', seq=1),
