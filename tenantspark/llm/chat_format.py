@@ -79,11 +79,11 @@ def format_conversations(conversations: DataFrame, trained_role: str = "assistan
 
 def read_back(formatted: DataFrame) -> DataFrame:
     """Digests of the turns and of the trained texts, read from the formatted transcripts."""
-    turns = F.array_join(F.transform(parse_turns(F.col("formatted")), lambda t: F.concat(
-        t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     trained = F.array_join(F.transform("loss", lambda s: unescape(
         F.substring("formatted", s["start"] + 1, s["length"]))), "")
-    return formatted.select(
-        "conv_id", "n_turns", F.sha2(turns, 256).alias("turns_sha256"), trained.alias("trained"), "formatted").select(
-        "conv_id", "n_turns", "turns_sha256", F.char_length("trained").cast("long").alias("loss_chars"),
-        F.sha2("trained", 256).alias("loss_sha256"), F.char_length("formatted").cast("long").alias("formatted_chars"))
+    parsed = formatted.select("conv_id", "formatted", parse_turns(F.col("formatted")).alias("turns"), trained.alias("trained"))
+    turns = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return parsed.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(turns, 256).alias("turns_sha256"),
+        F.char_length("trained").cast("long").alias("loss_chars"), F.sha2("trained", 256).alias("loss_sha256"),
+        F.char_length("formatted").cast("long").alias("formatted_chars"))
