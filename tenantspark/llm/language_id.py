@@ -15,12 +15,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from tenantspark.llm.tables import stored, texts_of
+from tenantspark.llm.tables import texts_of
 
 DIMENSIONS = 1024
-#: Labelled texts that a language's profile is learned from, picked by a hash of their id.
+#: Labelled texts that a language's profile is learned from on average, picked by a hash of their id.
 TRAINING_TEXTS = 1500
 UNKNOWN = "und"
 #: Letter slots: 0 is a gap between words, 1-26 are a-z, other letters share the rest.
@@ -60,16 +59,15 @@ def text_vector(text: str | None) -> np.ndarray | None:
     return total / length if length else total
 
 
-def learn_profiles(labelled: DataFrame, most_texts: int = TRAINING_TEXTS) -> dict[str, np.ndarray]:
-    """A unit profile for each lang of ``labelled`` (doc_id, text, lang), from at most ``most_texts`` texts each.
+def learn_profiles(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> dict[str, np.ndarray]:
+    """A unit profile for each lang of ``labelled`` (doc_id, text, lang), from about ``texts`` texts each.
 
     Rows with a null text or lang are not used.
     """
     usable = texts_of(labelled, "doc_id", "text", "lang").where("text is not null and lang is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"))
-    chosen = (usable.select("doc_id", "lang").withColumn("_rank", F.row_number().over(order))
-              .where(F.col("_rank") <= most_texts).select(F.col("doc_id").alias("_id")))
-    sample = usable.join(F.broadcast(stored(chosen, "language-sample")), F.col("doc_id") == F.col("_id"))
+    counts = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("_texts"))  # one row per language
+    share = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
+    sample = usable.join(F.broadcast(counts), "lang").where(share * F.col("_texts") < texts)
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
