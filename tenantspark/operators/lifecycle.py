@@ -51,7 +51,7 @@ def validate_signups(requests: DataFrame, tenants: DataFrame, tiers: DataFrame)
     reqs = requests.dropDuplicates(["request_id"])
     assessed = static_signup_reason(reqs, tenants, tiers).checkpoint(eager=True)
     spark = requests.sparkSession
-    lost = spark.createDataFrame([], "request_id string, _lost string")
+    lost = spark.createDataFrame([], "request_id string")
     while True:
         live = assessed.where(F.col("reason").isNull()).join(lost, "request_id", "left_anti")
         first_name = live.groupBy("name").agg(F.min(_arrival()).alias("_fn"))
@@ -60,17 +60,19 @@ def validate_signups(requests: DataFrame, tenants: DataFrame, tiers: DataFrame)
         certain = marked.where((F.col("_fn") == _arrival()) & (F.col("_fs") == _arrival()))
         cn = certain.select("name", F.col("received_at").alias("_cn_at"), F.col("request_id").alias("_cn_id"))
         cs = certain.select("slug", F.col("received_at").alias("_cs_at"), F.col("request_id").alias("_cs_id"))
-        behind_name = (marked.join(cn, "name").where(F.struct("_cn_at", "_cn_id") < _arrival())
-                             .select("request_id", F.lit("name_taken").alias("_lost")))
-        behind_slug = (marked.join(cs, "slug").where(F.struct("_cs_at", "_cs_id") < _arrival())
-                             .select("request_id", F.lit("slug_taken").alias("_lost")))
-        losers = (behind_name.unionByName(behind_slug).groupBy("request_id")
-                             .agg(F.min("_lost").alias("_lost")).checkpoint(eager=True))
+        behind_name = marked.join(cn, "name").where(F.struct("_cn_at", "_cn_id") < _arrival()).select("request_id")
+        behind_slug = marked.join(cs, "slug").where(F.struct("_cs_at", "_cs_id") < _arrival()).select("request_id")
+        losers = behind_name.unionByName(behind_slug).distinct().checkpoint(eager=True)
         if losers.isEmpty():
             break
         lost = lost.unionByName(losers).checkpoint(eager=True)
-    out = assessed.join(lost, "request_id", "left")
-    return out.withColumn("reason", F.coalesce("reason", "_lost")).drop("_lost")
+    # Which key was taken is read off the final holders: a name can go to a request that was still open
+    # when another one had already lost its slug.
+    holders = (assessed.where(F.col("reason").isNull()).join(lost, "request_id", "left_anti")
+                       .select("name", _arrival().alias("_holder")))
+    out = assessed.join(lost.withColumn("_lost", F.lit(True)), "request_id", "left").join(holders, "name", "left")
+    taken = F.when(F.col("_holder") < _arrival(), "name_taken").otherwise("slug_taken")
+    return out.withColumn("reason", F.coalesce("reason", F.when(F.col("_lost"), taken))).drop("_lost", "_holder")
 
 
 def provision(assessed: DataFrame, tiers: DataFrame, now: Column) -> tuple[DataFrame, DataFrame, DataFrame]:

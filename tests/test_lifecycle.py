@@ -88,3 +88,13 @@ def test_synced_users_read_back_through_the_database_layout(spark, sf_mid, tmp_o
     users = read_table(spark, sf_mid, "tenant_users").where(F.col("tenant_id") == row.tenant_id)
     assert sorted(r.user_id for r in got.collect()) >= sorted(r.user_id for r in users.collect())
     assert set(got.columns) >= {"user_id", "db_name", "tenant_id"}
+
+
+def test_a_chained_conflict_names_the_first_failing_check(spark, sf_small):
+    at = lambda day: dt.datetime(2026, 2, day)
+    row = lambda rid, day, name, slug: (rid, at(day), name, slug, "free", "shared_schema", "a@x", "h", None)
+    # Made-up signups: d loses its slug to a at once, and its name to c once b is out of c's way.
+    rows = [row("a", 1, "n1", "slug-1"), row("b", 2, "n1", "slug-2"), row("c", 3, "n3", "slug-2"), row("d", 4, "n3", "slug-1")]
+    got = ops.validate_signups(spark.createDataFrame(rows, SCHEMAS["signup_requests"]),
+                               spark.createDataFrame([], SCHEMAS["tenants"]), read_table(spark, sf_small, "tier_config"))
+    assert {r.request_id: r.reason for r in got.collect()} == {"a": None, "b": "name_taken", "c": None, "d": "name_taken"}
