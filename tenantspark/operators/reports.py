@@ -272,3 +272,19 @@ def tenant_user_limits(tenants: DataFrame, users: DataFrame) -> DataFrame:
     return out.select("tenant_id", "tier", "max_users", F.coalesce("users", zero).alias("users"),
                       F.coalesce("active_users", zero).alias("active_users"),
                       (F.coalesce("users", zero) > F.col("max_users")).alias("over_limit"))
+
+
+def customer_retention(orders: DataFrame) -> DataFrame:
+    """Per tenant and month of first order, how many customers order again how many months later.
+
+    A customer is a user of one tenant; months are calendar months of the session's
+    time zone. Each customer's months are gathered as a small set, so orders are
+    shuffled once. Everyone in a cohort ordered in its first month, which makes the
+    cohort's size its largest count.
+    """
+    customers = orders.groupBy("tenant_id", "user_id").agg(F.collect_set(F.trunc("created_at", "month")).alias("months"))
+    active = customers.select("tenant_id", F.array_min("months").alias("cohort"), F.explode("months").alias("month"))
+    later = (F.year("month") - F.year("cohort")) * 12 + F.month("month") - F.month("cohort")
+    counts = active.groupBy("tenant_id", "cohort", later.alias("months_later")).agg(F.count(F.lit(1)).alias("customers"))
+    size = F.max("customers").over(Window.partitionBy("tenant_id", "cohort"))
+    return counts.withColumn("cohort_size", size).withColumn("share", F.col("customers") / F.col("cohort_size"))

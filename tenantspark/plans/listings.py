@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tenantspark.operators import joins, listings
 from tenantspark.session import prepare
-from tenantspark.sources.tables import read_table
+from tenantspark.sources.tables import API_TABLE_NAMES, read_table
 
 FIRST_TENANT_SQL = "(SELECT min(tenant_id) FROM tenants)"
 
@@ -291,3 +291,35 @@ SELECT DISTINCT r.request_id, r.target_tenant_id, r.table_name,
 FROM api_requests r LEFT JOIN tenants t ON t.tenant_id = r.target_tenant_id
 WHERE r.action = 'read_data'
 """
+
+
+def tenant_read_refusal(spark: SparkSession, root: str) -> DataFrame:
+    """Why each tenant read asked for or logged is refused, or how many rows it returns."""
+    from tenantspark.operators.tenant_reads import tenant_read_refusal as explain
+    asked = _t(spark, root, "api_requests").where("action = 'read_data'").selectExpr(
+        "target_tenant_id AS tenant_id", "coalesce(table_name, 'orders') AS table_name")
+    logged = _t(spark, root, "audit_log").select("tenant_id", "table_name")
+    tables = {name: _t(spark, root, stored) for name, stored in API_TABLE_NAMES.items()}
+    return explain(asked.unionByName(logged), _t(spark, root, "tenants"), tables)
+
+
+TENANT_READ_REFUSAL_SQL = """
+WITH reads AS (
+  SELECT target_tenant_id AS tenant_id, coalesce(table_name, 'orders') AS table_name
+  FROM api_requests WHERE action = 'read_data'
+  UNION SELECT tenant_id, table_name FROM audit_log),
+n AS (
+  SELECT tenant_id, 'products' AS table_name, count(*) AS n FROM products GROUP BY ALL
+  UNION ALL SELECT tenant_id, 'orders', count(*) FROM shop_orders GROUP BY ALL
+  UNION ALL SELECT tenant_id, 'order_items', count(*) FROM order_items GROUP BY ALL
+  UNION ALL SELECT tenant_id, 'invoices', count(*) FROM invoices GROUP BY ALL),
+r AS (
+  SELECT reads.*, CASE
+      WHEN reads.table_name NOT IN ('products', 'orders', 'order_items', 'invoices') THEN 'unknown_table'
+      WHEN t.tenant_id IS NULL THEN 'unknown_tenant'
+      WHEN t.status <> 'active' THEN 'tenant_inactive' END AS refusal
+  FROM reads LEFT JOIN tenants t USING (tenant_id))
+SELECT r.tenant_id, r.table_name, r.refusal,
+       CASE WHEN r.refusal IS NULL THEN coalesce(n.n, 0) ELSE 0 END AS rows_read
+FROM r LEFT JOIN n ON n.tenant_id = r.tenant_id AND n.table_name = r.table_name
+"""

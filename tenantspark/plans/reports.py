@@ -289,3 +289,24 @@ SELECT t.tenant_id, t.tier, t.max_users, coalesce(u.users, 0) AS users, coalesce
 FROM tenants t LEFT JOIN (SELECT tenant_id, count(*) AS users, count(*) FILTER (WHERE is_active) AS active_users
                           FROM tenant_users GROUP BY tenant_id) u USING (tenant_id)
 """
+
+
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many customers of each first-order month order again in later months, per tenant."""
+    return ops.customer_retention(_t(spark, root, "shop_orders"))
+
+
+CUSTOMER_RETENTION_SQL = """
+WITH months AS (
+  SELECT DISTINCT tenant_id, user_id, CAST(date_trunc('month', created_at) AS DATE) AS month
+  FROM shop_orders WHERE created_at IS NOT NULL),
+firsts AS (SELECT tenant_id, user_id, min(month) AS cohort FROM months GROUP BY ALL),
+sizes AS (SELECT tenant_id, cohort, count(*) AS cohort_size FROM firsts GROUP BY ALL)
+SELECT m.tenant_id, f.cohort, CAST(date_diff('month', f.cohort, m.month) AS INTEGER) AS months_later,
+       count(*) AS customers, any_value(s.cohort_size) AS cohort_size,
+       count(*) / CAST(any_value(s.cohort_size) AS DOUBLE) AS share
+FROM months m
+JOIN firsts f ON f.tenant_id = m.tenant_id AND f.user_id IS NOT DISTINCT FROM m.user_id
+JOIN sizes s ON s.tenant_id = m.tenant_id AND s.cohort = f.cohort
+GROUP BY m.tenant_id, f.cohort, months_later
+"""

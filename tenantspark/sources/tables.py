@@ -54,6 +54,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("log_id", T.LongType()), ("tenant_id", S), ("user_id", S), ("table_name", S),
         ("schema_name", S), ("operation", S), ("row_id", S), ("old_value", S), ("new_value", S),
         ("db_user", S), ("ip_address", S), ("created_at", TS)),
+    "audit_inbox": _schema(
+        ("log_id", T.LongType()), ("tenant_id", S), ("user_id", S), ("table_name", S),
+        ("schema_name", S), ("operation", S), ("row_id", S), ("old_value", S), ("new_value", S),
+        ("db_user", S), ("created_at", TS)),
     "api_requests": _schema(
         ("request_id", S), ("received_at", TS), ("action", S), ("caller_user_id", S),
         ("caller_tenant_id", S), ("caller_role", S), ("target_tenant_id", S), ("table_name", S),

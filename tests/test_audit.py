@@ -95,3 +95,11 @@ def test_legacy_row_ids(spark):
     legacy = {r.operation: r.row_id for r in capture_changes(ch, "products", F.current_timestamp(), True).collect()}
     plain = {r.operation: r.row_id for r in capture_changes(ch, "products", F.current_timestamp()).collect()}
     assert legacy == {"UPDATE": None, "INSERT": "p2"} and plain == {"UPDATE": "p1", "INSERT": "p2"}
+
+
+def test_inbox_rows_are_numbered_per_database(spark, sf_mid, tmp_out):
+    routed = audit.audit_local_routing(spark, sf_mid, out=tmp_out + "/inbox")
+    assert_same(routed, sf_mid, audit.AUDIT_LOCAL_ROUTING_SQL)
+    central = spark.read.parquet(tmp_out + "/inbox/audit_log")
+    inbox = spark.read.parquet(f"{sf_mid}/audit_inbox.parquet").select("log_id").distinct()
+    assert central.count() + routed.count() == inbox.count()

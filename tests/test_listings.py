@@ -12,7 +12,7 @@ CASES = [(listings, n) for n in (
     "list_tenants", "search_tenants", "list_users", "search_audit", "tenant_audit", "active_products",
     "orders_by_status", "user_open_orders", "unpaid_invoices", "page_rows", "recent_orders",
     "top_products_by_price", "recent_products", "recent_tenants", "order_detail",
-    "account_eligibility", "lookup_tenants", "authorize_requests", "read_refusals")] + [(columns, n) for n in (
+    "account_eligibility", "lookup_tenants", "authorize_requests", "read_refusals", "tenant_read_refusal")] + [(columns, n) for n in (
     "slugify_names", "validate_slugs", "storage_names", "line_totals", "json_field",
     "invoice_lines", "report_labels")]
 

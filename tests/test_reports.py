@@ -24,6 +24,7 @@ CASES = [
     ("recent_order_leaderboard", False),
     ("order_totals_mismatch", False),
     ("tenant_user_limits", False),
+    ("customer_retention", False),
 ]
 
 
