@@ -23,11 +23,11 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tenantspark.functions.common import ts_lit
 from tenantspark.operators import requests as rq
 from tenantspark.operators.joins import authorize
+from tenantspark.operators.ordered import settle
 from tenantspark.sources.tables import ORDER_STATUSES, SCHEMAS
 
 PRODUCT_PATCH = ("name", "sku", "price", "is_active")
@@ -235,24 +235,28 @@ def _unique_key() -> Column:
         f"WHEN kind = 'create_user' THEN named_struct('u', 'email', 'v', {rq.sql_text('email')}) END")
 
 
-def intrinsic(reqs: DataFrame, stored: Stored) -> DataFrame:
-    """Adds ``reason`` from every check that needs only the request and the stored rows,
-    and the unique key (``_uk``, ``_uv``) the request would take.
-
-    The per-request columns are computed once and checkpointed; the keys the batch
-    names are then taken from that table to filter each stored table before the
-    lookups join back.
-    """
-    assessed = authorize(reqs.drop("reason", "allowed"), stored.tenants)
+def request_checks(reqs: DataFrame, tenants: DataFrame) -> DataFrame:
+    """Adds ``reason`` from every check that needs only the request and its tenant, the row and
+    user it names, and the unique key (``_uk``, ``_uv``) it would take; computed once and checkpointed."""
+    assessed = authorize(reqs.drop("reason", "allowed"), tenants)
     assessed = assessed.withColumn("_values", value_reason()).withColumn("reason", static_reason()).drop("_values")
     order_user = F.when(F.col("kind") == "insert_order",
                         F.coalesce(rq.text("user_id"), F.col("caller_user_id")))
     assessed = (assessed.withColumn("_entity", F.create_map(*[x for kv in KIND_ENTITY.items() for x in map(F.lit, kv)])[F.col("kind")])
                     .withColumn("_order_user", order_user)
                     .withColumn("_u", _unique_key()))
-    assessed = (assessed.withColumn("_uk", F.col("_u.u")).withColumn("_uv", F.col("_u.v")).drop("_u")
+    return (assessed.withColumn("_uk", F.col("_u.u")).withColumn("_uv", F.col("_u.v")).drop("_u")
                     .checkpoint(eager=True))
 
+
+def intrinsic(reqs: DataFrame, stored: Stored) -> DataFrame:
+    """Adds ``reason`` from every check that needs only the request and the stored rows,
+    and the unique key (``_uk``, ``_uv``) the request would take.
+
+    The keys the batch names filter each stored table before the lookups join back.
+    """
+    assessed = request_checks(reqs, stored.tenants)
+
     keys = _entity_keys(stored, assessed).distinct().withColumn("_exists", F.lit(True))
     refs = _referenced_keys(stored, assessed).withColumnRenamed("_key", "row_key")
     wanted_users = assessed.where(F.col("_order_user").isNotNull()).select(
@@ -299,17 +303,14 @@ def _order() -> Column:
     return F.struct(F.col("seq"), F.col("request_id"))
 
 
-def _first_holders(cands: DataFrame) -> DataFrame:
-    """The first request (by seq) per unique key and its transaction, by aggregation so a
-    key claimed by many requests is combined on every task before the shuffle."""
-    return cands.groupBy(*UNIQUE_KEY).agg(
-        F.min(_order()).alias("_firstreq"), F.min_by(F.col("_txn"), _order()).alias("_wtxn"))
-
-
 def batch_unique(assessed: DataFrame) -> DataFrame:
-    """A passing request whose unique key an earlier passing request already takes fails 'unique'."""
+    """A passing request whose unique key an earlier passing request already takes fails 'unique'.
+
+    The first holder comes from an aggregation, so a key claimed by many requests is
+    combined on every task before the shuffle.
+    """
     cands = assessed.where(F.col("reason").isNull() & F.col("_uk").isNotNull())
-    out = assessed.join(_first_holders(cands).drop("_wtxn"), UNIQUE_KEY, "left")
+    out = assessed.join(cands.groupBy(*UNIQUE_KEY).agg(F.min(_order()).alias("_firstreq")), UNIQUE_KEY, "left")
     later = F.col("_firstreq").isNotNull() & (_order() > F.col("_firstreq"))
     return (out.withColumn("reason", F.when(F.col("reason").isNull() & later, F.lit("unique"))
                            .otherwise(F.col("reason"))).drop("_firstreq", "_uk", "_uv"))
@@ -334,42 +335,20 @@ def outcomes(assessed: DataFrame) -> DataFrame:
 
 
 def assess_transactions(api_requests: DataFrame, stored: Stored) -> DataFrame:
-    """All-or-nothing transactions: a failed request rejects its whole transaction.
-
-    Checks that need only the request and the stored rows reject their
-    transactions at once. Unique keys then go to the earliest request (by seq)
-    of a live transaction; a later claimant fails, but its transaction is
-    rejected only once the holder's transaction is certain to apply (it has no
-    failing request of its own), because a rejected holder frees the key. Each
-    round is one distributed job and rejects at least the earliest losing
-    transaction, so the rounds end. Where transactions are contiguous runs of seq,
-    the result equals applying them one after another; where they interleave and
-    wait for each other's keys, the transaction of the earliest losing request is rejected.
-    """
-    spark = api_requests.sparkSession
-    assessed = intrinsic(classify(rq.writes(api_requests)), stored).checkpoint(eager=True)
-    failed = assessed.where(F.col("reason").isNotNull())
-    rejected = failed.select("_txn").distinct().checkpoint(eager=True)
-    lost = spark.createDataFrame([], "request_id string, _txn string")
-    while True:
-        live = assessed.join(rejected, "_txn", "left_anti").where(F.col("_uk").isNotNull())
-        holders = _first_holders(live)
-        losers = (live.join(holders, UNIQUE_KEY).where(_order() > F.col("_firstreq"))
-                      .select("request_id", "_txn", "_wtxn", _order().alias("_at")).checkpoint(eager=True))
-        if losers.isEmpty():
-            break
-        losing_txns = losers.select(F.col("_txn").alias("_wtxn")).distinct()
-        certain = losers.join(losing_txns, "_wtxn", "left_anti").unionByName(
-            losers.where(F.col("_wtxn") == F.col("_txn")))
-        if certain.isEmpty():  # transactions that each hold a key another wants: the earliest loser gives way
-            certain = losers.orderBy("_at", "request_id").limit(1)
-        lost = lost.unionByName(certain.select("request_id", "_txn")).distinct().checkpoint(eager=True)
-        rejected = rejected.unionByName(certain.select("_txn")).distinct().checkpoint(eager=True)
-    out = (assessed.drop("_uk", "_uv")
-                 .join(rejected.withColumn("_rejected", F.lit(True)), "_txn", "left")
-                 .join(lost.select("request_id", F.lit("unique").alias("_lost")), "request_id", "left"))
-    reason = F.when(F.col("_rejected"), F.coalesce(F.col("reason"), F.col("_lost"), F.lit("transaction")))
-    return out.withColumn("reason", reason).drop("_rejected", "_lost")
+    """All-or-nothing transactions, one after another: a failed request rejects its whole
+    transaction, and each request meets what the accepted ones before it left."""
+    assessed = request_checks(classify(rq.writes(api_requests)), stored.tenants)
+    return settle(assessed, stored).drop("_uk", "_uv", "_order_user")
+
+
+def assess_in_order(api_requests: DataFrame, stored: Stored) -> DataFrame:
+    """Every request as a transaction of its own, in order. A user patch without any value is empty."""
+    reqs = classify(rq.writes(api_requests)).withColumn("_txn", F.col("request_id"))
+    nothing = " AND ".join(f"NOT {_given(k)}" for k in USER_PATCH)
+    assessed = request_checks(reqs, stored.tenants).withColumn("reason", F.expr(
+        "CASE WHEN kind = 'update_user' AND coalesce(reason NOT IN ('role', 'tenant', 'tenant_inactive', 'body'), true) "
+        f"AND {nothing} THEN 'empty_patch' ELSE reason END"))
+    return settle(assessed, stored)
 
 
 # ---------------------------------------------------------------- applying accepted requests

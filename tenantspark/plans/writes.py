@@ -138,6 +138,12 @@ def apply_write_requests(spark: SparkSession, root: str, out: str | None = None,
                          "reason")
 
 
+def write_request_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """Why each write request fails when all run one by one, or null where it applies."""
+    assessed = mu.assess_in_order(read_table(spark, root, "api_requests"), stored_tables(spark, root))
+    return assessed.select("request_id", "reason")
+
+
 def apply_defaults(spark: SparkSession, root: str, now=None) -> DataFrame:
     """Fill omitted columns of product inserts with their defaults; explicit nulls stay null."""
     prepare(spark)

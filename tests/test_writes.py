@@ -132,7 +132,8 @@ def test_interleaved_transactions_that_wait_for_each_other_end(spark, stored):
 
     rows = [insert("r1", "A", 1, 1), insert("r2", "B", 2, 2), insert("r3", "A", 2, 3), insert("r4", "B", 1, 4)]
     got = {r.request_id: r.reason for r in mu.assess_transactions(spark.createDataFrame(rows, REQ), stored).collect()}
-    assert got == {"r1": None, "r2": "transaction", "r3": "unique", "r4": None}
+    # The transaction that starts first runs whole before the other, so it holds both SKUs.
+    assert got == {"r1": None, "r2": "unique", "r3": "unique", "r4": None}
 
 
 def test_apply_rebuilds_tables_and_audits_each_changed_row(spark, stored):
