@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _SIMPLE_KEY = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
+# From the end of the last match: anything but numbers, with strings skipped whole, then one number.
+_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 _NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
 
 
@@ -31,10 +33,16 @@ def key_path(key: str) -> str:
 
 
 def json_field(doc: Column | str, key: str) -> Column:
-    """``doc ->> key``: a top-level value as text (strings unquoted), null when absent or malformed."""
+    """``doc ->> key``: a top-level value as text, null when absent or malformed.
+
+    Strings come without quotes; numbers as written, such as ``129.90`` or ``1e3``.
+    """
     # Inside brackets, text after the document makes it malformed too.
     whole = F.try_parse_json(F.concat(F.lit("["), _col(doc), F.lit("]"))).isNotNull()
-    return F.when(whole, F.get_json_object(_col(doc), key_path(key)))
+    value = F.get_json_object(_col(doc), key_path(key))
+    # JSON readers rewrite fractions, so documents with a number at the key are read with quoted numbers.
+    written = F.get_json_object(F.regexp_replace(_col(doc), _NEXT_NUMBER, '$1"$2"'), key_path(key))
+    return F.when(whole, F.when(value.rlike("^-?[0-9]"), written).otherwise(value))
 
 
 def _element_test(pattern):

@@ -83,11 +83,11 @@ def capture_changes(changes: DataFrame, table: str, now: Column, legacy_row_id:
 def attribute_changes(audit: DataFrame) -> DataFrame:
     """Tenant and user of each audit row: the tenant from the new image, else the old image,
     else the row's tenant; rows with no tenant source at all are not attributed."""
-    ev = distinct_log(audit, "tenant_id", "user_id", "old_value", "new_value")
     tenant = F.coalesce(F.get_json_object("new_value", "$.tenant_id"),
                         F.get_json_object("old_value", "$.tenant_id"), F.col("tenant_id"))
-    return ev.select("log_id", tenant.alias("tenant"), F.col("user_id").alias("user"),
-                     tenant.isNotNull().alias("attributed"))
+    # The images are read before copies are dropped, so that only short values are shuffled.
+    ev = distinct_log(audit.select("log_id", tenant.alias("tenant"), F.col("user_id").alias("user")), "tenant", "user")
+    return ev.withColumn("attributed", F.col("tenant").isNotNull())
 
 
 def append_audit(existing: DataFrame, entries: DataFrame, order: Sequence[str],

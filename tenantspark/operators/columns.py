@@ -54,7 +54,7 @@ def row_images(orders: DataFrame) -> DataFrame:
 
 def json_field(audit: DataFrame, key: str = "status") -> DataFrame:
     """A top-level field of each audit row's new image, as text."""
-    return distinct_log(audit, "new_value").select("log_id", js.json_field("new_value", key).alias("value"))
+    return distinct_log(audit.select("log_id", js.json_field("new_value", key).alias("value")), "value")
 
 
 def invoice_lines(invoices: DataFrame) -> DataFrame:

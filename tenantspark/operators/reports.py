@@ -173,7 +173,8 @@ def audit_hourly_activity(audit: DataFrame, now: dt.datetime | str | None = None
     clock hours. The zero grid is built from ``range`` and joined to the counts.
     """
     age_hours = F.floor((F.unix_micros(ts_lit(now)) - F.unix_micros("created_at")) / F.lit(3_600_000_000))
-    ev = (distinct_log(audit, "operation", "created_at")
+    last_day = audit.where((F.col("created_at") > _since(now, 24)) & (F.col("created_at") <= ts_lit(now)))
+    ev = (distinct_log(last_day, "operation", "created_at")
           .withColumn("bucket", (F.lit(23) - age_hours).cast("int"))
           .where(F.col("bucket").between(0, 23)))
     counts = ev.groupBy("bucket", "operation").agg(F.count(F.lit(1)).alias("n"))

@@ -14,6 +14,13 @@ def test_large_integers_and_malformed_documents(spark):
     assert [tuple(r) for r in got] == [(False, True, False, False), (False, False, True, False), (False, False, False, True)]
 
 
+def test_fields_keep_numbers_as_written(spark):
+    texts = ["129.90", "1e3", "-0.50", "12345678901234567890123", '"007"', "true", "null", '{"b":1}']
+    docs = spark.createDataFrame([(i, '{"a": 1, "1, 2": "say \\"3\\" -4", "n": %s}' % t) for i, t in enumerate(texts)], "i int, doc string")
+    got = [r[0] for r in docs.orderBy("i").select(json_field("doc", "n")).collect()]
+    assert got == ["129.90", "1e3", "-0.50", "12345678901234567890123", "007", "true", None, '{"b":1}']
+
+
 def test_csv_keeps_outer_blanks_and_line_breaks(spark, tmp_out):
     rows = spark.createDataFrame([(1, " u1 "), (2, "a\nb")], "id int, name string")
     write_csv(rows, tmp_out + "/csv")

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenantspark.operators import mutations as mu
-from tenantspark.plans import columns, latency, listings, quality, reports, writes
+from tenantspark.plans import audit, columns, latency, listings, quality, reports, writes
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
 JOBS = [(m, n) for m, names in (
@@ -23,13 +23,26 @@ def test_no_python_in_plan(spark, sf_small, module, name):
     assert not any(node in plan for node in PYTHON_NODES)
 
 
+def test_hourly_activity_reads_its_day_only(spark, sf_small):
+    plan = reports.audit_hourly_activity(spark, sf_small)._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    assert "GreaterThan(created_at," in plan[plan.index("PushedFilters"):]
+
+
+@pytest.mark.parametrize("job", [columns.json_field, audit.attribute_changes])
+def test_images_stay_out_of_shuffles(spark, sf_small, job):
+    plan = job(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    above_exchange = plan[:plan.index("Exchange")]
+    assert "new_value" not in above_exchange and "old_value" not in above_exchange
+
+
 def test_each_applied_change_has_one_audit_entry(spark, sf_mid):
     stored = writes.stored_tables(spark, sf_mid)
     kinds = ("insert_product", "update_product", "delete_product", "insert_order", "update_order", "delete_order")
     assessed = mu.assess(spark.read.parquet(f"{sf_mid}/api_requests.parquet"), stored, kinds).checkpoint()
     ok = assessed.where(F.col("reason").isNull())
-    audit = mu.apply(ok, stored).audit
-    by = {(r.table_name, r.operation): r["count"] for r in audit.groupBy("table_name", "operation").count().collect()}
+    entries = mu.apply(ok, stored).audit
+    by = {(r.table_name, r.operation): r["count"] for r in entries.groupBy("table_name", "operation").count().collect()}
     count = lambda kind: ok.where(F.col("kind") == kind).select("row_key", "request_id").count()
     rows = lambda kind: ok.where(F.col("kind") == kind).select("row_key").distinct().count()
     assert by.get(("products", "INSERT"), 0) == count("insert_product")
@@ -43,5 +56,5 @@ def test_each_applied_change_has_one_audit_entry(spark, sf_mid):
     items = stored.items.join(deleted, "order_id", "left_semi").count()
     assert by.get(("order_items", "DELETE"), 0) == items
     rejected_keys = assessed.where(F.col("reason").isNotNull() & (F.col("kind") == "delete_product")).select("row_key")
-    assert audit.join(rejected_keys.withColumnRenamed("row_key", "row_id"), "row_id", "left_semi").where(
+    assert entries.join(rejected_keys.withColumnRenamed("row_key", "row_id"), "row_id", "left_semi").where(
         "operation = 'DELETE' AND table_name = 'products'").count() == 0
