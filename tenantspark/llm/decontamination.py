@@ -1,10 +1,11 @@
-"""Benchmark passages in documents, found by latent semantic retrieval.
+"""Benchmark passages in documents, rated in a latent semantic space.
 
 Texts are weighted by TF-IDF over the benchmark's words, with document counts
 taken over the whole corpus. A distributed randomised singular value
-decomposition gives a latent space; passages of every document are compared with
-the benchmark items by cosine there; a candidate counts if the longest common
-subsequence of words covers enough of the item, with its answer, if it has one.
+decomposition gives a latent space, in which passages are compared with the
+benchmark items by cosine. A passage counts if its longest common subsequence of
+words with an item covers enough of the item, with its answer, if it has one.
+Passages that have too few of an item's words for that are left out beforehand.
 """
 
 from __future__ import annotations
@@ -31,17 +32,13 @@ OVERSAMPLING = 8
 #: Documents whose passages, with the items, fit the latent space.
 FITTED_DOCUMENTS = 500
 PASSAGE_WORDS = 64
-#: Least cosine of a candidate, and least share of an item's words in common order.
-COSINE = 0.4
+#: Least share of an item's words in common order.
 COVERED = 0.7
 #: The share that is enough where the item's answer stands in the passage too.
 COVERED_WITH_ANSWER = 0.5
-#: Least length of a passage along an item, as a share of the item's own.
-PROJECTED = 0.6
-#: Words whose vectors are held at a time.
-WORDS_TOGETHER = 16_384
-#: Words in fewer than this share of documents are rare; passages without enough of an item's cannot cover it.
-RARE_SHARE = 0.02
+#: Passages, and entries of the benchmark's word lists, that are looked at together.
+PASSAGES_TOGETHER = 1024
+ENTRIES_TOGETHER = 1_000_000
 
 
 def word_hashes(texts: pa.Array, hasher: WordHasher) -> Iterator[np.ndarray]:
@@ -140,10 +137,10 @@ class Item:
     masks: dict[int, int]
     answer: np.ndarray
 
-    def rare_needed(self, rare: np.ndarray) -> int:
-        """Rare words that a passage has at least if it covers enough of the item."""
-        missed = (1 - (COVERED_WITH_ANSWER if len(self.answer) else COVERED)) * len(self.ids)
-        return max(0, int(rare[self.ids].sum()) - int(missed + 1e-9))
+    def needed(self) -> int:
+        """How many of the item's words a passage has at least if it covers enough of the item."""
+        least = COVERED_WITH_ANSWER if len(self.answer) else COVERED
+        return next(n for n in range(1, len(self.ids) + 1) if n / len(self.ids) >= least)
 
 
 def _masks(ids: np.ndarray) -> dict[int, int]:
@@ -155,67 +152,96 @@ def _masks(ids: np.ndarray) -> dict[int, int]:
 
 @dataclass
 class Level:
-    """Items of about one length; passages of one and a half times that length are held against them."""
+    """Items of about one length; passages of one and a half times that length are held against them.
+
+    An item's keys are as many of its rarest words as a passage may lack, and one more, so every passage
+    that covers the item has a key. The items with key ``k`` are ``holders[first[k]:first[k + 1]]``.
+    ``words_of`` has item * terms + word for each word of each item, sorted.
+    """
     words: int
     items: list[Item]
-    vectors: np.ndarray
-    projections: np.ndarray
-    lengths: np.ndarray
-    rare: int
+    needed: np.ndarray
+    first: np.ndarray
+    holders: np.ndarray
+    words_of: np.ndarray
 
 
-def _levels(items: list[Item], latent: np.ndarray, rare: np.ndarray) -> list[Level]:
-    groups: dict[tuple[int, int], list[Item]] = {}
+def _levels(items: list[Item], weights: np.ndarray) -> list[Level]:
+    groups: dict[int, list[Item]] = {}
     for item in items:
-        size = 1 << (len(item.ids) - 1).bit_length()
-        groups.setdefault((size, item.rare_needed(rare).bit_length()), []).append(item)
+        groups.setdefault(1 << (len(item.ids) - 1).bit_length(), []).append(item)
     levels = []
-    for (words, _), group in groups.items():
-        vectors = np.array([latent[i.ids].sum(axis=0) for i in group])
-        lengths = np.linalg.norm(vectors, axis=1)
-        vectors /= np.maximum(lengths, 1e-9)[:, None]
-        levels.append(Level(words, group, vectors, latent @ vectors.T, lengths, min(i.rare_needed(rare) for i in group)))
+    for words, group in groups.items():
+        needed = np.array([i.needed() for i in group])
+        keys = [np.unique(i.ids[np.argsort(-weights[i.ids], kind="stable")][:len(i.ids) - n + 1])
+                for i, n in zip(group, needed, strict=True)]
+        holders = np.repeat(np.arange(len(group)), [len(k) for k in keys])
+        keys = np.concatenate(keys)
+        first = np.concatenate(([0], np.cumsum(np.bincount(keys, minlength=len(weights)))))
+        words_of = np.sort(np.concatenate([at * len(weights) + i.ids for at, i in enumerate(group)]))
+        levels.append(Level(words, group, needed, first, holders[np.argsort(keys, kind="stable")], words_of))
     return levels
 
 
-def _sums(values: np.ndarray, ids: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Per passage the sum of its words' rows of ``values``, a bounded number of words at a time."""
-    found = [np.zeros((0, values.shape[1]), dtype=values.dtype)]
-    together = max(1, WORDS_TOGETHER // int((end - begin).max(initial=1)))
-    for first in range(0, len(begin), together):
-        words = end[first:first + together] - begin[first:first + together]
-        offsets = np.cumsum(words) - words
-        places = np.arange(words.sum()) + np.repeat(begin[first:first + together] - offsets, words)
-        found.append(np.add.reduceat(values[ids[places]], offsets, axis=0))
-    return np.concatenate(found)
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All positions of the ranges that begin at ``starts``."""
+    return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
+
+
+def _before(ids: np.ndarray) -> np.ndarray:
+    """Where each word stood last before its place; -1 if nowhere."""
+    order = np.argsort(ids, kind="stable")
+    again = np.flatnonzero(ids[order[1:]] == ids[order[:-1]])
+    before = np.full(len(ids), -1)
+    before[order[again + 1]] = order[again]
+    return before
 
 
-def _hits(ids: np.ndarray, bounds: np.ndarray, rare: np.ndarray, latent: np.ndarray,
+def _candidates(ids: np.ndarray, bounds: np.ndarray, before: np.ndarray, terms: int,
+                level: Level) -> Iterator[tuple[int, int, int]]:
+    """Start, end and item for passages that have as many of an item's words as cover enough of it.
+
+    A word counts as often as the item has it, however often the passage repeats it.
+    """
+    step = max(level.words // 2, 1)
+    keyed = np.diff(level.first)
+    at = np.flatnonzero(keyed[ids])
+    for part in np.split(at, np.flatnonzero(np.diff(np.cumsum(keyed[ids[at]]) // ENTRIES_TOGETHER)) + 1):
+        times = keyed[ids[part]]
+        items = np.tile(level.holders[_ranges(level.first[ids[part]], times)], 3)
+        text = np.searchsorted(bounds, part, side="right") - 1
+        last = -(-np.maximum(bounds[text + 1] - bounds[text] - level.words, 0) // step)
+        passage = (part - bounds[text]) // step - np.arange(3)[:, None]  # the three that the key may stand in
+        starts = np.where((passage >= 0) & (passage <= last), bounds[text] + step * passage, -1)
+        pairs = np.unique((np.repeat(starts, times, axis=1).ravel() * len(level.items) + items)[
+            np.repeat(starts >= 0, times, axis=1).ravel()])
+        for some in range(0, len(pairs), PASSAGES_TOGETHER):
+            starts, items = np.divmod(pairs[some:some + PASSAGES_TOGETHER], len(level.items))
+            ends = np.minimum(starts + level.words + step, bounds[np.searchsorted(bounds, starts, side="right")])
+            places, pair = _ranges(starts, ends - starts), np.repeat(np.arange(len(starts)), ends - starts)
+            new = (before[places] < starts[pair]) & (ids[places] < terms)
+            places, pair = places[new], pair[new]
+            words = items[pair] * (terms + 1) + ids[places]
+            held = np.searchsorted(level.words_of, words, side="right") - np.searchsorted(level.words_of, words)
+            enough = np.bincount(pair, weights=held, minlength=len(starts)) >= level.needed[items]
+            yield from zip(*(x[enough].tolist() for x in (starts, ends, items)), strict=True)
+
+
+def _hits(ids: np.ndarray, bounds: np.ndarray, before: np.ndarray, latent: np.ndarray,
           level: Level) -> Iterator[tuple[int, int, float, float, int]]:
     """Text, item, cosine, covered share and first word for passages that hold an item of the level.
 
-    Text ``i`` has the words ``ids[bounds[i]:bounds[i + 1]]``; ``rare`` counts the rare words before each.
+    Text ``i`` has the words ``ids[bounds[i]:bounds[i + 1]]``.
     """
-    step = max(level.words // 2, 1)
-    words = np.diff(bounds)
-    passages = np.where(words > 0, 1 - (-np.maximum(words - level.words, 0) // step), 0)
-    text = np.repeat(np.arange(len(words)), passages)
-    starts = bounds[text] + step * (np.arange(len(text)) - np.repeat(np.cumsum(passages) - passages, passages))
-    ends = np.minimum(starts + level.words + step, bounds[text + 1])
-    enough = rare[ends] - rare[starts] >= level.rare
-    starts, ends = starts[enough], ends[enough]
-    along = _sums(level.projections, ids, starts, ends)
-    near, items = np.nonzero(along >= PROJECTED * level.lengths)
-    passages, which = np.unique(near, return_inverse=True)
-    lengths = np.linalg.norm(_sums(latent, ids, starts[passages], ends[passages]), axis=1)
-    cosines = along[near, items] / np.maximum(lengths, 1e-9)[which]
-    for at, of, cosine in zip(*(x[cosines >= COSINE].tolist() for x in (near, items, cosines)), strict=True):
-        item, part = level.items[of], ids[starts[at]:ends[at]]
+    for start, end, of in _candidates(ids, bounds, before, len(latent) - 1, level):
+        item, part = level.items[of], ids[start:end]
         covered = common_subsequence(item.masks, part.tolist(), len(item.ids)) / len(item.ids)
         if covered >= COVERED or (covered >= COVERED_WITH_ANSWER and len(item.answer)
                                   and np.isin(item.answer, part).all()):
-            row = int(np.searchsorted(bounds, starts[at], side="right")) - 1
-            yield row, item.item_id, cosine, covered, int(starts[at] - bounds[row])
+            a, b = latent[item.ids].sum(axis=0), latent[part].sum(axis=0)
+            cosine = float(a @ b / max(np.linalg.norm(a) * np.linalg.norm(b), 1e-9))
+            row = int(np.searchsorted(bounds, start, side="right")) - 1
+            yield row, item.item_id, cosine, covered, int(start - bounds[row])
 
 
 def _search(space: Broadcast, items: list[Item]):
@@ -224,14 +250,13 @@ def _search(space: Broadcast, items: list[Item]):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, own = WordHasher(SEPARATORS), space.value
         latent = np.vstack((own.places * own.weights[:-1, None], np.zeros((1, own.places.shape[1])))).astype(np.float32)
-        rare = own.weights > -np.log(RARE_SHARE)
-        levels = _levels(items, latent, rare)
+        levels = _levels(items, own.weights)
         for batch in batches:
             texts = [own.ids(hashes) for hashes in word_hashes(batch.column("text"), hasher)]
             bounds = np.concatenate(([0], np.cumsum([len(t) for t in texts], dtype=np.int64)))
             ids = np.concatenate(texts) if texts else np.zeros(0, dtype=np.int64)
-            counted = np.concatenate(([0], np.cumsum(rare[ids])))
-            found = [hit for level in levels for hit in _hits(ids, bounds, counted, latent, level)]
+            before = _before(ids)
+            found = [hit for level in levels for hit in _hits(ids, bounds, before, latent, level)]
             if found:
                 rows, item_ids, cosines, covered, first = zip(*found, strict=True)
                 yield pa.RecordBatch.from_arrays(

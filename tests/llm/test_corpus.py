@@ -191,6 +191,44 @@ def test_benchmark_passages(spark, sf_small):
     assert decontamination.find_leaks(documents.limit(0), benchmark).count() == 0
 
 
+def test_paraphrases_equal_brute_force(spark):
+    # Made-up items of ten common and ten rare words each; documents keep some of the words in order.
+    rng = np.random.default_rng(4)
+    common = [f"common{i}" for i in range(40)]
+    items = []
+    for i in range(12):
+        words = [*rng.choice(common, 10, replace=False), *(f"rare{i}x{k}" for k in range(10))]
+        items.append((i, [str(w) for w in rng.permutation(words)], f"answer{i}" if i % 3 == 0 else None))
+    texts = []
+    for _, words, answer in items:
+        for rare in (3, 4, 5, 0):
+            kept = {w for w in words if w.startswith("common")} | set([w for w in words if w.startswith("rare")][:rare])
+            texts.append([*rng.choice(common, 30), *(w for w in words if w in kept), *([answer] if answer else []),
+                          *rng.choice(common, 30)])
+    texts += [list(rng.choice(common, 60)) for _ in range(150)]
+
+    def common_words(a, b):
+        row = [0] * (len(b) + 1)
+        for x in a:
+            last = row
+            row = [0]
+            for k, y in enumerate(b):
+                row.append(last[k] + 1 if x == y else max(last[k + 1], row[k]))
+        return row[-1]
+
+    want = set()
+    for d, text in enumerate(texts):
+        for i, words, answer in items:
+            for first in range(0, max(len(text) - 32, 0) + 16, 16):
+                part = text[first:first + 48]
+                if common_words(words, part) >= (10 if answer in part else 14):
+                    want.add((d, i))
+    documents = spark.createDataFrame([(d, " ".join(t)) for d, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(w), a) for i, w, a in items], "item_id long, text string, answer string")
+    got = {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(documents, benchmark).collect()}
+    assert got == want and len(want) >= 28
+
+
 def test_lists_hold_between_their_dates(spark):
     entries = spark.sql("""select 'spam' list_name, 'bad.example' domain, a action, timestamp(d) changed_at from values
         ('add', '2025-02-10'), ('add', '2025-03-01'), ('remove', '2025-05-01'), ('add', '2026-01-01') as t(a, d)""")
