@@ -29,9 +29,11 @@ SEPARATORS = bytes(c for c in range(128) if not chr(c).isalnum())
 ITEMS_TOGETHER = 2000
 DIMENSIONS = 256
 OVERSAMPLING = 8
-#: Documents whose passages, with the items, fit the latent space.
-FITTED_DOCUMENTS = 500
+#: Words of the passages that fit the latent space, and passages multiplied at a time.
 PASSAGE_WORDS = 64
+ROWS_TOGETHER = 128
+#: Rows of a partial matrix that are added up as one piece.
+BLOCK_ROWS = 64
 #: Least share of an item's words in common order.
 COVERED = 0.7
 #: The share that is enough where the item's answer stands in the passage too.
@@ -48,6 +50,11 @@ def word_hashes(texts: pa.Array, hasher: WordHasher) -> Iterator[np.ndarray]:
             yield hashes[first:end]
 
 
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All positions of the ranges that begin at ``starts``."""
+    return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
+
+
 @dataclass
 class Space:
     """The benchmark's words, their weights and their places in the latent space."""
@@ -60,9 +67,22 @@ class Space:
         at = np.minimum(np.searchsorted(self.terms, hashes), len(self.terms) - 1)
         return np.where(self.terms[at] == hashes, at, len(self.terms))
 
-    def row(self, ids: np.ndarray) -> np.ndarray:
-        """TF-IDF vector of a passage."""
-        return np.bincount(ids, minlength=len(self.terms) + 1)[:-1] * self.weights[:-1]
+    def rows(self, texts: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """TF-IDF rows of unit length for all passages of the texts, some at a time, and the words that are their columns."""
+        words = np.array([len(t) for t in texts], dtype=np.int64)
+        passages = -(-words // PASSAGE_WORDS)
+        passage = _ranges(np.zeros_like(words), words) // PASSAGE_WORDS + np.repeat(np.cumsum(passages) - passages, words)
+        ids = np.concatenate(texts) if texts else np.zeros(0, dtype=np.int64)
+        known = ids < len(self.terms)
+        entries, times = np.unique(passage[known] * len(self.terms) + ids[known], return_counts=True)
+        passage, ids = np.divmod(entries, len(self.terms))
+        cuts = np.searchsorted(passage, np.arange(0, passages.sum() + ROWS_TOGETHER, ROWS_TOGETHER))
+        for first, end in zip(cuts[:-1], cuts[1:], strict=True):
+            if first < end:
+                used, column = np.unique(ids[first:end], return_inverse=True)
+                rows = np.zeros((ROWS_TOGETHER, len(used)), dtype=np.float32)
+                rows[passage[first:end] % ROWS_TOGETHER, column] = times[first:end] * self.weights[ids[first:end]]
+                yield used, rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
 
 def _document_counts(documents: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, int]:
@@ -86,27 +106,39 @@ def _document_counts(documents: DataFrame, terms: np.ndarray) -> tuple[np.ndarra
     return out[:-1], int(out[-1])
 
 
-def _sum_over(texts: DataFrame, space: Space, step) -> np.ndarray:
-    """The sum of ``step(rows)`` over TF-IDF rows of all passages, a few partial sums at a time."""
-    shared = texts.sparkSession.sparkContext.broadcast(space)
+def _sum_over(texts: DataFrame, space: Space, shape: tuple[int, int], add) -> np.ndarray:
+    """A matrix to which ``add(matrix, words, rows)`` has added the TF-IDF rows of all passages.
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, total = WordHasher(SEPARATORS), None
+    Each task fills a matrix of its own; these are added up block by block in further tasks.
+    """
+    context = texts.sparkSession.sparkContext
+    shared = context.broadcast(space)
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, total = WordHasher(SEPARATORS), np.zeros(shape, dtype=np.float32)
         for batch in batches:
-            for hashes in word_hashes(batch.column("text"), hasher):
-                ids = shared.value.ids(hashes)
-                for first in range(0, len(ids), 32 * PASSAGE_WORDS):
-                    part = ids[first:first + 32 * PASSAGE_WORDS]
-                    rows = np.array([shared.value.row(part[i:i + PASSAGE_WORDS])
-                                     for i in range(0, len(part), PASSAGE_WORDS)], dtype=np.float32)
-                    lengths = np.linalg.norm(rows, axis=1, keepdims=True)
-                    new = step(rows / np.where(lengths > 0, lengths, 1))
-                    total = new if total is None else total + new
-        if total is not None:
-            yield pa.RecordBatch.from_pydict({"total": [total.astype(np.float32).tobytes()]})
+            for words, rows in shared.value.rows([shared.value.ids(h) for h in word_hashes(batch.column("text"), hasher)]):
+                add(total, words, rows)
+        for first in range(0, shape[0], BLOCK_ROWS):
+            yield pa.RecordBatch.from_pydict({"first": pa.array([first], pa.int64()),
+                                              "part": [total[first:first + BLOCK_ROWS].tobytes()]})
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for first, part in zip(batch.column("first").to_pylist(), batch.column("part"), strict=True):
+                totals[first] = totals.get(first, 0) + np.frombuffer(part.as_buffer(), dtype=np.float32).astype(np.float64)
+        for first, total in totals.items():
+            yield pa.RecordBatch.from_pydict({"first": pa.array([first], pa.int64()),
+                                              "part": [total.astype(np.float32).tobytes()]})
 
-    parts = texts.repartition(4).mapInArrow(add, "total binary").toPandas()["total"]
-    return np.sum([np.frombuffer(p, dtype=np.float32) for p in parts], axis=0)
+    schema = "first long, part binary"
+    parts = texts.coalesce(2 * context.defaultParallelism).mapInArrow(fill, schema).repartition("first").mapInArrow(add_up, schema)
+    total = np.zeros(shape, dtype=np.float32)
+    for row in parts.collect():  # the blocks of one matrix
+        block = np.frombuffer(row["part"], dtype=np.float32).reshape(-1, shape[1])
+        total[row["first"]:row["first"] + len(block)] = block
+    return total
 
 
 def latent_places(texts: DataFrame, space: Space, dimensions: int = DIMENSIONS) -> np.ndarray:
@@ -114,10 +146,18 @@ def latent_places(texts: DataFrame, space: Space, dimensions: int = DIMENSIONS)
     terms = len(space.terms)
     wide = min(dimensions + OVERSAMPLING, terms)
     start = np.random.Generator(np.random.PCG64(11)).standard_normal((terms, wide)).astype(np.float32)
-    sketch = _sum_over(texts, space, lambda rows: rows.T @ (rows @ start)).reshape(terms, wide)
-    basis = np.linalg.qr(sketch)[0].astype(np.float32)
-    gram = _sum_over(texts, space, lambda rows: (rows @ basis).T @ (rows @ basis)).reshape(wide, wide)
-    return (basis @ np.linalg.eigh(gram)[1][:, ::-1][:, :dimensions]).astype(np.float32)
+
+    def sketch(total: np.ndarray, words: np.ndarray, rows: np.ndarray) -> None:
+        total[words] += rows.T @ (rows @ start[words])
+
+    basis = np.linalg.qr(_sum_over(texts, space, (terms, wide), sketch))[0].astype(np.float32)
+
+    def gram(total: np.ndarray, words: np.ndarray, rows: np.ndarray) -> None:
+        placed = rows @ basis[words]
+        total += placed.T @ placed
+
+    values = np.linalg.eigh(_sum_over(texts, space, (wide, wide), gram))
+    return (basis @ values[1][:, ::-1][:, :dimensions]).astype(np.float32)
 
 
 def common_subsequence(item: dict[int, int], words: list[int], length: int) -> int:
@@ -183,11 +223,6 @@ def _levels(items: list[Item], weights: np.ndarray) -> list[Level]:
     return levels
 
 
-def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """All positions of the ranges that begin at ``starts``."""
-    return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
-
-
 def _before(ids: np.ndarray) -> np.ndarray:
     """Where each word stood last before its place; -1 if nowhere."""
     order = np.argsort(ids, kind="stable")
@@ -293,9 +328,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         terms = np.unique(np.concatenate(hashes + answers))
         counts, total = _document_counts(texts, terms)
         space = Space(terms, np.append(np.log((total + 1) / (counts + 1)) + 0.01, 0.0))
-        share = max(1, total // FITTED_DOCUMENTS)
-        sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0).select("text")
-        space.places = latent_places(sample.unionByName(part.select("text")), space)
+        space.places = latent_places(texts.select("text").unionByName(part.select("text")), space)
         searched = [Item(int(i), ids, _masks(ids), space.ids(a)) for i, h, a in
                     zip(local["item_id"], hashes, answers, strict=True) if len(ids := space.ids(h))]
         found = found.unionByName(texts.mapInArrow(_search(spark.sparkContext.broadcast(space), searched), schema))

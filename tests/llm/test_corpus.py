@@ -5,6 +5,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -229,6 +230,36 @@ def test_paraphrases_equal_brute_force(spark):
     assert got == want and len(want) >= 28
 
 
+def test_latent_space_fits_all_documents(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    texts = [" ".join(f"w{k}" for k in rng.integers(0, 40, 100)) for _ in range(1200)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    benchmark = spark.createDataFrame([(1, " ".join(f"w{k}" for k in range(30)))], "item_id long, text string")
+    fitted, fit = [], decontamination.latent_places
+
+    def places(passages, space):
+        found = fit(passages, space, 30)
+        rows = [[int(w[1:]) for w in r["text"].split()] for r in passages.collect()]
+        order = {h: k for k, h in enumerate(space.terms.tolist())}
+        names = [order[h[0]] for h in (list(decontamination.word_hashes(pa.array([f"w{k}"]), decontamination.WordHasher(
+            decontamination.SEPARATORS)))[0].tolist() for k in range(30))]
+        matrix = []
+        for row in rows:
+            for first in range(0, len(row), decontamination.PASSAGE_WORDS):
+                line = np.zeros(30)
+                for word in row[first:first + decontamination.PASSAGE_WORDS]:
+                    if word < 30:
+                        line[names[word]] += space.weights[names[word]]
+                matrix.append(line / (np.linalg.norm(line) or 1))
+        right = np.linalg.svd(np.array(matrix), full_matrices=False)[2]
+        fitted.append((len(rows), abs(right[0] @ found[:, 0])))
+        return found
+
+    monkeypatch.setattr(decontamination, "latent_places", places)
+    decontamination.find_leaks(documents, benchmark)
+    assert fitted[0][0] == 1201 and fitted[0][1] > 0.999
+
+
 def test_lists_hold_between_their_dates(spark):
     entries = spark.sql("""select 'spam' list_name, 'bad.example' domain, a action, timestamp(d) changed_at from values
         ('add', '2025-02-10'), ('add', '2025-03-01'), ('remove', '2025-05-01'), ('add', '2026-01-01') as t(a, d)""")
