@@ -230,6 +230,16 @@ def test_paraphrases_equal_brute_force(spark):
     assert got == want and len(want) >= 28
 
 
+def test_passages_between_repeated_words(spark):
+    # Made-up texts: an item between repeats of one of its words.
+    item = " ".join(f"term{i}" for i in range(17))
+    texts = [" ".join(["term3"] * 60 + [item] + ["term3"] * 60)] + [f"other text {i}" for i in range(50)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    found = decontamination.find_leaks(documents, benchmark).collect()
+    assert [(r["doc_id"], r["item_id"], r["covered"]) for r in found] == [(0, 7, 1.0)]
+
+
 def test_latent_space_fits_all_documents(spark, monkeypatch):
     rng = np.random.default_rng(6)
     texts = [" ".join(f"w{k}" for k in rng.integers(0, 40, 100)) for _ in range(1200)]
