@@ -20,51 +20,65 @@ WIDEN = 64
 BROADCAST_BYTES = 32 << 20
 
 
-def copy_groups(documents: DataFrame) -> DataFrame:
-    """One row per row of ``documents``: doc_id, keep_id, group_size, kept.
+def _numbered(documents: DataFrame) -> DataFrame:
+    """``documents``, stored with a number of its own, ``_row``, for each row."""
+    return stored(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
 
-    Of equal texts the largest doc_id stays. A null text equals an empty one; a
-    null doc_id counts as the smallest. Rows that repeat a doc_id are marked alike.
-    Other columns are not read. An empty table gives an empty result.
-    """
+
+def _shared_texts(numbered: DataFrame) -> DataFrame:
+    """_row, keep (the doc_id and _row that stay) and group_size for each row whose text other rows have too."""
     data = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    rows = documents.select("doc_id", F.octet_length(data).alias("length"), F.lit(0).cast("long").alias("part"),
-                            data.alias("rest"))
+    rows = numbered.select("_row", "doc_id", F.octet_length(data).alias("length"), F.lit(0).cast("long").alias("part"),
+                           data.alias("rest"))
     width, read, members = FIRST_RUN, 0, None
     while True:
         run = rows.withColumn("run", F.substring("rest", 1, width))
         keys = ["part", "length", "run"]
-        groups = (run.groupBy(*keys).agg(F.count(F.lit(1)).alias("group_size"), F.max("doc_id").alias("keep_id"))
+        groups = (run.groupBy(*keys).agg(F.count(F.lit(1)).alias("group_size"), F.max(F.struct("doc_id", "_row")).alias("keep"))
                   .where("group_size > 1").withColumn("next", F.monotonically_increasing_id()))
         groups = small(stored(groups, "radix-groups"), BROADCAST_BYTES // (64 + width))
         read += width
         rest = F.when(F.col("length") > read, F.expr(f"substring(rest, {width + 1})"))
         split = stored(run.join(groups, keys).select(
-            "doc_id", "length", F.col("next").alias("part"), rest.alias("rest"), "keep_id", "group_size"),
+            "_row", "doc_id", "length", F.col("next").alias("part"), rest.alias("rest"), "keep", "group_size"),
             "radix-pass")
-        ended = split.where("rest is null").select("doc_id", "keep_id", "group_size")
+        ended = split.where("rest is null").select("_row", "keep", "group_size")
         members = ended if members is None else members.unionByName(ended)
-        rows = split.where("rest is not null").select("doc_id", "length", "part", "rest")
+        rows = split.where("rest is not null").select("_row", "doc_id", "length", "part", "rest")
         if rows.isEmpty():
-            break
+            return members
         width *= WIDEN
-    members = members.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("member"), "keep_id", "group_size")
-    found = documents.select("doc_id").join(members, F.col("doc_id").eqNullSafe(F.col("member")), "left")
-    keep = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
-    return found.select("doc_id", keep.alias("keep_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"),
-                        keep.eqNullSafe(F.col("doc_id")).alias("kept"))
+
+
+def _marked(rows: DataFrame, shared: DataFrame) -> DataFrame:
+    """``rows`` with keep_id, group_size and kept in place of _row."""
+    alone = F.col("keep").isNull()
+    return (rows.join(shared, "_row", "left")
+            .withColumn("keep_id", F.when(alone, F.col("doc_id")).otherwise(F.col("keep.doc_id")))
+            .withColumn("group_size", F.coalesce("group_size", F.lit(1)))
+            .withColumn("kept", alone | (F.col("keep._row") == F.col("_row"))).drop("_row", "keep"))
+
+
+def copy_groups(documents: DataFrame) -> DataFrame:
+    """One row per row of ``documents``: doc_id, keep_id, group_size, kept.
+
+    Of the rows with equal texts one stays, that with the largest doc_id; of several
+    with that doc_id, any one. A null text equals an empty one; a null doc_id counts
+    as the smallest. Other columns are not read. An empty table gives an empty result.
+    """
+    rows = _numbered(documents.select("doc_id", "text"))
+    return _marked(rows.select("_row", "doc_id"), _shared_texts(rows)).select("doc_id", "keep_id", "group_size", "kept")
 
 
 def drop_copies(documents: DataFrame) -> DataFrame:
-    """``documents`` without the rows whose text a larger doc_id also has; all columns stay."""
-    dropped = copy_groups(documents).where("not kept").select(F.col("doc_id").alias("_dropped")).distinct()
-    dropped = small(stored(dropped, "radix-dropped"), BROADCAST_BYTES // 16)
-    return documents.join(dropped, F.col("doc_id").eqNullSafe(F.col("_dropped")), "left_anti")
+    """One row of ``documents`` for each text, that with the largest doc_id; all columns stay."""
+    rows = _numbered(documents)
+    dropped = stored(_shared_texts(rows).where("keep._row <> _row").select("_row"), "radix-dropped")
+    return rows.join(small(dropped, BROADCAST_BYTES // 16), "_row", "left_anti").drop("_row")
 
 
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:
     """Which documents are exact copies, which one stays, and each text's SHA-256."""
-    documents = spark.read.parquet(f"{root}/documents.parquet")
-    digests = documents.select(F.col("doc_id").alias("_id"),
-                               F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
-    return copy_groups(documents).join(digests, F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id")
+    rows = _numbered(spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text"))
+    digests = rows.select("_row", "doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
+    return _marked(digests, _shared_texts(rows)).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")

@@ -53,6 +53,16 @@ def test_exact_copies(documents, nothing):
     assert exact_dedup.copy_groups(nothing).count() == 0
 
 
+def test_one_row_of_each_text_stays(spark):
+    # Made-up rows with repeated and null ids.
+    rows = [(1, "a"), (1, "a"), (2, "b"), (2, "c"), (3, "b"), (None, "d"), (None, "c"), (None, "e"), (None, "e")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    left = [tuple(r) for r in exact_dedup.drop_copies(documents).collect()]
+    assert sorted(left, key=lambda r: r[1]) == [(1, "a"), (3, "b"), (2, "c"), (None, "d"), (None, "e")]
+    marked = exact_dedup.copy_groups(documents).collect()
+    assert len(marked) == len(rows) and sum(r["kept"] for r in marked) == 5
+
+
 def test_near_copies_equal_brute_force(documents, nothing):
     got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in jaccard_join.similar_documents(documents).collect()}
     sets = []
