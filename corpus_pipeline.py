@@ -21,9 +21,9 @@ SIMILAR_PERCENT = 80
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language; texts without letters go."""
+    """Documents in a language, known or not; texts without letters go."""
     identify = identify_language(learn_profiles(docs))
-    return docs.where(identify("text")["lang_pred"] != UNKNOWN)
+    return docs.where(~identify("text")["lang_pred"].eqNullSafe(UNKNOWN))
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -62,9 +62,9 @@ def text_vector(text: str | None) -> np.ndarray | None:
 def learn_profiles(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> dict[str, np.ndarray]:
     """A unit profile for each lang of ``labelled`` (doc_id, text, lang), from about ``texts`` texts each.
 
-    Rows with a null text or lang are not used.
+    Rows with a null text or lang, or with ``und`` for a lang, are not used.
     """
-    usable = texts_of(labelled, "doc_id", "text", "lang").where("text is not null and lang is not null")
+    usable = texts_of(labelled, "doc_id", "text", "lang").where(F.col("text").isNotNull() & (F.col("lang") != UNKNOWN))
     counts = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("_texts"))  # one row per language
     share = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
     sample = usable.join(F.broadcast(counts), "lang").where(share * F.col("_texts") < texts)
@@ -91,8 +91,9 @@ def learn_profiles(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> dict[str
 def identify_language(profiles: dict[str, np.ndarray]):
     """A function from a text column to struct<lang_pred string, score double>.
 
-    A null text and one without letters give ``und`` with score 0, as does a
-    learner without profiles. Equal cosines go to the first language by name.
+    A null text and one without letters give ``und`` with score 0. Without
+    profiles, a text with letters gives a null language with score 0. Equal
+    cosines go to the first language by name.
     """
     names, matrix = list(profiles), np.array(list(profiles.values()), dtype=np.float32).reshape(-1, DIMENSIONS)
 
@@ -102,8 +103,10 @@ def identify_language(profiles: dict[str, np.ndarray]):
         found = []
         for text in texts:
             vector = text_vector(text)
-            if vector is None or not names:
+            if vector is None:
                 found.append((UNKNOWN, 0.0))
+            elif not names:
+                found.append((None, 0.0))
             else:
                 cosines = matrix @ vector
                 best = int(np.argmax(cosines))

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tenantspark.llm import (
     chat_format,
     decontamination,
@@ -192,6 +193,14 @@ def test_languages(spark):
     assert [r["f"]["lang_pred"] for r in found.orderBy("i").collect()] == ["en", "de", "und", "und"]
 
 
+def test_unlabelled_texts_stay(spark):
+    rows = [(1, "some words", None), (2, "12 34 !?", None), (3, None, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert [r["doc_id"] for r in corpus_pipeline.keep_languages(spark, documents, "").collect()] == [1]
+    labelled = documents.withColumn("lang", F.lit("und"))
+    assert [r["doc_id"] for r in corpus_pipeline.keep_languages(spark, labelled, "").collect()] == [1]
+
+
 def test_benchmark_passages(spark, sf_small):
     benchmark = spark.read.parquet(f"{sf_small}/benchmark.parquet")
     documents = spark.read.parquet(f"{sf_small}/documents.parquet")
