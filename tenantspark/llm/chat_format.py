@@ -3,7 +3,8 @@
 A turn is ``<|role|>``, a line feed, its text and ``<|end|>`` with a line feed.
 Each turn is rendered as it is and parsed again; where the parser does not
 recover the turn, its text is escaped: every ``<`` and ``|`` with only
-backslashes between them get one more backslash, which the parser takes away.
+backslashes between them get one more backslash, which the parser takes away,
+as it does with the backslash put before an escaped turn's role.
 The whole transcript is parsed once more and must equal its source.
 """
 
@@ -25,13 +26,18 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(text, r"\|\\(\\*)>", r"|$1>"), r"<\\(\\*)\|", r"<$1|")
 
 
+def escape_role(role: Column) -> Column:
+    """A leading backslash keeps a header from looking like the end marker or ending too early."""
+    return F.concat(F.lit("\\"), escape(role))
+
+
 def parse_turns(formatted: Column) -> Column:
     """The (role, text) pairs of a transcript."""
     turns = F.split(formatted, r"<\|end\|>\n", -1)
 
     def parse(turn: Column) -> Column:
         at = F.position(F.lit(HEADER_END), turn)
-        return F.struct(unescape(F.substring(turn, F.lit(3), at - 3)).alias("role"),
+        return F.struct(unescape(F.regexp_replace(F.substring(turn, F.lit(3), at - 3), r"^\\", "")).alias("role"),
                         unescape(F.substring(turn, at + len(HEADER_END), F.char_length(turn))).alias("text"))
 
     return F.transform(F.slice(turns, F.lit(1), F.size(turns) - 1), parse)
@@ -54,7 +60,7 @@ def format_conversations(conversations: DataFrame, trained_role: str = "assistan
 
     def safe(t: Column) -> Column:
         clean = parse_turns(_render(t["role"], t["text"])) == F.array(t)
-        return F.struct(F.when(clean, t["role"]).otherwise(escape(t["role"])).alias("role"),
+        return F.struct(F.when(clean, t["role"]).otherwise(escape_role(t["role"])).alias("role"),
                         F.when(clean, t["text"]).otherwise(escape(t["text"])).alias("text"),
                         (t["role"] == trained_role).alias("trained"))
 

@@ -20,11 +20,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantspark.llm.tables import small, stored, texts_of
+from tenantspark.llm.tables import drop_rows, texts_of
 from tenantspark.llm.words import WordHasher
 
 #: Every ASCII character but letters and digits ends a word.
 SEPARATORS = bytes(c for c in range(128) if not chr(c).isalnum())
+#: Words that an item needs to be searched for.
+LEAST_WORDS = 5
 #: Items searched in one pass over the corpus; more items take more passes.
 ITEMS_TOGETHER = 2000
 DIMENSIONS = 256
@@ -306,7 +308,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """doc_id, item_id, cosine, covered and first_word of the best passage for each item that a document holds.
 
     ``benchmark`` has item_id, text and, if known, answer. Items and documents
-    with a null text or without words match nothing. Rows that repeat a doc_id
+    with a null text or without words match nothing, nor do items of fewer than
+    ``LEAST_WORDS`` words, which any text may hold by chance. Rows that repeat a doc_id
     or an item_id are searched each and reported once. Other columns are not read.
     """
     spark = documents.sparkSession
@@ -330,7 +333,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         space = Space(terms, np.append(np.log((total + 1) / (counts + 1)) + 0.01, 0.0))
         space.places = latent_places(texts.select("text").unionByName(part.select("text")), space)
         searched = [Item(int(i), ids, _masks(ids), space.ids(a)) for i, h, a in
-                    zip(local["item_id"], hashes, answers, strict=True) if len(ids := space.ids(h))]
+                    zip(local["item_id"], hashes, answers, strict=True) if len(ids := space.ids(h)) >= LEAST_WORDS]
         found = found.unionByName(texts.mapInArrow(_search(spark.sparkContext.broadcast(space), searched), schema))
     best = F.max_by(F.struct("cosine", "covered", "first_word"), F.struct("covered", "cosine", -F.col("first_word")))
     return found.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
@@ -338,8 +341,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``documents`` without those that hold a benchmark item; all columns stay."""
-    leaked = find_leaks(documents, benchmark).select(F.col("doc_id").alias("_leaked")).distinct()
-    return documents.join(small(stored(leaked, "leaked"), 1_000_000), F.col("doc_id").eqNullSafe(F.col("_leaked")), "left_anti")
+    return drop_rows(documents, lambda rows: find_leaks(rows, benchmark))
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

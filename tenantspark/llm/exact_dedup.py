@@ -72,9 +72,9 @@ def copy_groups(documents: DataFrame) -> DataFrame:
 
 def drop_copies(documents: DataFrame) -> DataFrame:
     """One row of ``documents`` for each text, that with the largest doc_id; all columns stay."""
-    rows = _numbered(documents)
+    rows = _numbered(documents.withColumnsRenamed({"_row": "_row_of_input"}))
     dropped = stored(_shared_texts(rows).where("keep._row <> _row").select("_row"), "radix-dropped")
-    return rows.join(small(dropped, BROADCAST_BYTES // 16), "_row", "left_anti").drop("_row")
+    return rows.join(small(dropped, BROADCAST_BYTES // 16), "_row", "left_anti").drop("_row").toDF(*documents.columns)
 
 
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:

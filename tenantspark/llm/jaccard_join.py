@@ -24,7 +24,7 @@ from tenantspark.llm.tables import small, stored, texts_of
 from tenantspark.llm.words import WordHasher, mix, shingle_hashes
 
 #: Shingles counted together when frequent ones are looked for.
-COUNTED_TOGETHER = 4_000_000
+COUNTED_TOGETHER = 1_000_000
 #: Documents from which on a shingle is frequent, and how many frequent ones are told apart.
 #: Both only change the order of shingles, never the result.
 FREQUENT_IN = 10

@@ -22,6 +22,8 @@ DIMENSIONS = 1024
 #: Labelled texts that a language's profile is learned from on average, picked by a hash of their id.
 TRAINING_TEXTS = 1500
 UNKNOWN = "und"
+#: Runs of letters multiplied together; bounds the memory that a text with many different runs takes.
+RUNS_TOGETHER = 4096
 #: Letter slots: 0 is a gap between words, 1-26 are a-z, other letters share the rest.
 SLOTS = 64
 #: Code points above hold no letters.
@@ -53,8 +55,11 @@ def text_vector(text: str | None) -> np.ndarray | None:
         return None
     runs, counts = np.unique((slots[:-2] * SLOTS + slots[1:-1]) * SLOTS + slots[2:], return_counts=True)
     first, second, third = _letters()
-    bound = first[runs // SLOTS**2] * second[runs // SLOTS % SLOTS] * third[runs % SLOTS]
-    total = counts.astype(np.float32) @ bound.astype(np.float32)
+    total = np.zeros(DIMENSIONS, dtype=np.float32)
+    for at in range(0, len(runs), RUNS_TOGETHER):
+        part = runs[at:at + RUNS_TOGETHER]
+        bound = first[part // SLOTS**2] * second[part // SLOTS % SLOTS] * third[part % SLOTS]
+        total += counts[at:at + RUNS_TOGETHER].astype(np.float32) @ bound.astype(np.float32)
     length = np.linalg.norm(total)
     return total / length if length else total
 

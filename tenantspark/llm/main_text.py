@@ -31,6 +31,8 @@ out 5 5, out 40 0, in 5 0 *, in 2 0 *, in 1 0 *, in 7 0 *, out 30 3, out 90 0, o
 in 1 0 *, out 9 1
 out 2 2, in 12 0 *, in 300 12 *, in 6 6 *, in 80 2 *, out 6 0, out 45 0, out 11 2
 in 4 4 *, in 30 1 *, in 2 2 *, in 1 1 *, out 1 1, out 150 0
+out 1 1, in 2 0 *, in 40 0 *, out 3 3, in 1 0 *, in 3 0 *, out 2 2, in 2 0 *, in 1 0 *, out 6 6, in 3 0 *
+out 4 4, in 1 0 *, in 2 0 *, in 5 5 *, in 2 0 *, out 25 0, in 3 1 *, in 1 0 *, out 8 8
 out 300 0, in 3 0 *, in 4 0 *, out 200 0, in 15 0 *, out 1 0
 any 1 1, any 2 2, any 1 1, any 3 3, any 8 0 *, any 55 1 *, any 70 0 *, any 12 0 *, any 41 3 *, any 5 3, any 6 4, any 9 2
 any 3 3, any 3 3, any 4 4, any 6 0 *, any 120 0 *, any 35 0 *, any 90 6 *, any 2 2, any 2 2, any 1 1
@@ -62,7 +64,8 @@ _BESIDE_NAMES = frozenset("""ad ads advert adverts advertisement advertising spo
     social comment comments commentlist disqus respond replies related recommended pagination pager toolbar copyright""".split())
 _ARTICLE_NAMES = re.compile(r"(?i)^(article|story|post|entry)[-_]?(body|content|text)?$")
 
-_TAG = re.compile(r"""<!--.*?(?:--!?>|\Z) | <[!?][^>]*>? | <(/?)([a-zA-Z][^\s/>]*+)((?:[^>"'=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+|["'])*+)>""",
+_TAG = re.compile(r"""<!--.*?(?:--!?>|\Z) | <[!?][^>]*>? | <(/?)([a-zA-Z][^\s/>]*+)((?:[^>"'=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+|["'])*+)>
+                      | </?[a-zA-Z][^>]*\Z""",
                   re.S | re.X)
 _ATTRIBUTE = re.compile(r"""(?i)(?<![\w-])(class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")

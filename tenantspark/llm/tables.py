@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -10,8 +12,11 @@ from tenantspark.session import fresh_dir
 
 #: Rows that one numbering bucket holds on average.
 BUCKET_ROWS = 100_000
-#: Rows of a text column that a Python task gets at a time.
+#: Most rows and bytes of a text column that a Python task gets at a time; one longer text still comes whole.
 TEXT_ROWS = 500
+TEXT_BYTES = 8 << 20
+#: Most row numbers that are broadcast.
+BROADCAST_ROWS = 1_000_000
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -26,8 +31,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def texts_of(documents: DataFrame, *columns: str | Column) -> DataFrame:
-    """The given columns, handed to Python tasks ``TEXT_ROWS`` rows at a time, as texts may be long."""
-    documents.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXT_ROWS))
+    """The given columns, handed to Python tasks in small batches, as texts may be long."""
+    conf = documents.sparkSession.conf
+    conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXT_ROWS))
+    conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(TEXT_BYTES))
     return documents.select(*columns)
 
 
@@ -36,6 +43,21 @@ def small(df: DataFrame, most_rows: int) -> DataFrame:
     return F.broadcast(df) if df.count() <= most_rows else df
 
 
+def drop_rows(documents: DataFrame, unwanted: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``documents`` without the rows that ``unwanted`` picks; all columns stay.
+
+    ``unwanted`` gets each row's text with a number of its own in place of doc_id, and
+    returns the ``doc_id`` of the rows to drop. So rows that share a doc_id, or have
+    none, are decided one by one.
+    """
+    number = "_row"
+    while number in documents.columns:
+        number += "_"
+    rows = stored(documents.withColumn(number, F.monotonically_increasing_id()), "numbered-rows")
+    dropped = unwanted(rows.select(F.col(number).alias("doc_id"), "text")).select(F.col("doc_id").alias(number)).distinct()
+    return rows.join(small(stored(dropped, "dropped-rows"), BROADCAST_ROWS), number, "left_anti").drop(number)
+
+
 def number_within(df: DataFrame, key: str, order: list[str], name: str) -> DataFrame:
     """Adds ``name``: 0, 1, 2, ... within each ``key``, without one task per key.
 

@@ -61,18 +61,27 @@ def pack_blocks(ids: np.ndarray) -> tuple[np.ndarray, bytes]:
     return np.cumsum([0, *map(len, parts[:-1])]).astype("<u8"), b"".join(parts)
 
 
-def read_block(data: bytes, at: int) -> np.ndarray:
-    """The 512 ids of the block that starts at byte ``at``."""
-    least = int.from_bytes(data[at:at + 4], "little")
-    width, count = data[at + 4], int.from_bytes(data[at + 5:at + 7], "little")
-    at += 7
-    planes = np.frombuffer(data, np.uint8, width * BLOCK // 8, at).reshape(width, BLOCK // 8)
-    offsets = np.zeros(BLOCK, dtype="<u4")
-    for bit in range(width):
-        offsets |= np.unpackbits(planes[bit]).astype("<u4") << np.uint32(bit)
-    at += width * BLOCK // 8
-    offsets[np.frombuffer(data, "<u2", count, at)] = np.frombuffer(data, "<u4", count, at + 2 * count)
-    return offsets + np.uint32(least)
+def _bytes_at(data: np.ndarray, starts: np.ndarray, kind: str) -> np.ndarray:
+    """Numbers of the given type that start at any bytes of ``data``."""
+    width = np.dtype(kind).itemsize
+    return np.ascontiguousarray(data[starts[:, None] + np.arange(width)]).view(kind)[:, 0]
+
+
+def read_blocks(data: bytes, starts: np.ndarray) -> np.ndarray:
+    """The ids of the blocks that start at the given bytes, 512 each; blocks of equal width are unpacked together."""
+    raw, starts = np.frombuffer(data, np.uint8), starts.astype(np.int64)
+    least, widths, counts = _bytes_at(raw, starts, "<u4"), raw[starts + 4], _bytes_at(raw, starts + 5, "<u2").astype(np.int64)
+    ids = np.zeros((len(starts), BLOCK), dtype="<u4")
+    for width in np.unique(widths):
+        rows = np.flatnonzero(widths == width)
+        for bit in range(width):
+            plane = raw[(starts[rows] + 7 + bit * BLOCK // 8)[:, None] + np.arange(BLOCK // 8)]
+            ids[rows] |= np.unpackbits(plane, axis=1).astype("<u4") << np.uint32(bit)
+    lists = starts + 7 + widths.astype(np.int64) * BLOCK // 8
+    row, nth = np.repeat(np.arange(len(starts)), counts), np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    places = _bytes_at(raw, lists[row] + 2 * nth, "<u2")
+    ids[row, places] = _bytes_at(raw, lists[row] + 2 * counts[row] + 4 * nth, "<u4")
+    return (ids + least[:, None]).ravel()
 
 
 def write_file(doc_ids: list[int], ids: list[np.ndarray]) -> bytes:
@@ -99,8 +108,7 @@ def read_ids(data: bytes, first: int, count: int) -> np.ndarray:
     if not count:
         return np.zeros(0, dtype="<u4")
     blocks = read_index(data)[2][first // BLOCK:(first + count - 1) // BLOCK + 1]
-    found = np.concatenate([read_block(data, int(at)) for at in blocks])
-    return found[first % BLOCK:first % BLOCK + count]
+    return read_blocks(data, blocks)[first % BLOCK:first % BLOCK + count]
 
 
 def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str | None = None,
@@ -108,8 +116,8 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str | N
     """Writes all documents' ids to files under ``folder`` in ascending doc_id order.
 
     Each text's ids are followed by ``end_id``; a null text is ``end_id`` alone.
-    doc_id must be a whole number and not null. Rows that repeat a doc_id follow
-    each other. Returns path, start (ids in earlier files) and n_tokens per file;
+    doc_id must be a whole number; rows without one are left out, as nothing could
+    find them in the files. Rows that repeat a doc_id follow each other. Returns path, start (ids in earlier files) and n_tokens per file;
     a retried task writes a file of its own, and only files listed here count.
     """
     spark = documents.sparkSession
@@ -134,7 +142,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str | N
                                               "last_id": [doc_ids[-1]], "n_tokens": [sum(map(len, ids))]})
 
     ranged = (texts_of(documents, F.col("doc_id").cast("long").alias("doc_id"), F.col("text"))
-              .repartitionByRange(int(files), "doc_id").sortWithinPartitions("doc_id"))
+              .where("doc_id IS NOT NULL").repartitionByRange(int(files), "doc_id").sortWithinPartitions("doc_id"))
     written = stored(ranged.mapInArrow(write, "path string, first_id long, last_id long, n_tokens long"), "token-files")
     manifest = written.orderBy("first_id", "last_id").toPandas()  # one row per file
     manifest["start"] = manifest["n_tokens"].cumsum() - manifest["n_tokens"]

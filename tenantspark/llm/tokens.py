@@ -16,7 +16,7 @@ import numpy as np
 
 DEFAULT_FILE = "word_bpe_49k.json"
 #: Words remembered by a worker before it starts afresh.
-MEMO_WORDS = 400_000
+MEMO_WORDS = 200_000
 _TRAILING = ".,!*#$%&?;:"
 
 
