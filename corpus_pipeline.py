@@ -7,14 +7,13 @@ the other tables, and returns a DataFrame; ``run`` writes each result as Parquet
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tenantspark.llm.decontamination import drop_leaks
 from tenantspark.llm.exact_dedup import drop_copies
 from tenantspark.llm.jaccard_join import similar_documents
 from tenantspark.llm.language_id import UNKNOWN, identify_language, learn_profiles
 from tenantspark.llm.packing import pack_documents
-from tenantspark.llm.tables import small, stored
+from tenantspark.llm.tables import drop_rows, stored
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
@@ -33,10 +32,8 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def keep_dissimilar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group whose five-word shingles overlap by 80 % and more."""
-    groups = similar_documents(docs, SHINGLE_WORDS, SIMILAR_PERCENT)
-    dropped = stored(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_dropped")).distinct(),
-                     "similar-dropped")
-    return docs.join(small(dropped, 1_000_000), F.col("doc_id") == F.col("_dropped"), "left_anti")
+    return drop_rows(docs, lambda rows: similar_documents(rows, SHINGLE_WORDS, SIMILAR_PERCENT)
+                     .where("doc_id <> component_id"))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
