@@ -5,8 +5,8 @@ scanned in a cycle. Counting starts with single words; a longer phrase joins as
 soon as both phrases that it consists of but for one word have turned up often
 enough, and leaves after one full cycle, when every shard has been counted once.
 So lengths are counted side by side, and most phrases that can't be frequent are
-never counted. Which phrases are due is told by tables of a fixed number of
-slots: several phrases may share a slot, which only lets more of them in.
+never counted. Which phrases are due is told by tables of a fixed number of slots
+that frequent phrases mark; a phrase that shares a marked slot is counted in vain.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantspark.functions.common import top_k_per
-from tenantspark.llm.tables import stored, texts_of
+from tenantspark.llm.tables import small, stored, texts_of
 from tenantspark.llm.words import mix
 from tenantspark.session import fresh_dir
 
@@ -29,14 +29,16 @@ LEAST_TIMES = 10
 TOP_PHRASES = 2000
 #: A phrase goes if a longer one makes up this share of its occurrences.
 COVERED_PERCENT = 50
-SHARDS = 4
+SHARDS = 2
 #: Slots that tell from which scan on phrases count as frequent; the tables' size bounds what tasks receive.
-SLOTS = 1 << 22
+SLOTS = 1 << 23
 NEVER = 255
 #: Bytes of text counted together, and phrases and words of a language that a task holds.
 CHUNK_BYTES = 4 << 20
 HELD_PHRASES = 1_000_000
 HELD_WORDS = 400_000
+#: Most keys of frequent phrases that are broadcast.
+BROADCAST_KEYS = 2_000_000
 #: Bits of a word's number within a phrase; a chunk can't add more words than they tell apart.
 BITS = 21
 
@@ -126,10 +128,11 @@ class PhraseCounter:
             times = np.bincount(places, np.concatenate([n for _, n in found])).astype(np.int64)
             parts = [phrases >> BITS * i & (1 << BITS) - 1 for i in reversed(range(length))]
             texts = pc.binary_join_element_wise(*(names.take(pa.array(p)) for p in parts), b" ").cast(pa.string())
+            latest = np.maximum.reduce([self.words_ready[slots_of(hashes[p])] for p in parts])
             yield pa.RecordBatch.from_arrays(
                 [pa.array([self.lang] * len(phrases)), texts, pa.array(np.full(len(phrases), length, dtype=np.int32)),
-                 pa.array(slots_of(*(hashes[p] for p in parts)).astype(np.int32)), pa.array(times)],
-                names=["lang", "phrase", "words", "slot", "n"])
+                 pa.array(slots_of(*(hashes[p] for p in parts)).astype(np.int32)), pa.array(latest.astype(np.int32)),
+                 pa.array(times)], names=["lang", "phrase", "words", "slot", "latest", "n"])
 
 
 def count_due(scan: int, words_ready, pairs_ready):
@@ -166,26 +169,37 @@ def count_phrases(documents: DataFrame, least: int) -> tuple[DataFrame, DataFram
     spark = documents.sparkSession
     folder = fresh_dir(spark, "phrases")
     texts = texts_of(documents, F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    texts.withColumn("shard", F.monotonically_increasing_id() % SHARDS).write.partitionBy("shard").parquet(f"{folder}/texts")
+    texts.withColumn("shard", F.monotonically_increasing_id() % SHARDS).write.partitionBy("shard").parquet(
+        f"{folder}/texts", compression="zstd")
     shards = spark.read.schema("lang string, text string, shard int").parquet(f"{folder}/texts")
-    columns = "lang string, phrase string, words int, slot int, n long"
+    columns = "lang string, phrase string, words int, slot int, latest int, n long"
     ready = {words: np.full(SLOTS, NEVER, dtype=np.uint8) for words in (1, 2)}
+    key = F.xxhash64("lang", "phrase").alias("key")  # equal keys only let more phrases be counted to the end
+
+    def frequent_keys(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("words", key).agg(F.sum("n").alias("n"), F.min("slot").alias("slot")).where(F.col("n") >= least)
+
     scan, last = 0, SHARDS - 1
     while scan <= last:
         due_now = count_due(scan, *(spark.sparkContext.broadcast(table) for table in ready.values()))
         (shards.where(F.col("shard") == scan % SHARDS).select("lang", "text").mapInArrow(due_now, columns)
-         .write.parquet(f"{folder}/counts/scan={scan}"))
+         .write.parquet(f"{folder}/counts/scan={scan}", compression="zstd"))
         counts = spark.read.schema(columns).parquet(f"{folder}/counts")
-        frequent = counts.where("words < 3").groupBy("words", "slot").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-        found = frequent.select("words", "slot").toPandas()  # at most SLOTS rows for each length
-        for words, table in ready.items():
-            slots = found["slot"].to_numpy()[found["words"].to_numpy() == words]
-            slots = slots[table[slots] == NEVER]
-            table[slots] = scan
-            last = max(last, scan + SHARDS) if len(slots) else last
+        if scan < 2 * SHARDS:  # later scans count three words only
+            in_cycle = counts.where(f"words = 1 AND {scan} < {SHARDS} OR words = 2 AND {scan} <= latest + {SHARDS}")
+            frequent_keys(in_cycle).select("words", "key", "slot").write.parquet(f"{folder}/frequent/scan={scan}")
+            frequent = spark.read.schema("words int, key long, slot int").parquet(f"{folder}/frequent")
+            found = frequent.where(f"scan = {scan}").select("words", "slot").distinct().toPandas()  # SLOTS rows a length at most
+            for words, table in ready.items():
+                slots = found["slot"].to_numpy()[found["words"].to_numpy() == words]
+                slots = slots[table[slots] == NEVER]
+                table[slots] = scan
+                last = max(last, scan + SHARDS) if len(slots) else last
         scan += 1
-    frequent = counts.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    return stored(frequent, "frequent-phrases"), counts.where("words = 1").groupBy("lang").agg(F.sum("n").alias("n"))
+    wanted = frequent.select("key").union(frequent_keys(counts.where("words = 3")).select("key")).distinct()
+    totals = (counts.withColumn("key", key).join(small(stored(wanted, "frequent-keys"), BROADCAST_KEYS), "key", "left_semi")
+              .groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+    return stored(totals, "frequent-phrases"), counts.where("words = 1").groupBy("lang").agg(F.sum("n").alias("n"))
 
 
 def collocations(documents: DataFrame, least: int = LEAST_TIMES, top: int = TOP_PHRASES) -> DataFrame:
