@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from tenantspark.functions.json import iso_text
 from tenantspark.functions.sequence import number_rows
 from tenantspark.operators.reports import distinct_log
-from tenantspark.sources.tables import SCHEMAS
+from tenantspark.sources.tables import PRIMARY_KEYS, SCHEMAS
 
 AUDITED = {"products": "products", "shop_orders": "orders", "order_items": "order_items",
            "invoices": "invoices"}
@@ -104,6 +104,24 @@ def append_audit(existing: DataFrame, entries: DataFrame, order: Sequence[str],
     return numbered.withColumn("log_id", F.coalesce(F.col("_top"), F.lit(0)) + F.col("_n")).drop("_n", "_top")
 
 
+def row_key() -> Column:
+    """The id of the row that an audit entry's images describe, null if it can't be read. The
+    entry's own row_id may be null or name a parent row."""
+    image = F.coalesce("new_value", "old_value")
+    ids = [F.when(F.col("table_name") == name, F.get_json_object(image, f"$.{PRIMARY_KEYS[table]}")) for table, name in AUDITED.items()]
+    return F.coalesce(*ids)
+
+
+def rows_at(audit: DataFrame, at: Column) -> DataFrame:
+    """The last image of every row that existed at the time ``at``: tenant_id, table_name, row_key,
+    log_id, changed_at and image. Of changes at the same time, that with the higher log id decides."""
+    changes = audit.where(F.col("created_at") <= at).withColumn("row_key", row_key()).where("row_key IS NOT NULL")
+    last = changes.groupBy("tenant_id", "table_name", "row_key").agg(F.max_by(
+        F.struct("log_id", "created_at", "operation", "new_value"), F.struct("created_at", "log_id")).alias("c"))
+    return last.where("c.operation <> 'DELETE' AND c.new_value IS NOT NULL").select(
+        "tenant_id", "table_name", "row_key", "c.log_id", F.col("c.created_at").alias("changed_at"), F.col("c.new_value").alias("image"))
+
+
 def audit_field_diff(audit: DataFrame) -> DataFrame:
     """One row per top-level key whose value differs between the old and new image of an UPDATE.
 

@@ -35,7 +35,8 @@ def write_audit(spark: SparkSession, existing: DataFrame, entries: DataFrame, te
     """Append audit entries with rising log ids: shared and schema-per-tenant tenants to the
     central log (after the largest id of ``existing``), database-per-tenant tenants to their
     own database's log (after the largest id per ``db_name`` in ``existing_local``, or from 1)."""
-    local = tenants.where(F.col("model") == "db_per_tenant").select("tenant_id", "db_name")
+    # A tenant without a database name has no log of its own, so its entries stay in the central one.
+    local = tenants.where("model = 'db_per_tenant' AND db_name IS NOT NULL").select("tenant_id", "db_name")
     order = ["created_at", "table_name", "operation", "row_id"]
     entries = entries.checkpoint(eager=True)
     central = entries.join(local, "tenant_id", "left_anti")

@@ -69,6 +69,12 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def finished(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark job has written ``path`` to its end."""
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)
+
+
 def run_all(*jobs):
     """Run independent Spark actions (such as writes of different tables) concurrently.
 
