@@ -37,8 +37,9 @@ def json_field(doc: Column | str, key: str) -> Column:
 
     Strings come without quotes; numbers as written, such as ``129.90`` or ``1e3``.
     """
-    # Inside brackets, text after the document makes it malformed too.
-    whole = F.try_parse_json(F.concat(F.lit("["), _col(doc), F.lit("]"))).isNotNull()
+    # Inside brackets, text after the document makes it malformed too, or a second element.
+    listed = F.try_parse_json(F.concat(F.lit("["), _col(doc), F.lit("]")))
+    whole = listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
     value = F.get_json_object(_col(doc), key_path(key))
     # JSON readers rewrite fractions, so documents with a number at the key are read with quoted numbers.
     written = F.get_json_object(F.regexp_replace(_col(doc), _NEXT_NUMBER, '$1"$2"'), key_path(key))

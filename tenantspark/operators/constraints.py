@@ -17,7 +17,6 @@ from tenantspark.sources.tables import (
     INVOICE_STATUSES, MODELS, ORDER_STATUSES, PRIMARY_KEYS, REQUIRED, ROLES, STORED_TO_API,
     TENANT_STATUSES, TIERS)
 
-MONEY_MAX = 9_999_999_999.99
 
 
 def _explode_hits(df: DataFrame, table: str, key: str, hits: Mapping[str, Column],

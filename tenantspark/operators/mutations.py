@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tenantspark.functions.common import ts_lit
 from tenantspark.operators import requests as rq
 from tenantspark.operators.joins import authorize
-from tenantspark.operators.ordered import settle
+from tenantspark.operators.ordered import LAST, settle
 from tenantspark.sources.tables import ORDER_STATUSES, SCHEMAS
 
 PRODUCT_PATCH = ("name", "sku", "price", "is_active")
@@ -378,6 +378,14 @@ def flatten(accepted: DataFrame) -> DataFrame:
     return accepted.selectExpr(*exprs).checkpoint(eager=True)
 
 
+def in_transaction_order(accepted: DataFrame) -> DataFrame:
+    """``accepted`` with ``seq`` as the place in which ``settle`` ran each write: whole transactions, by their first."""
+    starts = accepted.groupBy("_txn").agg(F.min("seq").alias("_start"))
+    last = F.lit(LAST)
+    return accepted.join(starts, "_txn").withColumn("seq", F.struct(
+        F.coalesce("_start", last).alias("start"), "_txn", F.coalesce("seq", last).alias("seq"), "request_id")).drop("_start")
+
+
 def _patched(stored: DataFrame, patches: DataFrame, key: str, cols: tuple[str, ...],
              now: Column, null_keeps: bool) -> tuple[DataFrame, DataFrame]:
     """Apply patches (latest by seq wins per column) to ``stored``; returns (new table, changes).

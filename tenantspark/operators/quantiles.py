@@ -64,17 +64,6 @@ def _at_ranks(iv: DataFrame, keys: list[str], value: str, ranks: DataFrame) -> D
     return ranks.join(iv, cond, "inner").select(*keys, "slot", "value")
 
 
-def values_at_ranks(values: DataFrame, keys: Sequence[str], value: str,
-                    ranks: DataFrame) -> DataFrame:
-    """For each row (keys, slot, rank) of ``ranks``, the group's value at that 0-based rank."""
-    return _at_ranks(rank_intervals(values, keys, value), list(keys), value, ranks)
-
-
-def group_sizes(values: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    return (values.where(F.col(value).isNotNull()).groupBy(*keys)
-                  .agg(F.count(F.lit(1)).alias("n")))
-
-
 def ranks_table(sizes: DataFrame, keys: Sequence[str], rank_of: Mapping[str, Column]) -> DataFrame:
     """One row per group and named rank expression (a function of column ``n``)."""
     names = list(rank_of)

@@ -36,7 +36,7 @@ def _rule_breaks(table: str) -> dict[str, Column]:
     if table == "products":
         return {"rule:price": ge0("price")}
     if table == "shop_orders":
-        return {"rule:status": in_set("status", ORDER_STATUSES)}
+        return {"rule:total_amount": ge0("total_amount"), "rule:status": in_set("status", ORDER_STATUSES)}
     if table == "order_items":
         return {"rule:unit_price": ge0("unit_price"),
                 "rule:quantity": ~F.coalesce(F.col("quantity") > 0, F.lit(True))}
@@ -129,7 +129,7 @@ o AS (
   SELECT tenant_id, 'orders' AS table_name,
     (order_id IS NULL OR tenant_id IS NULL OR user_id IS NULL OR status IS NULL OR total_amount IS NULL
      OR currency IS NULL OR shipping_addr IS NULL OR created_at IS NULL OR updated_at IS NULL
-     OR status NOT IN ('pending', 'confirmed', 'shipped', 'delivered', 'cancelled', 'refunded')
+     OR status NOT IN ('pending', 'confirmed', 'shipped', 'delivered', 'cancelled', 'refunded') OR total_amount < 0
      OR length(currency) > 3 OR tenant_id NOT IN (SELECT tenant_id FROM reg)) AS bad
   FROM shop_orders),
 i AS (

@@ -128,7 +128,7 @@ def apply_write_requests(spark: SparkSession, root: str, out: str | None = None,
     stored = stored_tables(spark, root)
     assessed = mu.assess_transactions(read_table(spark, root, "api_requests"), stored)
     staged = _stage(spark, assessed, out)
-    applied = mu.apply(staged.where(F.col("reason").isNull()), stored, now)
+    applied = mu.apply(mu.in_transaction_order(staged.where(F.col("reason").isNull())), stored, now)
     audit = read_table(spark, root, "audit_log").select("log_id")
     run_all(*[(lambda n=n, f=f: f.write.mode("errorifexists").parquet(f"{out}/{n}"))
               for n, f in (("products", applied.products), ("shop_orders", applied.orders),

@@ -36,3 +36,8 @@ def test_ranks_do_not_depend_on_exchange_reuse(spark):
     finally:
         spark.conf.unset("spark.sql.exchange.reuse")
     assert tuple(got) == (0, 200_000, 200_000)
+
+
+def test_json_field_of_two_documents_is_malformed(spark):
+    docs = spark.createDataFrame([('{"n": 1},{"x": 2}',), ('{"n": 1}, null',), ('{"n": 1} ',)], "doc string")
+    assert [r[0] for r in docs.select(json_field("doc", "n")).collect()] == [None, None, "1"]

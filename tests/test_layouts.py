@@ -69,3 +69,10 @@ def test_registry_read_refuses_inactive_unknown_and_other_tables(spark, laid_out
 
 def test_load_tenant_layouts_matches_sql(spark, sf_mid):
     assert_same(layout_jobs.load_tenant_layouts(spark, sf_mid), sf_mid, layout_jobs.LOAD_TENANT_LAYOUTS_SQL)
+
+
+def test_negative_order_totals_are_quarantined(spark, sf_small):
+    tenants = read_table(spark, sf_small, "tenants")
+    orders = read_table(spark, sf_small, "shop_orders").limit(3).withColumn("total_amount", F.lit(-1).cast("decimal(12,2)"))
+    found = layout_jobs.validate_rows(orders, "shop_orders", tenants, {}).select("_violations").collect()
+    assert len(found) == 3 and all(r[0] == ["rule:total_amount"] for r in found)

@@ -33,7 +33,7 @@ def test_later_requests_meet_what_earlier_ones_left(spark, stored):
 
 
 def one_by_one(writes):
-    """Accepted transactions: each runs on a copy of the state, which is kept if no write fails."""
+    """Accepted transactions and the SKUs afterwards: each runs on a copy of the state, which is kept if no write fails."""
     products, orders, items = dict(PRODUCTS), {"o1", "o2"}, {"p1": "o1"}
     accepted = set()
     for txn in dict.fromkeys(t for t, *_ in writes):
@@ -56,7 +56,7 @@ def one_by_one(writes):
         if ok:
             products, orders = p, o
             accepted.add(txn)
-    return accepted
+    return accepted, sorted(products.values())
 
 
 def test_random_batches_match_a_run_one_by_one(spark, stored):
@@ -77,9 +77,14 @@ def test_random_batches_match_a_run_one_by_one(spark, stored):
             else:
                 table = "orders" if verb == "drop_order" else "products"
                 rows.append(req(f"r{i}", "delete_data", table=table, row_key=key, txn=txn, seq=i))
-        got = decide(spark, stored, rows)
+        assessed = mu.assess_transactions(spark.createDataFrame(rows, REQ), stored).checkpoint(eager=True)
+        got = {r.request_id: r.reason for r in assessed.collect()}
         applied = {w[0] for i, w in enumerate(writes) if got[f"r{i}"] is None}
-        assert applied == one_by_one(writes)
+        accepted, skus = one_by_one(writes)
+        assert applied == accepted
+        after = mu.apply(mu.in_transaction_order(assessed.where("reason IS NULL")), stored).products
+        mine = after.join(stored.products.where("sku NOT IN ('SKU-1', 'SKU-2')").select("product_id"), "product_id", "left_anti")
+        assert sorted(r.sku for r in mine.collect()) == skus
 
 
 def test_requests_on_their_own_and_empty_user_patches(spark, stored):
