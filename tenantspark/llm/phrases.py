@@ -62,11 +62,16 @@ class Words(dict):
         return number
 
 
-def slots_of(first: np.ndarray, *more: np.ndarray) -> np.ndarray:
-    """The slots of phrases whose words have the given hashes."""
+def keys_of(first: np.ndarray, *more: np.ndarray) -> np.ndarray:
+    """A number for each phrase whose words have the given hashes; its last two bits are the phrase's length."""
     for other in more:
         first = mix(first) + other
-    return (mix(first) % np.uint64(SLOTS)).astype(np.int64)
+    return (mix(first) & np.uint64(2**64 - 4) | np.uint64(1 + len(more))).view(np.int64)
+
+
+def slots_of(*hashes: np.ndarray) -> np.ndarray:
+    """The slots of phrases whose words have the given hashes."""
+    return (keys_of(*hashes) >> 2) % SLOTS
 
 
 def due(scan: int, *ready: np.ndarray) -> np.ndarray:
@@ -131,8 +136,8 @@ class PhraseCounter:
             latest = np.maximum.reduce([self.words_ready[slots_of(hashes[p])] for p in parts])
             yield pa.RecordBatch.from_arrays(
                 [pa.array([self.lang] * len(phrases)), texts, pa.array(np.full(len(phrases), length, dtype=np.int32)),
-                 pa.array(slots_of(*(hashes[p] for p in parts)).astype(np.int32)), pa.array(latest.astype(np.int32)),
-                 pa.array(times)], names=["lang", "phrase", "words", "slot", "latest", "n"])
+                 pa.array(keys_of(*(hashes[p] for p in parts))), pa.array(latest.astype(np.int32)),
+                 pa.array(times)], names=["lang", "phrase", "words", "key", "latest", "n"])
 
 
 def count_due(scan: int, words_ready, pairs_ready):
@@ -172,12 +177,13 @@ def count_phrases(documents: DataFrame, least: int) -> tuple[DataFrame, DataFram
     texts.withColumn("shard", F.monotonically_increasing_id() % SHARDS).write.partitionBy("shard").parquet(
         f"{folder}/texts", compression="zstd")
     shards = spark.read.schema("lang string, text string, shard int").parquet(f"{folder}/texts")
-    columns = "lang string, phrase string, words int, slot int, latest int, n long"
+    columns = "lang string, phrase string, words int, key long, latest int, n long"
     ready = {words: np.full(SLOTS, NEVER, dtype=np.uint8) for words in (1, 2)}
-    key = F.xxhash64("lang", "phrase").alias("key")  # equal keys only let more phrases be counted to the end
+    # Phrases with equal keys only let more of them be counted to the end, where texts decide.
+    slot = F.pmod(F.shiftright("key", 2), F.lit(SLOTS)).cast("int").alias("slot")
 
     def frequent_keys(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("words", key).agg(F.sum("n").alias("n"), F.min("slot").alias("slot")).where(F.col("n") >= least)
+        return counts.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("key")
 
     scan, last = 0, SHARDS - 1
     while scan <= last:
@@ -187,17 +193,17 @@ def count_phrases(documents: DataFrame, least: int) -> tuple[DataFrame, DataFram
         counts = spark.read.schema(columns).parquet(f"{folder}/counts")
         if scan < 2 * SHARDS:  # later scans count three words only
             in_cycle = counts.where(f"words = 1 AND {scan} < {SHARDS} OR words = 2 AND {scan} <= latest + {SHARDS}")
-            frequent_keys(in_cycle).select("words", "key", "slot").write.parquet(f"{folder}/frequent/scan={scan}")
-            frequent = spark.read.schema("words int, key long, slot int").parquet(f"{folder}/frequent")
-            found = frequent.where(f"scan = {scan}").select("words", "slot").distinct().toPandas()  # SLOTS rows a length at most
+            frequent_keys(in_cycle).write.parquet(f"{folder}/frequent/scan={scan}")
+            frequent = spark.read.schema("key long").parquet(f"{folder}/frequent")
+            found = frequent.where(f"scan = {scan}").select(F.expr("key & 3 AS words"), slot).distinct().toArrow()  # at most SLOTS rows a length
             for words, table in ready.items():
                 slots = found["slot"].to_numpy()[found["words"].to_numpy() == words]
                 slots = slots[table[slots] == NEVER]
                 table[slots] = scan
                 last = max(last, scan + SHARDS) if len(slots) else last
         scan += 1
-    wanted = frequent.select("key").union(frequent_keys(counts.where("words = 3")).select("key")).distinct()
-    totals = (counts.withColumn("key", key).join(small(stored(wanted, "frequent-keys"), BROADCAST_KEYS), "key", "left_semi")
+    wanted = frequent.select("key").union(frequent_keys(counts.where("words = 3"))).distinct()
+    totals = (counts.join(small(stored(wanted, "frequent-keys"), BROADCAST_KEYS), "key", "left_semi")
               .groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
     return stored(totals, "frequent-phrases"), counts.where("words = 1").groupBy("lang").agg(F.sum("n").alias("n"))
 
