@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from tenantspark.functions.json import iso_text
 from tenantspark.functions.sequence import number_rows
@@ -122,6 +123,34 @@ def rows_at(audit: DataFrame, at: Column) -> DataFrame:
         "tenant_id", "table_name", "row_key", "c.log_id", F.col("c.created_at").alias("changed_at"), F.col("c.new_value").alias("image"))
 
 
+def _fields(image: str) -> Column:
+    """An image's top-level fields, none if it is null or no object."""
+    return F.coalesce(F.from_json(F.coalesce(F.col(image), F.lit("{}")), "map<string,variant>"),
+                      F.create_map().cast("map<string,variant>"))
+
+
+def chain_gaps(audit: DataFrame) -> DataFrame:
+    """Changes whose old image isn't the state that the change before them left the row in.
+
+    A row's changes follow one another by created_at, then log_id; its first one is
+    never a gap. Images compare by value, null equals null only. ``fields_changed``
+    counts the top-level fields that differ. Only digests of the images are
+    sorted; the images themselves are read again for the gaps alone.
+    """
+    digest = lambda image: F.xxhash64(F.coalesce(F.to_json(F.try_parse_json(image)), F.col(image), F.lit("")), F.col(image).isNull())
+    changes = audit.select("log_id", "tenant_id", "table_name", row_key().alias("row_key"), "created_at",
+                           digest("old_value").alias("before"), digest("new_value").alias("after")).where("row_key IS NOT NULL")
+    order = Window.partitionBy("tenant_id", "table_name", "row_key").orderBy("created_at", "log_id")
+    gaps = (changes.distinct().withColumns({"left": F.lag("after").over(order), "previous_log_id": F.lag("log_id").over(order)})
+            .where("left <> before").select("log_id", "previous_log_id", "tenant_id", "table_name", "row_key").checkpoint(eager=True))
+    old = distinct_log(audit.join(gaps.select("log_id"), "log_id", "left_semi"), "old_value")
+    new = distinct_log(audit.join(gaps.select(F.col("previous_log_id").alias("log_id")), "log_id", "left_semi"), "new_value")
+    both = gaps.join(old, "log_id").join(new.withColumnRenamed("log_id", "previous_log_id"), "previous_log_id")
+    differs = F.map_zip_with(_fields("old_value"), _fields("new_value"), lambda k, a, b: ~F.to_json(a).eqNullSafe(F.to_json(b)))
+    return both.select("log_id", "previous_log_id", "tenant_id", "table_name", "row_key",
+                       F.size(F.filter(F.map_values(differs), lambda d: d)).alias("fields_changed"))
+
+
 def audit_field_diff(audit: DataFrame) -> DataFrame:
     """One row per top-level key whose value differs between the old and new image of an UPDATE.
 
