@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock for date parts and formatting,
 # adaptive execution to size shuffles, pick broadcast joins from measured sizes
@@ -75,6 +75,19 @@ def finished(spark: SparkSession, path: str) -> bool:
     return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)
 
 
+def add_part(part: DataFrame, store: str) -> None:
+    """Write ``part`` to a folder of its own under ``store``, in one job."""
+    part.write.mode("errorifexists").parquet(f"{store.rstrip('/')}/part-{uuid.uuid4().hex}")
+
+
+def read_parts(spark: SparkSession, store: str, schema: str) -> DataFrame:
+    """All parts under ``store`` whose jobs finished; what stopped jobs left behind is never read."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{store.rstrip('/')}/part-*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks) or []
+    paths = [mark.getPath().getParent().toString() for mark in found]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 def run_all(*jobs):
     """Run independent Spark actions (such as writes of different tables) concurrently.
 
