@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from tenantspark.operators.quantiles import percentiles, pick_ranks
 
@@ -134,3 +135,29 @@ def approx_latency_percentiles(samples: DataFrame, accuracy: int = 10_000) -> Da
     q = ok.groupBy(*GROUP).agg(F.percentile_approx("latency_ms", [0.5, 0.95, 0.99], accuracy).alias("_q"))
     return q.select(*GROUP, F.col("_q")[0].alias("p50_ms"), F.col("_q")[1].alias("p95_ms"),
                     F.col("_q")[2].alias("p99_ms"))
+
+
+# Size of a run's latency sketch. Ranks are off by about 0.25% of the samples, merged or not; a sketch
+# takes some 30 KB however many samples it stands for, and keeps all of up to this many.
+SKETCH_SIZE = 2000
+
+
+def run_sketches(samples: DataFrame) -> DataFrame:
+    """One mergeable summary of the successful uncached latencies per run and group."""
+    return samples.where("success AND NOT cached AND latency_ms IS NOT NULL").groupBy("run_id", *GROUP).agg(
+        F.count("latency_ms").alias("samples"), F.kll_sketch_agg_double("latency_ms", SKETCH_SIZE).alias("sketch"))
+
+
+def run_trend(sketches: DataFrame) -> DataFrame:
+    """Each run's latency percentiles beside those of all runs before it taken together.
+
+    Percentiles are latencies that occurred, with the rank error of the sketches; counts are exact.
+    """
+    before = Window.partitionBy(*GROUP).orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
+    both = sketches.withColumns({"earlier_samples": F.coalesce(F.sum("samples").over(before), F.lit(0)),
+                                 "earlier": F.kll_merge_agg_double("sketch", SKETCH_SIZE).over(before)})
+    at = lambda sketch, p: F.kll_sketch_get_quantile_double(sketch, F.lit(p))
+    named = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
+    return both.select(
+        "run_id", *GROUP, "samples", *[at("sketch", p).alias(name) for name, p in named.items()], "earlier_samples",
+        *[F.when(F.col("earlier_samples") > 0, at("earlier", p)).alias(f"earlier_{name}") for name, p in named.items()])

@@ -200,6 +200,25 @@ def product_sales(items: DataFrame) -> DataFrame:
         money_sum("line_total").alias("revenue"))
 
 
+def bought_together(items: DataFrame) -> DataFrame:
+    """Pairs of products that orders of a tenant hold together, and how much more often than by chance.
+
+    An order holds a product once, however many items name it. Pairs are counted where they
+    are formed, before anything is shuffled by pair.
+    """
+    held = items.select("tenant_id", "order_id", "product_id").where("product_id IS NOT NULL").distinct()
+    orders = items.groupBy("tenant_id").agg(F.count_distinct("order_id").alias("all_orders"))
+    sold = held.groupBy("tenant_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
+    product = lambda df, side, *more: df.select("tenant_id", F.col("product_id").alias(f"product_{side}"), *more)
+    pairs = product(held, "a", "order_id").join(product(held, "b", "order_id"), ["tenant_id", "order_id"]).where("product_a < product_b")
+    counted = pairs.groupBy("tenant_id", "product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
+    for side in "ab":
+        counted = counted.join(product(sold, side, F.col("n").alias(f"orders_{side}")), ["tenant_id", f"product_{side}"])
+    return counted.join(orders, "tenant_id").select(
+        "tenant_id", "product_a", "product_b", "orders_together", "orders_a", "orders_b",
+        (F.col("orders_together").cast("double") * F.col("all_orders") / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift"))
+
+
 def tenant_leaderboard(top: DataFrame, tenants: DataFrame, by: str = "revenue") -> DataFrame:
     """Rank an already limited revenue result and show revenue as percent of the largest.
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tenantspark.operators import latency as ops
-from tenantspark.session import fresh_dir, prepare
+from tenantspark.session import add_part, fresh_dir, prepare, read_parts
 from tenantspark.sources.exports import write_csv
 from tenantspark.sources.tables import read_table
 
+import pyspark.sql.functions as F
 import pyspark.sql.types as T
 
 
@@ -149,3 +150,19 @@ SELECT u.model, u.tenant_count, u.operation, p50_ms, p95_ms, p99_ms, throughput,
        CASE WHEN coalesce(c.cached_p50, 0.0) = 0 THEN 1.0 ELSE uncached_p50 / c.cached_p50 END AS cache_speedup
 FROM u LEFT JOIN c USING (model, tenant_count, operation)
 """
+
+
+RUN_SKETCHES = "run_id bigint, model string, tenant_count int, operation string, samples bigint, sketch binary"
+
+
+def latency_run_trend(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Compare each benchmark run's latencies with those of all runs before it.
+
+    ``store`` keeps one small summary per run and group. Only samples of runs after the last stored one
+    are read, so a run has to be complete when this job first sees it.
+    """
+    store = store or fresh_dir(spark, "latency-runs")
+    samples = _samples(spark, root)
+    last = read_parts(spark, store, RUN_SKETCHES).agg(F.max("run_id")).first()[0]
+    add_part(ops.run_sketches(samples if last is None else samples.where(F.col("run_id") > last)), store)
+    return ops.run_trend(read_parts(spark, store, RUN_SKETCHES))

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantspark.functions.common import ts_lit
+from tenantspark.operators import impact
 from tenantspark.operators import lifecycle as ops
 from tenantspark.session import fresh_dir, prepare
-from tenantspark.sources.tables import read_table
+from tenantspark.sources.tables import BUSINESS_TABLES, read_table
 
 PURGE_TABLES = ("tenants", "tenant_users", "products", "shop_orders", "order_items", "invoices", "audit_log")
 
@@ -131,3 +132,43 @@ SELECT u.user_id, t.db_name, u.email, u.role, u.is_active, u.created_at
 FROM tenant_users u JOIN tenants t ON t.tenant_id = u.tenant_id AND t.model = 'db_per_tenant'
 WHERE u.user_id NOT IN (SELECT user_id FROM local_users)
 """
+
+
+def delete_impact(spark: SparkSession, root: str, targets: DataFrame | None = None) -> DataFrame:
+    """Which rows would go with the ``targets`` (default: all deactivated tenants and every row that
+    an API request asks to delete), and which rows block a deletion."""
+    tables = {name: _t(spark, root, name) for name in ("tenants", "tenant_users", *BUSINESS_TABLES)}
+    if targets is None:
+        targets = impact.requested_deletes(tables["tenants"], _t(spark, root, "api_requests"))
+    return impact.delete_impact(targets, tables)
+
+
+DELETE_IMPACT_SQL = """
+WITH t AS (
+  SELECT 'tenants' AS target_table, tenant_id AS target_key FROM tenants WHERE status = 'deactivated'
+  UNION SELECT table_name, row_key FROM api_requests WHERE action = 'delete_data' AND table_name IN ('products', 'orders')
+  UNION SELECT 'tenant_users', row_key FROM api_requests WHERE action = 'delete_user'),
+r AS (
+  SELECT 'tenants' AS table_name, tenant_id AS row_key, tenant_id, NULL AS order_id FROM tenants
+  UNION ALL SELECT 'tenant_users', user_id, tenant_id, NULL FROM tenant_users
+  UNION ALL SELECT 'products', product_id, tenant_id, NULL FROM products
+  UNION ALL SELECT 'orders', order_id, tenant_id, NULL FROM shop_orders
+  UNION ALL SELECT 'order_items', item_id, tenant_id, order_id FROM order_items
+  UNION ALL SELECT 'invoices', invoice_id, tenant_id, NULL FROM invoices),
+first AS (
+  SELECT t.*, r.table_name, r.row_key FROM t JOIN r ON r.table_name = t.target_table AND r.row_key = t.target_key
+  UNION SELECT t.*, r.table_name, r.row_key FROM t JOIN r ON t.target_table = 'tenants' AND r.tenant_id = t.target_key),
+removed AS (
+  SELECT * FROM first
+  UNION SELECT f.target_table, f.target_key, r.table_name, r.row_key
+  FROM first f JOIN r ON f.table_name = 'orders' AND r.order_id = f.row_key),
+refers AS (
+  SELECT 'orders' AS table_name, order_id AS row_key, 'tenant_users' AS parent, user_id AS parent_key FROM shop_orders
+  UNION ALL SELECT 'order_items', item_id, 'products', product_id FROM order_items
+  UNION ALL SELECT 'invoices', invoice_id, 'orders', order_id FROM invoices),
+held AS (
+  SELECT DISTINCT g.target_table, g.target_key, f.table_name, f.row_key
+  FROM removed g JOIN refers f ON f.parent = g.table_name AND f.parent_key = g.row_key)
+SELECT *, 'removed' AS effect FROM removed
+UNION ALL SELECT *, 'blocks' FROM (SELECT * FROM held EXCEPT SELECT * FROM removed)
+"""

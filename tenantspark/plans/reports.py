@@ -212,6 +212,24 @@ FROM order_items GROUP BY tenant_id, product_id
 """
 
 
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Which products each tenant's orders hold together, and how much more often than by chance."""
+    return ops.bought_together(_t(spark, root, "order_items"))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH h AS (SELECT DISTINCT tenant_id, order_id, product_id FROM order_items),
+s AS (SELECT tenant_id, product_id, count(*) AS n FROM h GROUP BY ALL),
+o AS (SELECT tenant_id, count(DISTINCT order_id) AS n FROM order_items GROUP BY ALL),
+p AS (SELECT a.tenant_id, a.product_id AS product_a, b.product_id AS product_b, count(*) AS n
+      FROM h a JOIN h b ON a.tenant_id = b.tenant_id AND a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY ALL)
+SELECT p.tenant_id, product_a, product_b, p.n AS orders_together, a.n AS orders_a, b.n AS orders_b,
+       p.n::DOUBLE * o.n / (a.n * b.n) AS lift
+FROM p JOIN o USING (tenant_id) JOIN s a ON a.tenant_id = p.tenant_id AND a.product_id = product_a
+JOIN s b ON b.tenant_id = p.tenant_id AND b.product_id = product_b
+"""
+
+
 def tenant_leaderboard(spark: SparkSession, root: str, by: str = "revenue") -> DataFrame:
     """Top revenue tenants ranked, with revenue as a percent of the largest."""
     tenants = _t(spark, root, "tenants")

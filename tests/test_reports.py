@@ -57,3 +57,7 @@ def test_hourly_buckets_hang_from_now(spark):
     assert len(got) == 72
     assert got[(23, "INSERT")] == 2 and got[(22, "INSERT")] == 1 and got[(0, "INSERT")] == 1
     assert sum(got.values()) == 4
+
+
+def test_products_bought_together_match_sql(spark, sf_mid):
+    assert_same(reports.products_bought_together(spark, sf_mid), sf_mid, reports.PRODUCTS_BOUGHT_TOGETHER_SQL)
