@@ -8,13 +8,14 @@ Table names are the platform's own (``orders`` for the shop orders table).
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenantspark.operators import requests as rq
 from tenantspark.sources.tables import (
-    INVOICE_STATUSES, MODELS, ORDER_STATUSES, PRIMARY_KEYS, REQUIRED, ROLES, STORED_TO_API,
+    API_TABLE_NAMES, INVOICE_STATUSES, MODELS, ORDER_STATUSES, PRIMARY_KEYS, REQUIRED, ROLES, STORED_TO_API,
     TENANT_STATUSES, TIERS)
 
 
@@ -161,40 +162,39 @@ def check_unique(api_requests: DataFrame, products: DataFrame) -> DataFrame:
     return out.select("request_id", "tenant_id", "sku", "conflict")
 
 
-def missing_parents(child: DataFrame, table: str, key: str, parent_name: str,
-                    parent: DataFrame, child_col: str, parent_col: str) -> DataFrame:
-    """Rows of ``child`` whose parent is missing in the same tenant."""
-    p = parent.select(F.col("tenant_id").alias("_pt"), F.col(parent_col).alias("_pk")).distinct()
-    cond = (child["tenant_id"] == p["_pt"]) & (child[child_col] == p["_pk"])
-    lost = child.join(p, cond, "left_anti")
-    return lost.select(F.lit(table).alias("table_name"), F.col(key).alias("row_key"), "tenant_id",
-                       F.lit(parent_name).alias("parent"))
-
-
-def missing_tenants(child: DataFrame, table: str, key: str, tenants: DataFrame) -> DataFrame:
-    lost = child.join(tenants.select("tenant_id"), "tenant_id", "left_anti")
-    return lost.select(F.lit(table).alias("table_name"), F.col(key).alias("row_key"), "tenant_id",
-                       F.lit("tenant").alias("parent"))
+# The rows that business rows refer to in their own tenant: (name of the parent, column that holds its key).
+PARENTS = {
+    "products": [],
+    "orders": [("user", "user_id")],
+    "order_items": [("order", "order_id"), ("product", "product_id")],
+    "invoices": [("order", "order_id")],
+    "tenant_users": [],
+}
 
 
 def check_foreign_keys(tenants: DataFrame, users: DataFrame, products: DataFrame,
                        orders: DataFrame, items: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Every row whose tenant, user, order or product is missing in the same tenant."""
-    parts = [
-        missing_tenants(products, "products", "product_id", tenants),
-        missing_tenants(orders, "orders", "order_id", tenants),
-        missing_tenants(items, "order_items", "item_id", tenants),
-        missing_tenants(invoices, "invoices", "invoice_id", tenants),
-        missing_tenants(users, "tenant_users", "user_id", tenants),
-        missing_parents(orders, "orders", "order_id", "user", users, "user_id", "user_id"),
-        missing_parents(items, "order_items", "item_id", "order", orders, "order_id", "order_id"),
-        missing_parents(items, "order_items", "item_id", "product", products, "product_id", "product_id"),
-        missing_parents(invoices, "invoices", "invoice_id", "order", orders, "order_id", "order_id"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Every row whose tenant, user, order or product is missing in the same tenant.
+
+    Each referring table is read once, into one row per reference, and one join looks all of
+    them up. A row without its tenant gets a reference that nothing can match.
+    """
+    known = tenants.select("tenant_id", F.lit(True).alias("known")).distinct()
+    children = {"products": products, "orders": orders, "order_items": items, "invoices": invoices, "tenant_users": users}
+    reference = lambda parent, key: F.struct(F.lit(parent).alias("parent"), key.cast("string").alias("parent_key"))
+    references = []
+    for table, child in children.items():
+        columns = [column for _, column in PARENTS[table]]
+        rows = child.select("tenant_id", F.col(PRIMARY_KEYS[API_TABLE_NAMES.get(table, table)]).alias("row_key"), *columns)
+        lost = F.when(F.col("known").isNull(), F.array(reference("tenant", F.lit(None)))).otherwise(F.array())
+        held = [reference(parent, F.col(column)) for parent, column in PARENTS[table]]
+        references.append(rows.join(known, "tenant_id", "left").select(
+            F.lit(table).alias("table_name"), "row_key", "tenant_id", F.inline(F.concat(F.array(*held), lost) if held else lost)))
+    stored = [df.select("tenant_id", F.lit(parent).alias("parent"), F.col(f"{parent}_id").alias("parent_key"))
+              for parent, df in (("user", users), ("order", orders), ("product", products))]
+    return reduce(DataFrame.unionByName, references).join(
+        reduce(DataFrame.unionByName, stored), ["tenant_id", "parent", "parent_key"], "left_anti").select(
+        "table_name", "row_key", "tenant_id", "parent")
 
 
 def check_tenant_write(api_requests: DataFrame) -> DataFrame:
