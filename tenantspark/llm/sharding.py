@@ -3,8 +3,8 @@
 A partial partition is one total per shard. Differencing takes the two partial
 partitions with the largest spreads and adds them in opposite order, largest
 onto smallest, until one is left. Groups are dealt into blocks that tasks reduce
-side by side; the blocks' own partial partitions, a few numbers each, are then
-combined the same way.
+side by side. The blocks' own partial partitions, a few numbers each, are combined
+the same way, in as many levels as it takes, so no task's work grows with the corpus.
 """
 
 from __future__ import annotations
@@ -16,14 +16,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantspark.llm.tables import number_within, small, stored
+from tenantspark.llm.tables import number_within, stored
 
 SHARDS = 24
 #: Bytes that a row takes besides its text.
 ROW_BYTES = 8
 BLOCK_GROUPS = 20_000
-#: Blocks grow rather than exceed this number, which bounds what the driver combines.
-MOST_BLOCKS = 4096
+#: Blocks whose partial partitions one task combines.
+BLOCKS_TOGETHER = 4096
 
 
 def difference(partials: np.ndarray) -> np.ndarray:
@@ -63,6 +63,27 @@ def _assign_block(groups: pd.DataFrame, shards: int) -> pd.DataFrame:
                          "part": difference(partials)[:, 0].astype("int32"), "bytes": groups["bytes"]})
 
 
+def _combine_blocks(totals: pd.DataFrame, shards: int) -> pd.DataFrame:
+    totals = totals.sort_values(["block", "part"], ignore_index=True)
+    names, block = np.unique(totals["block"], return_inverse=True)
+    partials = np.zeros((len(names), shards), dtype=np.int64)
+    partials[block, totals["part"]] = totals["bytes"]
+    totals["into"] = difference(partials)[block, totals["part"]].astype("int32")
+    return totals[["above", "into", "block", "part", "bytes"]]
+
+
+def _final_shards(totals: DataFrame, blocks: int, shards: int) -> DataFrame:
+    """The shard that each block's part ends in, from the parts' bytes; blocks are numbered from 0."""
+    joined = stored(totals.withColumn("above", F.floor(F.col("block") / BLOCKS_TOGETHER).cast("int")).groupBy("above").applyInPandas(
+        lambda t: _combine_blocks(t, shards), "above int, into int, block int, part int, bytes long"), "shard-blocks")
+    above = -(-blocks // BLOCKS_TOGETHER)
+    if above == 1:
+        return joined.select("block", "part", F.col("into").alias("shard"))
+    parts = joined.groupBy(F.col("above").alias("block"), F.col("into").alias("part")).agg(F.sum("bytes").alias("bytes"))
+    final = _final_shards(parts, above, shards).withColumnsRenamed({"block": "above", "part": "into"})
+    return joined.join(final, ["above", "into"]).select("block", "part", "shard")
+
+
 def shard_by_bytes(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
     """doc_id, size, text_crc32, shard (from 0) and slot (gapless from 0 in each shard) per document.
 
@@ -76,21 +97,13 @@ def shard_by_bytes(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
         F.crc32(text.cast("binary")).alias("text_crc32"), F.unhex(F.sha2(text, 256)).alias("text_key"),
         F.monotonically_increasing_id().alias("row")), "shard-rows")
     groups = rows.groupBy("text_key").agg(F.sum("size").alias("bytes"))
-    blocks = min(MOST_BLOCKS, 1 + rows.count() // BLOCK_GROUPS)
+    blocks = 1 + rows.count() // BLOCK_GROUPS
     dealt = groups.withColumn("block", F.pmod(F.xxhash64("text_key"), F.lit(blocks)).cast("int"))
     assigned = stored(dealt.groupBy("block").applyInPandas(
         lambda block: _assign_block(block, shards), "text_key binary, block int, part int, bytes long"),
         "shard-groups")
-    totals = assigned.groupBy("block", "part").agg(F.sum("bytes").alias("bytes")).toPandas()
-    names = np.sort(totals["block"].unique())
-    partials = np.zeros((len(names), shards), dtype=np.int64)
-    partials[np.searchsorted(names, totals["block"]), totals["part"]] = totals["bytes"]
-    final = difference(partials) if len(names) else np.zeros((0, shards), dtype=int)
-    places = documents.sparkSession.createDataFrame(
-        [(int(b), p, int(final[i, p])) for i, b in enumerate(names) for p in range(shards)],
-        "block int, part int, shard int")
-    placed = rows.join(assigned.join(small(places, MOST_BLOCKS * shards), ["block", "part"])
-                       .select("text_key", "shard"), "text_key").drop("text_key")
+    places = _final_shards(assigned.groupBy("block", "part").agg(F.sum("bytes").alias("bytes")), blocks, shards)
+    placed = rows.join(assigned.join(places, ["block", "part"]).select("text_key", "shard"), "text_key").drop("text_key")
     return number_within(stored(placed, "shard-placed"), "shard", ["row"], "slot").drop("row")
 
 
