@@ -1,8 +1,12 @@
 """Listings, lookups and derived columns against their SQL statements on DuckDB (sf0.01)."""
 
+import datetime as dt
+
 import pytest
 
+from tenantspark.operators import listings as ops
 from tenantspark.plans import columns, listings
+from tenantspark.sources.tables import read_table
 from tests.oracle import assert_same
 
 ORDERED = {"list_tenants", "list_users", "search_audit", "tenant_audit", "active_products",
@@ -24,7 +28,6 @@ def test_matches_sql(spark, sf_mid, module, name):
 
 
 def test_account_eligibility_first_failure(spark):
-    import datetime as dt
     from tenantspark.operators.joins import account_eligibility
     from tenantspark.sources.tables import SCHEMAS
     t0 = dt.datetime(2026, 1, 1)
@@ -64,3 +67,28 @@ def test_authorization_matrix(spark):
                    "e": (False, "role"), "f": (False, "role"), "g": (False, "tenant_inactive"),
                    "h": (False, "role"), "i": (True, None), "j": (False, "role"), "k": (True, None),
                    "l": (True, None), "m": (False, "role"), "n": (False, "tenant")}
+
+
+def test_searches_filter_and_page(spark, sf_mid):
+    tenants, log, orders = (read_table(spark, sf_mid, t) for t in ("tenants", "audit_log", "shop_orders"))
+    name = tenants.where("length(name) > 4").orderBy("tenant_id").first()["name"]
+    needle = name[1:4].upper()
+    found = {r["tenant_id"] for r in ops.search_tenants(tenants, needle).collect()}
+    assert found == {r["tenant_id"] for r in tenants.collect() if needle.lower() in r["name"].lower() or needle.lower() in r["slug"]}
+    assert 0 < len(found) and ops.search_tenants(tenants, "%").count() == 0
+
+    entries = {r["log_id"]: r for r in log.select("log_id", "tenant_id", "table_name", "operation", "created_at").collect()}
+    newest = sorted(entries.values(), key=lambda r: (r["created_at"], r["log_id"]), reverse=True)
+    tenant, since, until = newest[0]["tenant_id"], newest[-100]["created_at"], newest[30]["created_at"]
+    ids = lambda df: [r["log_id"] for r in df.collect()]
+    want = [r["log_id"] for r in newest if r["table_name"] == "orders" and r["operation"] == "UPDATE" and since <= r["created_at"] <= until]
+    utc = lambda at: at.astimezone(dt.timezone.utc)
+    assert ids(ops.search_audit(log, None, "orders", "update", utc(since), utc(until), 7, 5)) == want[5:12]
+    own = [r["log_id"] for r in newest if r["tenant_id"] == tenant and r["operation"] == "INSERT"]
+    assert ids(ops.tenant_audit(log, tenant, operation="INSERT", limit=4, offset=2)) == own[2:6]
+    assert ids(ops.search_audit(log, operation="TRUNCATE")) == []
+
+    owner = orders.first()["tenant_id"]
+    mine = sorted((r for r in orders.collect() if r["tenant_id"] == owner), key=lambda r: (-r["created_at"].timestamp(), r["order_id"]))
+    page = ops.page_rows(orders, owner, 3, 2).collect()
+    assert [r["order_id"] for r in page] == [r["order_id"] for r in mine[2:5]] and page[0]["pages"] == -(-len(mine) // 3)
