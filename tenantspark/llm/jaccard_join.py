@@ -23,8 +23,9 @@ from tenantspark.llm.components import connected
 from tenantspark.llm.tables import small, stored, texts_of
 from tenantspark.llm.words import WordHasher, mix, shingle_hashes
 
-#: Shingles counted together when frequent ones are looked for.
-COUNTED_TOGETHER = 1_000_000
+#: Shingles counted together when frequent ones are looked for. The more documents they cover, the
+#: rarer the shingles that are found; those not found link unrelated sets once their lists are long.
+COUNTED_TOGETHER = 2_000_000
 #: Documents from which on a shingle is frequent, and how many frequent ones are told apart.
 #: Both only change the order of shingles, never the result.
 FREQUENT_IN = 10
@@ -50,7 +51,12 @@ def _name(shingles: np.ndarray) -> int:
     return int(mix(np.array([total], dtype=np.uint64) + np.uint64(len(shingles))).view(np.int64)[0])
 
 
-def _describe(words: int):
+def _early_count(n: int, percent: int) -> int:
+    """How many first shingles of a set with ``n`` hold one of every similar set's first ones."""
+    return n - (percent * n + 99) // 100 + 1
+
+
+def _describe(words: int, percent: int):
     """Rows (doc_id, node, n) for documents and (shingle, documents) for shingles that repeat nearby."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,8 +75,9 @@ def _describe(words: int):
             for shingles in _sets(batch, hasher, words):
                 nodes.append(_name(shingles))
                 sizes.append(len(shingles))
-                held.append(shingles)
-                count += len(shingles)
+                # Others come early only where more than half of those before them are frequent.
+                held.append(shingles[:2 * _early_count(len(shingles), percent)].copy())
+                count += len(held[-1])
                 if count >= COUNTED_TOGETHER:
                     yield repeated()
                     held, count = [], 0
@@ -95,7 +102,7 @@ def _early_shingles(words: int, percent: int, frequent):
                 n = len(shingles)
                 if not n:
                     continue
-                first = n - (percent * n + 99) // 100 + 1
+                first = _early_count(n, percent)
                 at = np.minimum(np.searchsorted(common, shingles), max(len(common) - 1, 0))
                 late = common[at] == shingles if len(common) else np.zeros(n, dtype=bool)
                 rare = shingles[~late][:first] >> np.uint64(1)
@@ -229,7 +236,7 @@ def similar_documents(documents: DataFrame, words: int = 4, percent: int = 85) -
     spark = documents.sparkSession
     texts = texts_of(documents, "doc_id", "text")
     described = stored(texts.mapInArrow(
-        _describe(words), "doc_id long, node long, n long, shingle long, documents long"), "shingle-sets")
+        _describe(words, percent), "doc_id long, node long, n long, shingle long, documents long"), "shingle-sets")
     rows = described.where("node is not null").select("doc_id", "node", "n")
     frequent = (described.where("shingle is not null").groupBy("shingle").agg(F.sum("documents").alias("documents"))
                 .where(F.col("documents") >= FREQUENT_IN).orderBy(F.desc("documents"), "shingle").limit(MOST_FREQUENT))
