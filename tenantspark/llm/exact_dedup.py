@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantspark.llm.tables import small, stored
+from tenantspark.llm.tables import free_name, numbered, small, stored
 
 FIRST_RUN = 16
 WIDEN = 64
@@ -20,15 +20,10 @@ WIDEN = 64
 BROADCAST_BYTES = 32 << 20
 
 
-def _numbered(documents: DataFrame) -> DataFrame:
-    """``documents``, stored with a number of its own, ``_row``, for each row."""
-    return stored(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
-
-
-def _shared_texts(numbered: DataFrame) -> DataFrame:
+def _shared_texts(documents: DataFrame) -> DataFrame:
     """_row, keep (the doc_id and _row that stay) and group_size for each row whose text other rows have too."""
     data = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    rows = numbered.select("_row", "doc_id", F.octet_length(data).alias("length"), F.lit(0).cast("long").alias("part"),
+    rows = documents.select("_row", "doc_id", F.octet_length(data).alias("length"), F.lit(0).cast("long").alias("part"),
                            data.alias("rest"))
     width, read, members = FIRST_RUN, 0, None
     while True:
@@ -66,19 +61,22 @@ def copy_groups(documents: DataFrame) -> DataFrame:
     with that doc_id, any one. A null text equals an empty one; a null doc_id counts
     as the smallest. Other columns are not read. An empty table gives an empty result.
     """
-    rows = _numbered(documents.select("doc_id", "text"))
+    number = free_name(documents, "_row")
+    rows = numbered(documents, number).select("doc_id", "text", F.col(number).alias("_row"))
     return _marked(rows.select("_row", "doc_id"), _shared_texts(rows)).select("doc_id", "keep_id", "group_size", "kept")
 
 
 def drop_copies(documents: DataFrame) -> DataFrame:
     """One row of ``documents`` for each text, that with the largest doc_id; all columns stay."""
-    rows = _numbered(documents.withColumnsRenamed({"_row": "_row_of_input"}))
-    dropped = stored(_shared_texts(rows).where("keep._row <> _row").select("_row"), "radix-dropped")
-    return rows.join(small(dropped, BROADCAST_BYTES // 16), "_row", "left_anti").drop("_row").toDF(*documents.columns)
+    number = free_name(documents, "_row")
+    rows = numbered(documents, number)
+    shared = _shared_texts(rows.select("doc_id", "text", F.col(number).alias("_row")))
+    dropped = stored(shared.where("keep._row <> _row").select(F.col("_row").alias(number)), "radix-dropped")
+    return rows.join(small(dropped, BROADCAST_BYTES // 16), number, "left_anti").drop(number)
 
 
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:
     """Which documents are exact copies, which one stays, and each text's SHA-256."""
-    rows = _numbered(spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text"))
+    rows = numbered(spark.read.parquet(f"{root}/documents.parquet"), "_row")
     digests = rows.select("_row", "doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
     return _marked(digests, _shared_texts(rows)).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -17,6 +18,8 @@ TEXT_ROWS = 500
 TEXT_BYTES = 8 << 20
 #: Most row numbers that are broadcast.
 BROADCAST_ROWS = 1_000_000
+#: Most rows of one file, which set apart the numbers of different files' rows.
+FILE_ROWS = 1 << 40
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -43,6 +46,36 @@ def small(df: DataFrame, most_rows: int) -> DataFrame:
     return F.broadcast(df) if df.count() <= most_rows else df
 
 
+def free_name(documents: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``documents`` has it."""
+    while name.lower() in map(str.lower, documents.columns):
+        name += "_"
+    return name
+
+
+def numbered(documents: DataFrame, number: str) -> DataFrame:
+    """``documents`` with a number of its own for each row, the same whenever it is read.
+
+    Rows of a table in Parquet files are numbered by file and place, so their texts are
+    not stored again. Where that is not possible, or rows of a file were multiplied since,
+    the numbered rows are stored.
+    """
+    file, place = free_name(documents, "_file"), free_name(documents, "_place")
+    try:
+        placed = documents.select("*", F.col("_metadata.file_path").alias(file), F.col("_metadata.row_index").alias(place))
+        paths = sorted(row[0] for row in placed.select(file).distinct().collect())
+    except AnalysisException:  # not read from Parquet files
+        paths = []
+    if paths:
+        files = documents.sparkSession.createDataFrame([(path, i * FILE_ROWS) for i, path in enumerate(paths)],
+                                                       f"{file} string, {number} long")
+        rows = placed.join(F.broadcast(files), file).select(
+            *(placed[f"`{c}`"] for c in documents.columns), (F.col(number) + F.col(place)).alias(number))
+        if rows.groupBy(number).count().where("count > 1").isEmpty():
+            return rows
+    return stored(documents.withColumn(number, F.monotonically_increasing_id()), "numbered-rows")
+
+
 def drop_rows(documents: DataFrame, unwanted: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``documents`` without the rows that ``unwanted`` picks; all columns stay.
 
@@ -50,10 +83,8 @@ def drop_rows(documents: DataFrame, unwanted: Callable[[DataFrame], DataFrame])
     returns the ``doc_id`` of the rows to drop. So rows that share a doc_id, or have
     none, are decided one by one.
     """
-    number = "_row"
-    while number in documents.columns:
-        number += "_"
-    rows = stored(documents.withColumn(number, F.monotonically_increasing_id()), "numbered-rows")
+    number = free_name(documents, "_row")
+    rows = numbered(documents, number)
     dropped = unwanted(rows.select(F.col(number).alias("doc_id"), "text")).select(F.col("doc_id").alias(number)).distinct()
     return rows.join(small(stored(dropped, "dropped-rows"), BROADCAST_ROWS), number, "left_anti").drop(number)
 
