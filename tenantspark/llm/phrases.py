@@ -7,6 +7,10 @@ enough, and leaves after one full cycle, when every shard has been counted once.
 So lengths are counted side by side, and most phrases that can't be frequent are
 never counted. Which phrases are due is told by tables of a fixed number of slots
 that frequent phrases mark; a phrase that shares a marked slot is counted in vain.
+
+The cycles count short keys in place of phrases, packed by the thousand. A last scan
+counts the phrases themselves: those that have a marked slot, and those of three
+words whose cycle had not ended.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantspark.functions.common import top_k_per
-from tenantspark.llm.tables import small, stored, texts_of
+from tenantspark.llm.tables import stored, texts_of
 from tenantspark.llm.words import mix
 from tenantspark.session import fresh_dir
 
@@ -31,14 +35,15 @@ TOP_PHRASES = 2000
 COVERED_PERCENT = 50
 SHARDS = 2
 #: Slots that tell from which scan on phrases count as frequent; the tables' size bounds what tasks receive.
-SLOTS = 1 << 23
+SLOTS = 1 << 25
 NEVER = 255
 #: Bytes of text counted together, and phrases and words of a language that a task holds.
 CHUNK_BYTES = 4 << 20
 HELD_PHRASES = 1_000_000
 HELD_WORDS = 400_000
-#: Most keys of frequent phrases that are broadcast.
-BROADCAST_KEYS = 2_000_000
+#: Groups that keys are counted in, and the highest count of a key that a task hands over.
+KEY_GROUPS = 1 << 10
+MOST_TIMES = 255
 #: Bits of a word's number within a phrase; a chunk can't add more words than they tell apart.
 BITS = 21
 
@@ -71,7 +76,12 @@ def keys_of(first: np.ndarray, *more: np.ndarray) -> np.ndarray:
 
 def slots_of(*hashes: np.ndarray) -> np.ndarray:
     """The slots of phrases whose words have the given hashes."""
-    return (keys_of(*hashes) >> 2) % SLOTS
+    return short_keys(keys_of(*hashes)) % SLOTS
+
+
+def short_keys(keys: np.ndarray) -> np.ndarray:
+    """The 32 bits of a key that tell phrases of one group apart."""
+    return keys >> 2 & 0xFFFFFFFF
 
 
 def due(scan: int, *ready: np.ndarray) -> np.ndarray:
@@ -81,10 +91,12 @@ def due(scan: int, *ready: np.ndarray) -> np.ndarray:
 
 
 class PhraseCounter:
-    """Counts the phrases of one language that are due in a scan."""
+    """Counts the phrases of one language that are due in a scan; with ``threes_ready``, all that have marked slots."""
 
-    def __init__(self, lang: str, scan: int, words_ready: np.ndarray, pairs_ready: np.ndarray):
+    def __init__(self, lang: str, scan: int, words_ready: np.ndarray, pairs_ready: np.ndarray,
+                 threes_ready: np.ndarray | None = None):
         self.lang, self.scan, self.words_ready, self.pairs_ready = lang, scan, words_ready, pairs_ready
+        self.threes_ready, self.total = threes_ready, 0
         self.words = Words(lang)
         self.found: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {1: [], 2: [], 3: []}
         self.held = 0
@@ -101,18 +113,30 @@ class PhraseCounter:
 
     def _count(self, ids: np.ndarray, old: int) -> None:
         """Counts the phrases that end after the first ``old`` words."""
-        if self.scan < SHARDS:
-            self._keep(1, ids[old:][ids[old:] > 0])
+        last = self.threes_ready is not None
+        self.total += int(np.count_nonzero(ids[old:]))
         hashes = np.array(self.words.hashes, dtype=np.uint64)
         ready = self.words_ready[slots_of(hashes)][ids]
         ready[ids == 0] = NEVER
-        at = np.flatnonzero(due(self.scan, ready[:-1], ready[1:]))
+        if last:
+            self._keep(1, ids[old:][ready[old:] != NEVER])
+        elif self.scan < SHARDS:
+            self._keep(1, ids[old:][ids[old:] > 0])
+        marked = ready != NEVER
+        at = np.flatnonzero(marked[:-1] & marked[1:] if last else due(self.scan, ready[:-1], ready[1:]))
         at = at[at + 1 >= old]
+        if last:
+            at = at[self.pairs_ready[slots_of(hashes[ids[at]], hashes[ids[at + 1]])] != NEVER]
         self._keep(2, ids[at] << BITS | ids[at + 1])
-        at = np.flatnonzero(np.maximum.reduce((ready[:-2], ready[1:-1], ready[2:])) != NEVER) if len(ids) > 2 else at[:0]
+        at = np.flatnonzero(marked[:-2] & marked[1:-1] & marked[2:]) if len(ids) > 2 else at[:0]
         at = at[at + 2 >= old]
         pairs = [self.pairs_ready[slots_of(hashes[ids[at + i]], hashes[ids[at + i + 1]])] for i in (0, 1)]
-        at = at[due(self.scan, *pairs, ready[at], ready[at + 1], ready[at + 2])]
+        latest = np.maximum.reduce((*pairs, ready[at], ready[at + 1], ready[at + 2]))
+        if last:  # those whose cycle began too late to end are counted without a mark
+            at, latest = at[latest != NEVER], latest[latest != NEVER]
+            at = at[(latest >= SHARDS) | (self.threes_ready[slots_of(*(hashes[ids[at + i]] for i in range(3)))] != NEVER)]
+        else:
+            at = at[due(self.scan, latest)]
         self._keep(3, ids[at] << 2 * BITS | ids[at + 1] << BITS | ids[at + 2])
 
     def _keep(self, length: int, phrases: np.ndarray) -> None:
@@ -121,38 +145,78 @@ class PhraseCounter:
             self.held += len(self.found[length][-1][0])
 
     def full(self) -> bool:
-        return self.held > HELD_PHRASES or len(self.words) > HELD_WORDS
+        if self.held > HELD_PHRASES:
+            self.held = sum(len(phrases) for _, phrases, _ in self._merged())
+        return self.held > HELD_PHRASES // 2 or len(self.words) > HELD_WORDS
 
-    def counts(self) -> Iterator[pa.RecordBatch]:
-        """All phrases so far with their length, slot and count."""
-        hashes, names = np.array(self.words.hashes, dtype=np.uint64), pa.array(self.words.names, pa.binary())
+    def _merged(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Length, distinct phrases and their counts so far."""
         for length, found in self.found.items():
-            if not found:
-                continue
-            phrases, places = np.unique(np.concatenate([p for p, _ in found]), return_inverse=True)
-            times = np.bincount(places, np.concatenate([n for _, n in found])).astype(np.int64)
-            parts = [phrases >> BITS * i & (1 << BITS) - 1 for i in reversed(range(length))]
-            texts = pc.binary_join_element_wise(*(names.take(pa.array(p)) for p in parts), b" ").cast(pa.string())
-            latest = np.maximum.reduce([self.words_ready[slots_of(hashes[p])] for p in parts])
+            if len(found) > 1:
+                phrases, places = np.unique(np.concatenate([p for p, _ in found]), return_inverse=True)
+                found[:] = [(phrases, np.bincount(places, np.concatenate([n for _, n in found])).astype(np.int64))]
+            if found:
+                yield length, *found[0]
+
+    def counts(self) -> Iterator[pa.RecordBatch]:
+        """All phrases so far with their length and count; after the last scan, also the number of all words, as length 0."""
+        names = pa.array(self.words.names, pa.binary())
+
+        def batch(length: int, texts: pa.Array, times: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array([self.lang] * len(texts), pa.string()), texts, pa.array(np.full(len(texts), length, dtype=np.int32)),
+                 pa.array(times)], names=["lang", "phrase", "words", "n"])
+
+        for length, phrases, times in self._merged():
+            parts = self._parts(length, phrases)
+            yield batch(length, pc.binary_join_element_wise(*(names.take(pa.array(p)) for p in parts), b" ").cast(pa.string()), times)
+        if self.threes_ready is not None and self.total:
+            yield batch(0, pa.array([""]), np.array([self.total]))
+
+    def keys(self) -> Iterator[pa.RecordBatch]:
+        """The keys of all phrases so far and their counts, a row for each group of keys."""
+        hashes = np.array(self.words.hashes, dtype=np.uint64)
+        for length, phrases, times in self._merged():
+            parts = self._parts(length, phrases)
+            keys = keys_of(*(hashes[p] for p in parts))
+            group = keys >> 34 & KEY_GROUPS - 1
+            # The scan that their cycle follows, the group, the key and the count, in one number for a quick sort.
+            latest = np.maximum.reduce([self.words_ready[slots_of(hashes[p])] for p in parts]).astype(np.int64) if length == 2 else 0
+            rows = np.sort((latest << 10 | group) << 40 | short_keys(keys) << 8 | np.minimum(times, MOST_TIMES))
+            heads = rows >> 40
+            starts = np.flatnonzero(np.concatenate(([True], heads[1:] != heads[:-1])))
+            bounds = np.append(starts, len(rows)).astype(np.int32)
+
+            def packed(values: np.ndarray, bounds: np.ndarray = bounds) -> pa.Array:
+                return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [
+                    None, pa.py_buffer(bounds * np.int32(values.itemsize)), pa.py_buffer(values)])
+
             yield pa.RecordBatch.from_arrays(
-                [pa.array([self.lang] * len(phrases)), texts, pa.array(np.full(len(phrases), length, dtype=np.int32)),
-                 pa.array(keys_of(*(hashes[p] for p in parts))), pa.array(latest.astype(np.int32)),
-                 pa.array(times)], names=["lang", "phrase", "words", "key", "latest", "n"])
+                [pa.array(np.full(len(starts), length, dtype=np.int32)), pa.array((heads[starts] >> 10).astype(np.int32)),
+                 pa.array((heads[starts] & 1023).astype(np.int32)), packed((rows >> 8).astype("<u4")), packed(rows.astype(np.uint8))],
+                names=["words", "latest", "key_group", "keys", "times"])
 
+    def _parts(self, length: int, phrases: np.ndarray) -> list[np.ndarray]:
+        return [phrases >> BITS * i & (1 << BITS) - 1 for i in reversed(range(length))]
 
-def count_due(scan: int, words_ready, pairs_ready):
-    """Counts the phrases that are due in one scan over a shard's texts."""
+
+def count_texts(spark: SparkSession, scan: int, *tables: np.ndarray):
+    """Counts phrases of texts: the keys of those due in one scan or, with a third table, phrases with marked slots."""
+    # Mostly empty tables shrink to little.
+    sent = spark.sparkContext.broadcast([pa.compress(table, codec="zstd", asbytes=True) for table in tables])
+    result = PhraseCounter.counts if len(tables) > 2 else PhraseCounter.keys
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = [np.frombuffer(pa.decompress(table, SLOTS, codec="zstd"), np.uint8) for table in sent.value]
         counters: dict[str, PhraseCounter] = {}
         waiting: dict[str, list[bytes]] = {}
 
         def add(lang: str) -> Iterator[pa.RecordBatch]:
             if lang not in counters:
-                counters[lang] = PhraseCounter(lang, scan, words_ready.value, pairs_ready.value)
+                counters[lang] = PhraseCounter(lang, scan, *marks)
             counters[lang].add(b"\n".join(waiting.pop(lang)).replace(b"\n", b" \xff "))
             if counters[lang].full():
-                yield from counters.pop(lang).counts()
+                yield from result(counters.pop(lang))
 
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").cast(pa.large_binary()), strict=True):
@@ -163,49 +227,53 @@ def count_due(scan: int, words_ready, pairs_ready):
         for lang in list(waiting):
             yield from add(lang)
         for counter in counters.values():
-            yield from counter.counts()
+            yield from result(counter)
 
     return count
 
 
+def frequent_slots(least: int):
+    """The slots of one group's keys that were counted ``least`` times or more."""
+
+    def find(group: pa.Table) -> pa.Table:
+        keys, times = (np.frombuffer(b"".join(group[c].to_pylist()), kind) for c, kind in (("keys", "<u4"), ("times", np.uint8)))
+        rows = np.sort(keys.astype(np.int64) << 8 | times)
+        starts = np.flatnonzero(np.concatenate(([True], rows[1:] >> 8 != rows[:-1] >> 8)))
+        often = np.add.reduceat(rows & 255, starts) >= min(least, MOST_TIMES)
+        slots = np.unique((rows[starts][often] >> 8) % SLOTS).astype("<u4")
+        return pa.table({"words": group["words"][:1], "slots": pa.array([slots.tobytes()], pa.binary())})
+
+    return find
+
+
 def count_phrases(documents: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     """lang, phrase, words and n of every phrase of up to three words with ``least`` occurrences or
     more, and lang and n for all words of each language."""
     spark = documents.sparkSession
     folder = fresh_dir(spark, "phrases")
     texts = texts_of(documents, F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    texts.withColumn("shard", F.monotonically_increasing_id() % SHARDS).write.partitionBy("shard").parquet(
-        f"{folder}/texts", compression="zstd")
-    shards = spark.read.schema("lang string, text string, shard int").parquet(f"{folder}/texts")
-    columns = "lang string, phrase string, words int, key long, latest int, n long"
-    ready = {words: np.full(SLOTS, NEVER, dtype=np.uint8) for words in (1, 2)}
-    # Phrases with equal keys only let more of them be counted to the end, where texts decide.
-    slot = F.pmod(F.shiftright("key", 2), F.lit(SLOTS)).cast("int").alias("slot")
-
-    def frequent_keys(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("key")
-
-    scan, last = 0, SHARDS - 1
-    while scan <= last:
-        due_now = count_due(scan, *(spark.sparkContext.broadcast(table) for table in ready.values()))
-        (shards.where(F.col("shard") == scan % SHARDS).select("lang", "text").mapInArrow(due_now, columns)
-         .write.parquet(f"{folder}/counts/scan={scan}", compression="zstd"))
-        counts = spark.read.schema(columns).parquet(f"{folder}/counts")
-        if scan < 2 * SHARDS:  # later scans count three words only
-            in_cycle = counts.where(f"words = 1 AND {scan} < {SHARDS} OR words = 2 AND {scan} <= latest + {SHARDS}")
-            frequent_keys(in_cycle).write.parquet(f"{folder}/frequent/scan={scan}")
-            frequent = spark.read.schema("key long").parquet(f"{folder}/frequent")
-            found = frequent.where(f"scan = {scan}").select(F.expr("key & 3 AS words"), slot).distinct().toArrow()  # at most SLOTS rows a length
-            for words, table in ready.items():
-                slots = found["slot"].to_numpy()[found["words"].to_numpy() == words]
-                slots = slots[table[slots] == NEVER]
-                table[slots] = scan
-                last = max(last, scan + SHARDS) if len(slots) else last
-        scan += 1
-    wanted = frequent.select("key").union(frequent_keys(counts.where("words = 3"))).distinct()
-    totals = (counts.join(small(stored(wanted, "frequent-keys"), BROADCAST_KEYS), "key", "left_semi")
-              .groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
-    return stored(totals, "frequent-phrases"), counts.where("words = 1").groupBy("lang").agg(F.sum("n").alias("n"))
+    shard = F.pmod(F.xxhash64("text"), F.lit(SHARDS))
+    columns = "words int, latest int, key_group int, keys binary, times binary"
+    ready = {words: np.full(SLOTS, NEVER, dtype=np.uint8) for words in (1, 2, 3)}
+
+    def mark(counts: DataFrame, scan: int) -> None:
+        """Marks the slots of frequent keys. Phrases with equal keys only let more of them be counted: texts decide."""
+        found = counts.groupBy("words", "key_group").applyInArrow(frequent_slots(least), "words int, slots binary").toArrow()
+        for words, slots in zip(found["words"].to_pylist(), found["slots"], strict=True):
+            slots = np.frombuffer(slots.as_py(), "<u4")
+            ready[words][slots[ready[words][slots] == NEVER]] = scan
+
+    for scan in range(2 * SHARDS):  # by then the cycles of all words and pairs have ended
+        due_now = count_texts(spark, scan, ready[1], ready[2])
+        texts.where(shard == scan % SHARDS).mapInArrow(due_now, columns).write.parquet(f"{folder}/keys/scan={scan}")
+        counts = spark.read.schema(columns).parquet(f"{folder}/keys")
+        mark(counts.where(f"words = 1 AND {scan} < {SHARDS} OR words = 2 AND {scan} <= latest + {SHARDS}"), scan)
+    mark(counts.where("words = 3"), 0)
+    marked = count_texts(spark, 2 * SHARDS, *ready.values())
+    totals = stored(texts.mapInArrow(marked, "lang string, phrase string, words int, n long")
+                    .groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+                    .where((F.col("n") >= least) | (F.col("words") == 0)), "frequent-phrases")
+    return totals.where("words > 0"), totals.where("words = 0").select("lang", "n")
 
 
 def collocations(documents: DataFrame, least: int = LEAST_TIMES, top: int = TOP_PHRASES) -> DataFrame:

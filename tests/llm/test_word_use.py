@@ -70,6 +70,17 @@ def test_collocations_with_full_tables_and_short_slices(spark, made_up, monkeypa
     assert found == {"a": 8, "b": 8, "c": 8, "a b": 8, "b c": 8, "c a": 7, "a b c": 8, "b c a": 7, "c a b": 7}
 
 
+def test_rare_phrases_are_held_as_short_keys():
+    """Before phrases are known to be frequent, a task hands over five bytes for each, not its text."""
+    counter = phrases.PhraseCounter("en", 1, np.zeros(phrases.SLOTS, np.uint8), np.zeros(phrases.SLOTS, np.uint8))
+    counter.add(b" ".join(b"word%d" % i for i in range(5000)) + b" word1" * 300)
+    rows = [r for batch in counter.keys() for r in batch.to_pylist()]
+    assert sum(len(r["keys"]) + len(r["times"]) for r in rows) == 5 * (5000 + 5001 + 5001)
+    for words in (1, 2, 3):
+        slots = [phrases.frequent_slots(10)(pa.Table.from_pylist([r])) for r in rows if r["words"] == words]
+        assert sum(len(s["slots"][0].as_py()) for s in slots) == 4
+
+
 def test_empty_tables(spark):
     nothing = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     assert source_divergence.source_divergence(nothing).count() == 0
