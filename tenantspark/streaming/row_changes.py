@@ -94,22 +94,30 @@ def after_write(row: dict | None, key: tuple[str, str, str], operation: str, bod
 
 
 def _follow(key: tuple[str, str, str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The changes of one row in one micro-batch; the state holds its last seq and image."""
-    writes = pd.concat(batches).drop_duplicates("seq").sort_values("seq")
-    last, text = state.get if state.exists else (None, writes["stored"].iloc[0])
+    """The changes of one row in one micro-batch; the state holds its last seq and image.
+
+    Most rows have a write or two, so what a frame costs by column counts: writes come as
+    one JSON object each, and a change leaves as one array of its columns' text.
+    """
+    writes: dict[int, dict] = {}
+    for batch in batches:
+        for write in map(json.loads, batch["write"]):
+            writes.setdefault(write["seq"], write)
+    last, text = state.get if state.exists else (None, writes[min(writes)].get("stored"))
     changes = []
-    for seq, operation, body in zip(writes["seq"], writes["operation"], writes["body"]):
+    for seq, write in sorted(writes.items()):
         if last is not None and seq <= last:
             continue
-        last = int(seq)
+        last, operation = seq, write.get("operation")
         if (operation == "INSERT") == (text is not None):
             continue
         row = json.loads(text, parse_float=Decimal) if text is not None else None
-        new = after_write(row, key, operation, body)
+        new = after_write(row, key, operation, write.get("body"))
         old, text = text, None if new is None else json.dumps(new, default=float, ensure_ascii=False)
-        changes.append((last, *key, operation, old, text))
+        changes.append([str(seq), *key, operation, old, text])
     state.update((last, text))
-    yield pd.DataFrame(changes, columns=["seq", *KEYS, "operation", "old_value", "new_value"])
+    if changes:
+        yield pd.DataFrame({"change": changes})
 
 
 def with_stored_rows(writes: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
@@ -138,8 +146,12 @@ def capture_row_changes(spark: SparkSession, feed: str, tables: str, target: str
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stored = {API_TABLE_NAMES[t]: read_table(session, tables, API_TABLE_NAMES[t]) for t in CAPTURED}
-    changes = with_stored_rows(reader.parquet(feed), stored).groupBy(*KEYS).applyInPandasWithState(
-        _follow, CHANGES, "seq long, image string", "append", GroupStateTimeout.NoTimeout)
+    writes = with_stored_rows(reader.parquet(feed), stored).select(
+        *KEYS, F.to_json(F.struct("seq", "operation", "body", "stored")).alias("write"))
+    followed = writes.groupBy(*KEYS).applyInPandasWithState(
+        _follow, "change array<string>", "seq long, image string", "append", GroupStateTimeout.NoTimeout)
+    changes = followed.select(*[F.col("change")[i].cast(f.dataType).alias(f.name)
+                                for i, f in enumerate(T.StructType.fromDDL(CHANGES).fields)])
     changes.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint).trigger(
         availableNow=True).start().awaitTermination()
 

@@ -3,10 +3,13 @@
 import json
 import random
 from decimal import Decimal
+from types import SimpleNamespace
+
+import pandas as pd
 
 from tenantspark.session import fresh_dir
 from tenantspark.sources.tables import SCHEMAS
-from tenantspark.streaming.row_changes import WRITES, capture_row_changes, read_row_changes
+from tenantspark.streaming.row_changes import WRITES, _follow, capture_row_changes, read_row_changes
 
 AMOUNT = {"products": "price", "orders": "total_amount", "order_items": "unit_price"}
 LABEL = {"products": "sku", "orders": "status", "order_items": "product_id"}
@@ -88,3 +91,18 @@ def test_changes_equal_a_replay_across_restarts_and_redeliveries(spark):
     assert all((r["old_value"] is None) == (r["operation"] == "INSERT") for r in images)
     assert all(set(json.loads(r["new_value"])) == set(SCHEMAS["products"].names)
                for r in images if r["table_name"] == "products" and r["new_value"])
+
+
+def test_a_followed_row_costs_one_narrow_frame_at_most():
+    def follow(*writes):
+        kept = []
+        state = SimpleNamespace(exists=False, update=kept.append)
+        frame = pd.DataFrame({"write": [json.dumps(write) for write in writes]})
+        return list(_follow(("t0", "products", "p"), iter([frame]), state)), kept
+
+    absent = {"seq": 2, "operation": "DELETE"}
+    assert follow(absent) == ([], [(2, None)])
+    frames, kept = follow({"seq": 5, "operation": "DELETE"}, {"seq": 4, "operation": "INSERT", "body": "{}"}, absent)
+    assert [frame.shape for frame in frames] == [(2, 1)] and kept == [(5, None)]
+    inserted, deleted = frames[0]["change"]
+    assert inserted[:6] == ["4", "t0", "products", "p", "INSERT", None] and deleted[5:] == [inserted[6], None]
