@@ -8,9 +8,8 @@ So lengths are counted side by side, and most phrases that can't be frequent are
 never counted. Which phrases are due is told by tables of a fixed number of slots
 that frequent phrases mark; a phrase that shares a marked slot is counted in vain.
 
-The cycles count short keys in place of phrases, packed by the thousand. A last scan
-counts the phrases themselves: those that have a marked slot, and those of three
-words whose cycle had not ended.
+The cycles count short keys in place of phrases, packed by the thousand. When all
+have ended, a last scan counts the phrases themselves, those that have a marked slot.
 """
 
 from __future__ import annotations
@@ -34,10 +33,12 @@ TOP_PHRASES = 2000
 #: A phrase goes if a longer one makes up this share of its occurrences.
 COVERED_PERCENT = 50
 SHARDS = 2
+#: Scans until the cycles of phrases of all three lengths have ended, each starting after the one before at the latest.
+SCANS = 3 * SHARDS
 #: Slots that tell from which scan on phrases count as frequent; the tables' size bounds what tasks receive.
 SLOTS = 1 << 25
 NEVER = 255
-#: Bytes of text counted together, and phrases and words of a language that a task holds.
+#: Bytes of text counted together, and longer phrases and words of a language that a task holds.
 CHUNK_BYTES = 4 << 20
 HELD_PHRASES = 1_000_000
 HELD_WORDS = 400_000
@@ -79,6 +80,16 @@ def slots_of(*hashes: np.ndarray) -> np.ndarray:
     return short_keys(keys_of(*hashes)) % SLOTS
 
 
+def group_of(keys: np.ndarray) -> np.ndarray:
+    """The group that keys are counted in."""
+    return keys >> 34 & KEY_GROUPS - 1
+
+
+def second_slots(slots: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """Slots in another table, which phrases of different groups seldom share where they share the first."""
+    return (slots ^ mix(np.atleast_1d(group).astype(np.uint64)).view(np.int64) >> 8 & SLOTS - 1) % SLOTS
+
+
 def short_keys(keys: np.ndarray) -> np.ndarray:
     """The 32 bits of a key that tell phrases of one group apart."""
     return keys >> 2 & 0xFFFFFFFF
@@ -91,14 +102,15 @@ def due(scan: int, *ready: np.ndarray) -> np.ndarray:
 
 
 class PhraseCounter:
-    """Counts the phrases of one language that are due in a scan; with ``threes_ready``, all that have marked slots."""
+    """Counts the phrases of one language that are due in a scan; with ``threes_ready`` and ``second``, all that have marked slots."""
 
     def __init__(self, lang: str, scan: int, words_ready: np.ndarray, pairs_ready: np.ndarray,
-                 threes_ready: np.ndarray | None = None):
+                 threes_ready: np.ndarray | None = None, second: np.ndarray | None = None):
         self.lang, self.scan, self.words_ready, self.pairs_ready = lang, scan, words_ready, pairs_ready
-        self.threes_ready, self.total = threes_ready, 0
+        self.threes_ready, self.second, self.total = threes_ready, second, 0
         self.words = Words(lang)
-        self.found: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {1: [], 2: [], 3: []}
+        self.word_times = np.zeros(1, dtype=np.int64)
+        self.found: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {2: [], 3: []}
         self.held = 0
 
     def add(self, text: bytes) -> None:
@@ -119,26 +131,37 @@ class PhraseCounter:
         ready = self.words_ready[slots_of(hashes)][ids]
         ready[ids == 0] = NEVER
         if last:
-            self._keep(1, ids[old:][ready[old:] != NEVER])
+            self._keep_words(ids[old:][ready[old:] != NEVER])
         elif self.scan < SHARDS:
-            self._keep(1, ids[old:][ids[old:] > 0])
+            self._keep_words(ids[old:][ids[old:] > 0])
         marked = ready != NEVER
         at = np.flatnonzero(marked[:-1] & marked[1:] if last else due(self.scan, ready[:-1], ready[1:]))
         at = at[at + 1 >= old]
         if last:
-            at = at[self.pairs_ready[slots_of(hashes[ids[at]], hashes[ids[at + 1]])] != NEVER]
+            at = at[self._marked(self.pairs_ready, hashes[ids[at]], hashes[ids[at + 1]])]
         self._keep(2, ids[at] << BITS | ids[at + 1])
         at = np.flatnonzero(marked[:-2] & marked[1:-1] & marked[2:]) if len(ids) > 2 else at[:0]
         at = at[at + 2 >= old]
         pairs = [self.pairs_ready[slots_of(hashes[ids[at + i]], hashes[ids[at + i + 1]])] for i in (0, 1)]
         latest = np.maximum.reduce((*pairs, ready[at], ready[at + 1], ready[at + 2]))
-        if last:  # those whose cycle began too late to end are counted without a mark
-            at, latest = at[latest != NEVER], latest[latest != NEVER]
-            at = at[(latest >= SHARDS) | (self.threes_ready[slots_of(*(hashes[ids[at + i]] for i in range(3)))] != NEVER)]
+        if last:
+            at = at[latest != NEVER]
+            at = at[self._marked(self.threes_ready, *(hashes[ids[at + i]] for i in range(3)))]
         else:
             at = at[due(self.scan, latest)]
         self._keep(3, ids[at] << 2 * BITS | ids[at + 1] << BITS | ids[at + 2])
 
+    def _marked(self, ready: np.ndarray, *hashes: np.ndarray) -> np.ndarray:
+        """Whether phrases have marked slots in both tables."""
+        keys = keys_of(*hashes)
+        slots = short_keys(keys) % SLOTS
+        return (ready[slots] != NEVER) & (self.second[second_slots(slots, group_of(keys))] != NEVER)
+
+    def _keep_words(self, ids: np.ndarray) -> None:
+        times = np.bincount(ids, minlength=len(self.words.names))
+        times[:len(self.word_times)] += self.word_times
+        self.word_times = times
+
     def _keep(self, length: int, phrases: np.ndarray) -> None:
         if len(phrases):
             self.found[length].append(np.unique(phrases, return_counts=True))
@@ -146,11 +169,14 @@ class PhraseCounter:
 
     def full(self) -> bool:
         if self.held > HELD_PHRASES:
-            self.held = sum(len(phrases) for _, phrases, _ in self._merged())
+            self.held = sum(len(phrases) for length, phrases, _ in self._merged() if length > 1)
         return self.held > HELD_PHRASES // 2 or len(self.words) > HELD_WORDS
 
     def _merged(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Length, distinct phrases and their counts so far."""
+        if self.word_times.any():
+            words = np.flatnonzero(self.word_times)
+            yield 1, words, self.word_times[words]
         for length, found in self.found.items():
             if len(found) > 1:
                 phrases, places = np.unique(np.concatenate([p for p, _ in found]), return_inverse=True)
@@ -179,7 +205,7 @@ class PhraseCounter:
         for length, phrases, times in self._merged():
             parts = self._parts(length, phrases)
             keys = keys_of(*(hashes[p] for p in parts))
-            group = keys >> 34 & KEY_GROUPS - 1
+            group = group_of(keys)
             # The scan that their cycle follows, the group, the key and the count, in one number for a quick sort.
             latest = np.maximum.reduce([self.words_ready[slots_of(hashes[p])] for p in parts]).astype(np.int64) if length == 2 else 0
             rows = np.sort((latest << 10 | group) << 40 | short_keys(keys) << 8 | np.minimum(times, MOST_TIMES))
@@ -201,7 +227,7 @@ class PhraseCounter:
 
 
 def count_texts(spark: SparkSession, scan: int, *tables: np.ndarray):
-    """Counts phrases of texts: the keys of those due in one scan or, with a third table, phrases with marked slots."""
+    """Counts phrases of texts: the keys of those due in one scan or, with further tables, phrases with marked slots."""
     # Mostly empty tables shrink to little.
     sent = spark.sparkContext.broadcast([pa.compress(table, codec="zstd", asbytes=True) for table in tables])
     result = PhraseCounter.counts if len(tables) > 2 else PhraseCounter.keys
@@ -241,7 +267,7 @@ def frequent_slots(least: int):
         starts = np.flatnonzero(np.concatenate(([True], rows[1:] >> 8 != rows[:-1] >> 8)))
         often = np.add.reduceat(rows & 255, starts) >= min(least, MOST_TIMES)
         slots = np.unique((rows[starts][often] >> 8) % SLOTS).astype("<u4")
-        return pa.table({"words": group["words"][:1], "slots": pa.array([slots.tobytes()], pa.binary())})
+        return pa.table({"words": group["words"][:1], "key_group": group["key_group"][:1], "slots": pa.array([slots.tobytes()], pa.binary())})
 
     return find
 
@@ -255,21 +281,26 @@ def count_phrases(documents: DataFrame, least: int) -> tuple[DataFrame, DataFram
     shard = F.pmod(F.xxhash64("text"), F.lit(SHARDS))
     columns = "words int, latest int, key_group int, keys binary, times binary"
     ready = {words: np.full(SLOTS, NEVER, dtype=np.uint8) for words in (1, 2, 3)}
+    second = np.full(SLOTS, NEVER, dtype=np.uint8)
 
     def mark(counts: DataFrame, scan: int) -> None:
         """Marks the slots of frequent keys. Phrases with equal keys only let more of them be counted: texts decide."""
-        found = counts.groupBy("words", "key_group").applyInArrow(frequent_slots(least), "words int, slots binary").toArrow()
-        for words, slots in zip(found["words"].to_pylist(), found["slots"], strict=True):
-            slots = np.frombuffer(slots.as_py(), "<u4")
+        found = counts.groupBy("words", "key_group").applyInArrow(
+            frequent_slots(least), "words int, key_group int, slots binary").toArrow()
+        for words, group, slots in zip(found["words"].to_pylist(), found["key_group"].to_pylist(), found["slots"], strict=True):
+            slots = np.frombuffer(slots.as_py(), "<u4").astype(np.int64)
             ready[words][slots[ready[words][slots] == NEVER]] = scan
+            if words > 1:
+                second[second_slots(slots, group)] = 0
 
-    for scan in range(2 * SHARDS):  # by then the cycles of all words and pairs have ended
+    for scan in range(SCANS):
         due_now = count_texts(spark, scan, ready[1], ready[2])
         texts.where(shard == scan % SHARDS).mapInArrow(due_now, columns).write.parquet(f"{folder}/keys/scan={scan}")
         counts = spark.read.schema(columns).parquet(f"{folder}/keys")
-        mark(counts.where(f"words = 1 AND {scan} < {SHARDS} OR words = 2 AND {scan} <= latest + {SHARDS}"), scan)
+        if scan < 2 * SHARDS:  # by then the cycles of all words and pairs have ended
+            mark(counts.where(f"words = 1 AND {scan} < {SHARDS} OR words = 2 AND {scan} <= latest + {SHARDS}"), scan)
     mark(counts.where("words = 3"), 0)
-    marked = count_texts(spark, 2 * SHARDS, *ready.values())
+    marked = count_texts(spark, SCANS, *ready.values(), second)
     totals = stored(texts.mapInArrow(marked, "lang string, phrase string, words int, n long")
                     .groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
                     .where((F.col("n") >= least) | (F.col("words") == 0)), "frequent-phrases")

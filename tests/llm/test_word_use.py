@@ -1,6 +1,7 @@
 """Source divergence and phrase collocations against SQL over small tables made up for these tests."""
 
 import random
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -70,6 +71,40 @@ def test_collocations_with_full_tables_and_short_slices(spark, made_up, monkeypa
     assert found == {"a": 8, "b": 8, "c": 8, "a b": 8, "b c": 8, "c a": 7, "a b c": 8, "b c a": 7, "c a b": 7}
 
 
+def test_last_scan_leaves_rare_phrases_of_late_pairs():
+    """Phrases of three words are counted before the last scan, also where their pairs turned out frequent last."""
+    words, pairs, threes = (np.full(phrases.SLOTS, ready, np.uint8) for ready in (1, 3, phrases.NEVER))
+    marked = np.array([[zlib.crc32(w, zlib.crc32(b"en"))] for w in (b"a", b"b", b"c")], dtype=np.uint64)
+    threes[phrases.slots_of(*marked)] = 0
+    counter = phrases.PhraseCounter("en", 3 * phrases.SHARDS, words, pairs, threes, np.zeros(phrases.SLOTS, np.uint8))
+    counter.add(b"a b c d e")
+    assert [r["phrase"] for batch in counter.counts() for r in batch.to_pylist() if r["words"] == 3] == ["a b c"]
+
+
+def test_frequent_phrases_sharing_a_slot_are_told_apart():
+    """In the last scan a rare phrase isn't handed over for sharing one slot with a frequent one."""
+    ready, second = np.zeros(phrases.SLOTS, np.uint8), np.full(phrases.SLOTS, phrases.NEVER, np.uint8)
+    counter = phrases.PhraseCounter("en", 3 * phrases.SHARDS, ready, ready, ready, second)
+    counter.add(b"a b c")
+    assert {r["phrase"] for batch in counter.counts() for r in batch.to_pylist() if r["words"]} == {"a", "b", "c"}
+
+
+def test_words_take_no_room_of_longer_phrases(monkeypatch):
+    """Words are counted beside the words themselves, so a task with many of them doesn't hand over its phrases early."""
+    monkeypatch.setattr(phrases, "HELD_PHRASES", 100)
+    counter = phrases.PhraseCounter("en", 0, *np.full((2, phrases.SLOTS), phrases.NEVER, np.uint8))
+    counter.add(b" ".join(b"word%d" % i for i in range(500)))
+    assert not counter.full()
+    assert sum(len(r["times"]) for batch in counter.keys() for r in batch.to_pylist()) == 500
+
+
+def test_phrases_of_late_pairs_are_found(spark):
+    """Words that are frequent only in all shards together make pairs and longer phrases frequent as late as possible."""
+    texts = spark.createDataFrame([(f"a b c x{i}", "en") for i in range(12)], "text string, lang string")
+    counted = {r["phrase"]: r["n"] for r in phrases.count_phrases(texts, 12)[0].collect()}
+    assert counted == dict.fromkeys(["a", "b", "c", "a b", "b c", "a b c"], 12)
+
+
 def test_rare_phrases_are_held_as_short_keys():
     """Before phrases are known to be frequent, a task hands over five bytes for each, not its text."""
     counter = phrases.PhraseCounter("en", 1, np.zeros(phrases.SLOTS, np.uint8), np.zeros(phrases.SLOTS, np.uint8))
